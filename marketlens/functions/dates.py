@@ -25,7 +25,7 @@ def _ymd(c: Column, pattern: str) -> Column:
     m = F.regexp_extract(c, pattern, 2)
     d = F.regexp_extract(c, pattern, 3)
     text = F.concat_ws("-", y, m, d)
-    return F.when(c.rlike(pattern), F.try_to_date(text, F.lit("yyyy-M-d")))
+    return F.when(c.rlike(pattern), F.try_to_date(text, "yyyy-M-d"))
 
 
 def order_date(c: Column | str) -> Column:
@@ -46,4 +46,4 @@ def pgy_date(c: Column | str) -> Column:
 def iso_date(c: Column | str) -> Column:
     """Strict ISO ``yyyy-MM-dd``; anything else is NULL."""
     c = _col(c)
-    return F.when(c.rlike(_ISO_DATE), F.try_to_date(c, F.lit("yyyy-MM-dd")))
+    return F.when(c.rlike(_ISO_DATE), F.try_to_date(c, "yyyy-MM-dd"))

@@ -12,11 +12,15 @@ import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
 
+from marketlens.operators import articles as art
 from marketlens.operators import customers as cust
 from marketlens.operators import identity as ident
+from marketlens.operators import impact as imp
 from marketlens.operators import retention as ret
-from marketlens.operators import sales
+from marketlens.operators import sales, topics
+from marketlens.plans import wechat_sync as wsync
 from marketlens.sources.tables import read_table
+from marketlens.sources.wechat import flatten_deliveries
 
 
 def _orders(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -150,3 +154,117 @@ def identity_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def identity_membership(spark: SparkSession, base_dir: str) -> DataFrame:
     return ident.identity_membership(ident.customer_phones(_orders(spark, base_dir)))
+
+
+# --------------------------------------------------------------- wechat
+H1_2026 = (dt.date(2026, 1, 1), dt.date(2026, 6, 30))
+
+
+def _payloads(spark: SparkSession, base_dir: str) -> DataFrame:
+    return read_table(spark, base_dir, "wechat_payloads")
+
+
+def _metrics(spark: SparkSession, base_dir: str) -> DataFrame:
+    return wsync.daily_metrics(_payloads(spark, base_dir))
+
+
+def _posts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return wsync.wechat_posts_table(_payloads(spark, base_dir))
+
+
+def flatten_wechat_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
+    return flatten_deliveries(_payloads(spark, base_dir))
+
+
+def sync_wechat_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _metrics(spark, base_dir)
+
+
+def upsert_wechat_posts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _posts(spark, base_dir)
+
+
+def sync_run_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    return wsync.sync_run_summary(_payloads(spark, base_dir))
+
+
+def latest_snapshot(spark: SparkSession, base_dir: str) -> DataFrame:
+    return art.latest_snapshot(_metrics(spark, base_dir), *H1_2026)
+
+
+def wechat_posts(spark: SparkSession, base_dir: str) -> DataFrame:
+    accounts = read_table(spark, base_dir, "media_accounts")
+    return art.wechat_posts(_posts(spark, base_dir), _metrics(spark, base_dir), accounts, *H1_2026)
+
+
+def wechat_overview(spark: SparkSession, base_dir: str) -> DataFrame:
+    return art.wechat_overview(_metrics(spark, base_dir), *H1_2026)
+
+
+def post_metric_series(spark: SparkSession, base_dir: str) -> DataFrame:
+    return art.post_metric_series(_metrics(spark, base_dir))
+
+
+def source_breakdown(spark: SparkSession, base_dir: str) -> DataFrame:
+    return art.source_breakdown(_metrics(spark, base_dir), *H1_2026)
+
+
+def source_by_post(spark: SparkSession, base_dir: str) -> DataFrame:
+    return art.source_by_post(_metrics(spark, base_dir), *H1_2026)
+
+
+def article_diagnosis(spark: SparkSession, base_dir: str) -> DataFrame:
+    metrics = _metrics(spark, base_dir)
+    accounts = read_table(spark, base_dir, "media_accounts")
+    rows = art.wechat_posts(_posts(spark, base_dir), metrics, accounts, *H1_2026)
+    return art.article_diagnosis(rows, art.wechat_overview(metrics, *H1_2026))
+
+
+TRAFFIC_RANGE = (dt.date(2025, 7, 1), dt.date(2026, 6, 30))
+
+
+def traffic_articles(spark: SparkSession, base_dir: str) -> DataFrame:
+    traffic = read_table(spark, base_dir, "article_traffic")
+    return art.traffic_articles(traffic, read_table(spark, base_dir, "media_accounts"), *TRAFFIC_RANGE)
+
+
+def traffic_overview(spark: SparkSession, base_dir: str) -> DataFrame:
+    return art.traffic_overview(read_table(spark, base_dir, "article_traffic"), *TRAFFIC_RANGE)
+
+
+def traffic_monthly(spark: SparkSession, base_dir: str) -> DataFrame:
+    return art.traffic_monthly(read_table(spark, base_dir, "article_traffic"))
+
+
+def tag_topics(spark: SparkSession, base_dir: str) -> DataFrame:
+    return topics.tag_topics(_posts(spark, base_dir), read_table(spark, base_dir, "topic_keywords"))
+
+
+def topic_source_matrix(spark: SparkSession, base_dir: str) -> DataFrame:
+    tags = topics.tag_topics(_posts(spark, base_dir), read_table(spark, base_dir, "topic_keywords"))
+    return topics.topic_source_matrix(tags, art.source_by_post(_metrics(spark, base_dir), *H1_2026))
+
+
+IMPACT_RANGE = (dt.date(2025, 1, 1), dt.date(2026, 3, 31))
+
+
+def _impact(spark: SparkSession, base_dir: str) -> DataFrame:
+    metrics = _metrics(spark, base_dir)
+    posts = imp.impact_posts(_posts(spark, base_dir), art.latest_snapshot(metrics), *IMPACT_RANGE)
+    return imp.content_impact(posts, _orders(spark, base_dir), window_days=7)
+
+
+def content_impact(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _impact(spark, base_dir)
+
+
+def impact_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    return imp.impact_summary(_impact(spark, base_dir))
+
+
+def impact_top_posts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return imp.impact_top_posts(_impact(spark, base_dir))
+
+
+def impact_quadrants(spark: SparkSession, base_dir: str) -> DataFrame:
+    return imp.impact_quadrants(_impact(spark, base_dir))
