@@ -13,11 +13,13 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 
 from marketlens.operators import articles as art
+from marketlens.operators import content, kol
 from marketlens.operators import customers as cust
 from marketlens.operators import identity as ident
 from marketlens.operators import impact as imp
 from marketlens.operators import retention as ret
 from marketlens.operators import sales, topics
+from marketlens.plans import content_upsert as cup
 from marketlens.plans import wechat_sync as wsync
 from marketlens.sources.tables import read_table
 from marketlens.sources.wechat import flatten_deliveries
@@ -268,3 +270,164 @@ def impact_top_posts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def impact_quadrants(spark: SparkSession, base_dir: str) -> DataFrame:
     return imp.impact_quadrants(_impact(spark, base_dir))
+
+
+# ------------------------------------------------------- content sheets
+def _sheets(spark: SparkSession, base_dir: str) -> DataFrame:
+    return read_table(spark, base_dir, "sheet_rows")
+
+
+def _xhs(spark: SparkSession, base_dir: str) -> DataFrame:
+    return cup.xhs_posts(_sheets(spark, base_dir))
+
+
+def _rated(spark: SparkSession, base_dir: str) -> DataFrame:
+    return content.engagement_rates(_xhs(spark, base_dir).drop("_version"), content.XHS)
+
+
+def ingest_xhs_sheets(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _xhs(spark, base_dir).drop("_version")
+
+
+def ingest_zhihu_sheets(spark: SparkSession, base_dir: str) -> DataFrame:
+    return cup.zhihu_posts(_sheets(spark, base_dir)).drop("_version")
+
+
+def _notes(spark: SparkSession, base_dir: str) -> DataFrame:
+    return cup.pgy_notes(_sheets(spark, base_dir))
+
+
+def ingest_pgy_sheets(spark: SparkSession, base_dir: str) -> DataFrame:
+    return _notes(spark, base_dir).drop("_version", "audience", "components", "cells")
+
+
+def list_content(spark: SparkSession, base_dir: str) -> DataFrame:
+    cols = [
+        "seq",
+        "account_id",
+        "title",
+        "publish_date",
+        "genre",
+        "impressions",
+        "views",
+        "likes",
+        "comments",
+        "collects",
+        "new_followers",
+        "shares",
+    ]
+    return content.list_content(_xhs(spark, base_dir), ("account_id", 11), limit=200).select(*cols)
+
+
+def engagement_rates(spark: SparkSession, base_dir: str) -> DataFrame:
+    cols = [
+        "account_id",
+        "title",
+        "publish_date",
+        "genre",
+        "impressions",
+        "views",
+        "cover_click_rate",
+        "likes",
+        "comments",
+        "collects",
+        "new_followers",
+        "shares",
+        "avg_watch_time",
+        "engagement",
+        "collect_rate",
+        "like_rate",
+        "comment_rate",
+        "follower_rate",
+        "engagement_rate",
+    ]
+    return _rated(spark, base_dir).select(*cols)
+
+
+def content_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    return content.content_summary(_rated(spark, base_dir))
+
+
+def conversion_funnel(spark: SparkSession, base_dir: str) -> DataFrame:
+    return content.conversion_funnel(_rated(spark, base_dir))
+
+
+def top_posts(spark: SparkSession, base_dir: str) -> DataFrame:
+    return content.top_posts(_rated(spark, base_dir))
+
+
+def rate_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
+    return content.rate_histogram(_rated(spark, base_dir))
+
+
+def rate_quadrants(spark: SparkSession, base_dir: str) -> DataFrame:
+    return content.rate_quadrants(_rated(spark, base_dir))
+
+
+def genre_performance(spark: SparkSession, base_dir: str) -> DataFrame:
+    return content.genre_performance(_rated(spark, base_dir))
+
+
+def watch_time_by_genre(spark: SparkSession, base_dir: str) -> DataFrame:
+    return content.watch_time_by_genre(_rated(spark, base_dir))
+
+
+def publish_trend(spark: SparkSession, base_dir: str) -> DataFrame:
+    return content.publish_trend(_rated(spark, base_dir))
+
+
+def weekday_pattern(spark: SparkSession, base_dir: str) -> DataFrame:
+    return content.weekday_pattern(_rated(spark, base_dir))
+
+
+def topic_performance(spark: SparkSession, base_dir: str) -> DataFrame:
+    return topics.topic_performance(_xhs(spark, base_dir), read_table(spark, base_dir, "topic_keywords"))
+
+
+# ---------------------------------------------------------- influencers
+def _prepared(spark: SparkSession, base_dir: str) -> DataFrame:
+    return kol.prepare_notes(_notes(spark, base_dir))
+
+
+def kol_note_tags(spark: SparkSession, base_dir: str) -> DataFrame:
+    return kol.kol_note_tags(_prepared(spark, base_dir))
+
+
+def kol_kpis(spark: SparkSession, base_dir: str) -> DataFrame:
+    return kol.kol_kpis(_prepared(spark, base_dir))
+
+
+def kol_top_notes(spark: SparkSession, base_dir: str) -> DataFrame:
+    return kol.kol_top_notes(_prepared(spark, base_dir))
+
+
+def kol_by_note_type(spark: SparkSession, base_dir: str) -> DataFrame:
+    return kol.kol_by_note_type(_prepared(spark, base_dir))
+
+
+def kol_bloggers(spark: SparkSession, base_dir: str) -> DataFrame:
+    return kol.kol_bloggers(_notes(spark, base_dir))
+
+
+def kol_blogger_roi(spark: SparkSession, base_dir: str) -> DataFrame:
+    return kol.kol_blogger_roi(_prepared(spark, base_dir))
+
+
+def kol_campaigns(spark: SparkSession, base_dir: str) -> DataFrame:
+    return kol.kol_campaigns(_notes(spark, base_dir))
+
+
+def kol_campaign_roi(spark: SparkSession, base_dir: str) -> DataFrame:
+    return kol.kol_campaign_roi(_prepared(spark, base_dir))
+
+
+def kol_audience(spark: SparkSession, base_dir: str) -> DataFrame:
+    return kol.kol_audience(_notes(spark, base_dir))
+
+
+def kol_traffic_mix(spark: SparkSession, base_dir: str) -> DataFrame:
+    return kol.kol_traffic_mix(_prepared(spark, base_dir))
+
+
+def kol_components(spark: SparkSession, base_dir: str) -> DataFrame:
+    return kol.kol_components(_notes(spark, base_dir))
