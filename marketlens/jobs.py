@@ -11,6 +11,7 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from marketlens.operators import articles as art
 from marketlens.operators import content, kol
@@ -20,7 +21,9 @@ from marketlens.operators import impact as imp
 from marketlens.operators import retention as ret
 from marketlens.operators import sales, topics
 from marketlens.plans import content_upsert as cup
+from marketlens.plans import order_load
 from marketlens.plans import wechat_sync as wsync
+from marketlens.sources import exports
 from marketlens.sources.tables import read_table
 from marketlens.sources.wechat import flatten_deliveries
 
@@ -431,3 +434,57 @@ def kol_traffic_mix(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def kol_components(spark: SparkSession, base_dir: str) -> DataFrame:
     return kol.kol_components(_notes(spark, base_dir))
+
+
+# -------------------------------------------------------- order exports
+def _classified(spark: SparkSession, base_dir: str) -> order_load.Classified:
+    return order_load.classify(read_table(spark, base_dir, "export_lines"), _orders(spark, base_dir))
+
+
+def detect_platforms(spark: SparkSession, base_dir: str) -> DataFrame:
+    lines = exports.landed_lines(read_table(spark, base_dir, "export_lines"))
+    return exports.detect_platforms(lines)
+
+
+def normalize_orders(spark: SparkSession, base_dir: str) -> DataFrame:
+    lines = exports.landed_lines(read_table(spark, base_dir, "export_lines"))
+    detected = exports.detected_lines(lines, exports.detect_platforms(lines))
+    return exports.normalize_orders(detected).select(*exports.CANDIDATE_COLUMNS)
+
+
+def validate_orders(spark: SparkSession, base_dir: str) -> DataFrame:
+    c = _classified(spark, base_dir)
+    return c.verdicts.select(*exports.LINE_KEY, "platform", "order_id", "valid", "reason")
+
+
+def dedup_orders(spark: SparkSession, base_dir: str) -> DataFrame:
+    c = _classified(spark, base_dir)
+    return c.candidates.filter(F.col("valid")).select(*exports.LINE_KEY, "order_id", "status")
+
+
+def raw_lineage(spark: SparkSession, base_dir: str) -> DataFrame:
+    return order_load.raw_lineage(_classified(spark, base_dir))
+
+
+def rejected_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    return order_load.rejected_rows(_classified(spark, base_dir))
+
+
+def ingest_order_exports(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The ledger of loading every landed export file against the stored orders."""
+    return order_load.ledger(_classified(spark, base_dir))
+
+
+def batch_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    return order_load.batch_history(order_load.ledger(_classified(spark, base_dir)), limit=10)
+
+
+def upload_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    orders = _orders(spark, base_dir)
+    c = order_load.classify(read_table(spark, base_dir, "export_lines"), orders)
+    appended = c.candidates.filter(F.col("status") == "inserted")
+    return order_load.upload_summary(orders, appended, order_load.ledger(c))
+
+
+def order_raw_rows(spark: SparkSession, base_dir: str) -> DataFrame:
+    return order_load.order_raw_rows(order_load.raw_lineage(_classified(spark, base_dir)))
