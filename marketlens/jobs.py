@@ -19,9 +19,9 @@ from marketlens.operators import customers as cust
 from marketlens.operators import identity as ident
 from marketlens.operators import impact as imp
 from marketlens.operators import retention as ret
-from marketlens.operators import sales, topics
+from marketlens.operators import reports, sales, sql, topics
 from marketlens.plans import content_upsert as cup
-from marketlens.plans import order_load
+from marketlens.plans import order_load, purge
 from marketlens.plans import wechat_sync as wsync
 from marketlens.sources import exports
 from marketlens.sources.tables import read_table
@@ -488,3 +488,40 @@ def upload_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def order_raw_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     return order_load.order_raw_rows(order_load.raw_lineage(_classified(spark, base_dir)))
+
+
+# -------------------------------------------------------------- reports
+def audit_log(spark: SparkSession, base_dir: str) -> DataFrame:
+    logs = read_table(spark, base_dir, "operation_log")
+    return reports.audit_log(logs, read_table(spark, base_dir, "app_users"), limit=100)
+
+
+def run_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    runs = read_table(spark, base_dir, "pipeline_runs")
+    return reports.run_history(runs, read_table(spark, base_dir, "media_accounts"), limit=50)
+
+
+def collector_freshness(spark: SparkSession, base_dir: str) -> DataFrame:
+    runs = read_table(spark, base_dir, "pipeline_runs")
+    return reports.collector_freshness(runs, dt.datetime(2026, 7, 1), stale_hours=30)
+
+
+# Example console query: orders and revenue per platform.
+REVENUE_BY_PLATFORM_SQL = """
+SELECT platform, count(*) AS orders, round(sum(price), 2) AS revenue
+FROM shop_orders
+GROUP BY platform
+ORDER BY revenue DESC, platform
+"""
+
+
+def run_sql(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The console's revenue-per-platform example through the read-only SQL path."""
+    tables = {"shop_orders": _orders(spark, base_dir)}
+    return sql.run_sql(spark, REVENUE_BY_PLATFORM_SQL, tables, max_rows=sql.DEFAULT_LIMIT)
+
+
+def purge_account(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Accounts left after purging account 13 (its content goes with it)."""
+    tables = {"media_accounts": read_table(spark, base_dir, "media_accounts")}
+    return purge.purge_account(tables, 13)["media_accounts"]
