@@ -148,8 +148,9 @@ def _headers(rows: DataFrame, header_row: int) -> DataFrame:
 
 
 def _by_header(name: str) -> Column:
+    """The cleaned cell under header ``name`` (NULL when the file lacks it)."""
     pos = F.array_position("header", name)
-    return F.when(pos > 0, F.get(F.col("cells"), (pos - 1).cast("int")))
+    return F.when(pos > 0, F.get(F.col("_clean"), (pos - 1).cast("int")))
 
 
 def _with_headers(rows: DataFrame, header_row: int) -> DataFrame:
@@ -159,13 +160,15 @@ def _with_headers(rows: DataFrame, header_row: int) -> DataFrame:
     small, and splits a very large file on the data side when it is skewed.
     """
     data = rows.filter(F.col("row_number") > header_row)
+    # trim every cell once (blank is NULL); fields then only index into it
+    data = data.withColumn("_clean", F.transform("cells", tidy))
     return data.join(_headers(rows, header_row), ["file_name", "uploaded_at"])
 
 
 def parse_xhs(sheet_rows: DataFrame) -> DataFrame:
     """Typed XHS note rows; rows without a title or a valid date are skipped."""
     rows = _with_headers(sheet_rows.filter(F.col("source") == "xhs"), header_row=1)
-    cell = {field: tidy(_by_header(header)) for field, header in XHS_FIELDS.items()}
+    cell = {field: _by_header(header) for field, header in XHS_FIELDS.items()}
     parsed = rows.select(
         "account_id",
         cell["title"].alias("title"),
@@ -186,7 +189,7 @@ def parse_xhs(sheet_rows: DataFrame) -> DataFrame:
 def parse_zhihu(sheet_rows: DataFrame) -> DataFrame:
     """Typed Zhihu article and answer rows; ``plays`` only for answers (qa)."""
     rows = _with_headers(sheet_rows.filter(F.col("source") == "zhihu"), header_row=0)
-    cell = {field: tidy(_by_header(header)) for field, header in ZHIHU_FIELDS.items()}
+    cell = {field: _by_header(header) for field, header in ZHIHU_FIELDS.items()}
     counts = {c: parse_long(cell[c]) for c in ZHIHU_COUNTS}
     counts["plays"] = F.when(F.col("content_type") == "qa", counts["plays"])
     parsed = rows.select(
