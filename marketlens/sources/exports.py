@@ -161,7 +161,7 @@ def _tmall(lines: DataFrame) -> DataFrame:
     parts = F.filter(F.transform(F.split(c["address"], "[，,]"), strip_all), lambda p: p != "")
     usable = F.size(parts) >= 3
     receiver = F.when(usable, F.get(parts, 0))
-    phone = F.when(usable, F.regexp_replace(F.get(parts, 1), "^86-?", ""))
+    phone = F.when(usable, tidy(F.regexp_replace(F.get(parts, 1), "^86-?", "")))
     rest = F.when(usable, F.array_join(F.slice(parts, 3, F.size(parts)), TMALL_ADDRESS_SEPARATOR))
     return lines.select(
         *LINE_KEY,
