@@ -20,6 +20,7 @@ from marketlens.functions.text import (
     contains_ci,
     contains_ci_any,
     strip_all,
+    strip_header,
     tidy,
 )
 
@@ -37,6 +38,7 @@ __all__ = [
     "ratio",
     "ratio_half_even",
     "strip_all",
+    "strip_header",
     "tidy",
     "to_double",
     "xhs_date",

@@ -7,22 +7,40 @@ from collections.abc import Iterable
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Java regex: Unicode white space (tabs, U+3000 ideographic space, NBSP
-# included) and a byte-order mark at either end of a cell.
-_EDGE_SPACE = r"^[\s\x{FEFF}\x{3000}\x{00A0}]+|[\s\x{FEFF}\x{3000}\x{00A0}]+$"
+# Every character Python's str.isspace() accepts (tabs, U+3000 ideographic
+# space and NBSP included): the set a cell's text is trimmed of.
+WHITESPACE = "".join(chr(c) for c in range(0x110000) if chr(c).isspace())
+# A byte-order mark, which export tools put before the first header.
+BOM = "\ufeff"
 
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
 
 
+def _edge_trim(c: Column, chars: str) -> Column:
+    """``btrim`` only when the first or last character is one of ``chars``.
+
+    Most cells have nothing to trim, and checking two characters is much
+    cheaper than ``btrim``, which walks the whole text.
+    """
+    charset = F.lit(chars)
+    at_edge = (F.instr(charset, F.left(c, F.lit(1))) > 0) | (F.instr(charset, F.right(c, F.lit(1))) > 0)
+    return F.when(at_edge, F.btrim(c, charset)).otherwise(c)
+
+
 def strip_all(c: Column | str) -> Column:
     """Remove white space (tabs and U+3000 too) from both ends.
 
-    Spark's ``trim`` only removes ASCII spaces, so exports with leading tabs
-    or full-width spaces need a regex.
+    Spark's ``trim`` only removes ASCII spaces, so the full set of
+    white-space characters is trimmed explicitly.
     """
-    return F.regexp_replace(_col(c), "(?U)" + _EDGE_SPACE, "")
+    return _edge_trim(_col(c), WHITESPACE)
+
+
+def strip_header(c: Column | str) -> Column:
+    """Trim a header cell, also dropping a leading byte-order mark."""
+    return _edge_trim(_col(c), WHITESPACE + BOM)
 
 
 def blank_to_null(c: Column | str) -> Column:

@@ -442,14 +442,13 @@ def _classified(spark: SparkSession, base_dir: str) -> order_load.Classified:
 
 
 def detect_platforms(spark: SparkSession, base_dir: str) -> DataFrame:
-    lines = exports.landed_lines(read_table(spark, base_dir, "export_lines"))
-    return exports.detect_platforms(lines)
+    return exports.detect_platforms(read_table(spark, base_dir, "export_lines"))
 
 
 def normalize_orders(spark: SparkSession, base_dir: str) -> DataFrame:
-    lines = exports.landed_lines(read_table(spark, base_dir, "export_lines"))
-    detected = exports.detected_lines(lines, exports.detect_platforms(lines))
-    return exports.normalize_orders(detected).select(*exports.CANDIDATE_COLUMNS)
+    lines = read_table(spark, base_dir, "export_lines")
+    narrow = exports.order_lines(exports.detected_lines(lines, exports.detect_platforms(lines)))
+    return exports.normalize_orders(narrow).select(*exports.CANDIDATE_COLUMNS)
 
 
 def validate_orders(spark: SparkSession, base_dir: str) -> DataFrame:

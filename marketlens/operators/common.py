@@ -117,11 +117,11 @@ def global_row_number(df: DataFrame, order: Sequence[Column], name: str = "seq")
 def with_scalars(df: DataFrame, one_row: DataFrame) -> DataFrame:
     """Attach the columns of a one-row frame (a global aggregate) to every row.
 
-    The one-row side is broadcast and matched on a constant key, so this is
-    a map-side lookup, not a shuffle.
+    Each column becomes a scalar subquery: Spark computes the aggregate
+    once, merges subqueries over the same source, and uses the value as a
+    constant, so no join of any kind is planned.
     """
-    key = "_one"
-    return df.withColumn(key, F.lit(1)).join(F.broadcast(one_row.withColumn(key, F.lit(1))), key).drop(key)
+    return df.withColumns({c: one_row.select(c).scalar() for c in one_row.columns})
 
 
 def spine(spark: SparkSession, column: str, values: Sequence[object], dtype: str = "string") -> DataFrame:

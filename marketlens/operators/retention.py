@@ -30,11 +30,22 @@ SEGMENTS = ("new", "old")
 BUCKETS = ("1", "2", "3", "4+")
 
 
-def _customer_days(orders: DataFrame, platform: str | None) -> DataFrame:
-    """Distinct (customer_key, order_date) pairs with the customer's first date."""
-    days = filter_orders(orders, platform=platform).select("customer_key", "order_date").distinct()
-    first = F.min("order_date").over(Window.partitionBy("customer_key"))
-    return days.withColumn("first_date", first)
+def _customer_days(orders: DataFrame, platform: str | None, start, end) -> DataFrame:
+    """Distinct in-range order days of each customer, with the customer's first date.
+
+    One aggregate per customer (map-side combined) collects its distinct
+    in-range days, at most one per calendar day.
+    """
+    inside = in_range("order_date", start, end)
+    per_customer = (
+        filter_orders(orders, platform=platform)
+        .groupBy("customer_key")
+        .agg(
+            F.min("order_date").alias("first_date"),
+            F.collect_set(F.when(inside, F.col("order_date"))).alias("days"),
+        )
+    )
+    return per_customer.select("customer_key", "first_date", F.explode("days").alias("order_date"))
 
 
 def segment_summary(
@@ -81,7 +92,7 @@ def segment_daily(
 ) -> DataFrame:
     """Distinct new and returning customers per day; empty days are absent."""
     s, e = check_range(start, end)
-    days = _customer_days(orders, platform).filter(in_range("order_date", s, e))
+    days = _customer_days(orders, platform, s, e)
     segment = F.when(F.col("first_date") < F.lit(s), "old").otherwise("new") if s else F.lit("new")
     return days.groupBy(segment.alias("segment"), "order_date").agg(F.count(F.lit(1)).alias("customers"))
 
@@ -118,17 +129,16 @@ def segment_rows(
 
 
 def _first_two_dates(orders: DataFrame, platform: str | None) -> DataFrame:
-    """Per customer: first date, the next later date, and lifetime order rows."""
-    per_day = (
-        filter_orders(orders, platform=platform)
-        .groupBy("customer_key", "order_date")
-        .agg(F.count(F.lit(1)).alias("n"))
-    )
-    # one element per distinct order day of a customer: bounded by the calendar
-    dates = F.array_sort(F.collect_list("order_date"))
+    """Per customer: first date, the next later date, and lifetime order rows.
+
+    A single map-side-combined aggregate per customer; the set of its order
+    days holds at most one element per calendar day.
+    """
+    dates = F.array_sort(F.collect_set("order_date"))
     return (
-        per_day.groupBy("customer_key")
-        .agg(dates.alias("dates"), F.sum("n").alias("lifetime_orders"))
+        filter_orders(orders, platform=platform)
+        .groupBy("customer_key")
+        .agg(dates.alias("dates"), F.count(F.lit(1)).alias("lifetime_orders"))
         .select(
             "customer_key",
             F.get("dates", 0).alias("first_date"),
@@ -195,42 +205,38 @@ def _cohort_cells(
 ) -> DataFrame:
     """One row per cohort and offset 0..max_offset with size, active and repeat counts.
 
-    Cells after the latest order month of the platform-filtered data carry a
-    ``censored`` flag.  Shared by the retention and cumulative reports so
-    both come from one plan.
+    One aggregate per customer gathers its distinct order months (at most
+    one per calendar month, combined on the map side); its cohort is the
+    first of them and its first repeat the second.  Exploding the months
+    gives every (cohort, offset) activity, and one small aggregate counts
+    active customers and first repeats per cell.  Every customer is active
+    at offset 0, so that count is the cohort size.  Cells after the latest
+    order month of the platform-filtered data are flagged ``censored``.
     """
     if not 1 <= max_offset <= 36:
         raise ValueError("max_offset must be between 1 and 36")
     s, e = check_range(start, end)
     scoped = filter_orders(orders, platform=platform)
-    months = scoped.select("customer_key", F.trunc("order_date", "month").alias("month")).distinct()
-    cohort = F.min("month").over(Window.partitionBy("customer_key"))
-    offset = (F.year("month") - F.year("cohort")) * 12 + F.month("month") - F.month("cohort")
-    activity = months.withColumn("cohort", cohort).withColumn("offset", offset.cast("int"))
-    activity = activity.filter(in_range("cohort", s, e))
-    per_customer = activity.groupBy("customer_key", "cohort").agg(
-        F.min(F.when(F.col("offset") > 0, F.col("offset"))).alias("first_repeat")
+    months = scoped.groupBy("customer_key").agg(
+        F.array_sort(F.collect_set(F.trunc("order_date", "month"))).alias("months")
     )
-    sizes = per_customer.groupBy("cohort").agg(F.count(F.lit(1)).alias("cohort_size"))
-    repeats = (
-        per_customer.filter(F.col("first_repeat") <= max_offset)
-        .groupBy("cohort", F.col("first_repeat").alias("offset"))
-        .agg(F.count(F.lit(1)).alias("first_repeats"))
-    )
-    active = (
-        activity.filter(F.col("offset") <= max_offset)
+    per_customer = months.select(
+        F.get("months", 0).alias("cohort"), F.get("months", 1).alias("repeat"), F.explode("months").alias("month")
+    ).filter(in_range("cohort", s, e))
+    offset = ((F.year("month") - F.year("cohort")) * 12 + F.month("month") - F.month("cohort")).cast("int")
+    counts = (
+        per_customer.withColumn("offset", offset)
+        .filter(F.col("offset") <= max_offset)
         .groupBy("cohort", "offset")
-        .agg(F.count(F.lit(1)).alias("active"))
+        .agg(
+            F.count(F.lit(1)).alias("active"),
+            F.count(F.when(F.col("month") == F.col("repeat"), F.lit(1))).alias("first_repeats"),
+        )
     )
+    sizes = counts.filter(F.col("offset") == 0).select("cohort", F.col("active").alias("cohort_size"))
+    grid = sizes.select("cohort", "cohort_size", F.explode(F.sequence(F.lit(0), F.lit(max_offset))).alias("offset"))
+    cells = grid.join(counts, ["cohort", "offset"], "left").na.fill(0, ["active", "first_repeats"])
     horizon = scoped.agg(F.trunc(F.max("order_date"), "month").alias("horizon"))
-    grid = sizes.select(
-        "cohort", "cohort_size", F.explode(F.sequence(F.lit(0), F.lit(max_offset))).alias("offset")
-    )
-    cells = (
-        grid.join(active, ["cohort", "offset"], "left")
-        .join(repeats, ["cohort", "offset"], "left")
-        .na.fill(0, ["active", "first_repeats"])
-    )
     cells = with_scalars(cells, horizon).withColumn(
         "censored", F.add_months("cohort", F.col("offset")) > F.col("horizon")
     )

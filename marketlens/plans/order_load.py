@@ -47,25 +47,41 @@ LEDGER_COLUMNS = (
 class Classified:
     """The lazily built pieces of one load."""
 
-    lines: DataFrame  # deduplicated landed lines
+    lines: DataFrame  # landed lines as given (copies included)
     manifest: DataFrame  # one row per file
     candidates: DataFrame  # validated order candidates with status
     verdicts: DataFrame  # one row per source line of ok files, with its class
+    narrow: DataFrame  # narrow per-line order fields the candidates derive from
 
 
-def classify(export_lines: DataFrame, stored_orders: DataFrame) -> Classified:
-    """Detect, normalise, validate and deduplicate one set of landed files."""
-    lines = exports.landed_lines(export_lines)
-    manifest = exports.detect_platforms(lines)
-    detected = exports.detected_lines(lines, manifest)
-    validated = exports.validate_candidates(exports.normalize_orders(detected))
+def classify(export_lines: DataFrame, stored_orders: DataFrame, cache: bool = False) -> Classified:
+    """Detect, normalise, validate and deduplicate one set of landed files.
+
+    With ``cache``, the narrow per-line projection (the only step that reads
+    the wide ``cells`` maps for classification) is persisted, so the outputs
+    of one load all derive from a single pass over the lines.
+    """
+    manifest = exports.detect_platforms(export_lines)
+    narrow = exports.order_lines(exports.detected_lines(export_lines, manifest))
+    if cache:
+        narrow = narrow.persist(StorageLevel.MEMORY_AND_DISK)
+    validated = exports.validate_candidates(exports.normalize_orders(narrow))
     candidates = dedup_orders(validated, stored_orders)
-    verdicts = exports.line_verdicts(detected, validated)
+    verdicts = exports.line_verdicts(narrow, validated)
     status = candidates.select(*FILE_KEY, "group_key", "status")
     verdicts = verdicts.join(status, [*FILE_KEY, "group_key"], "left").withColumn(
         "line_class", F.when(~F.col("valid"), "invalid").otherwise(F.col("status"))
     )
-    return Classified(lines, manifest, candidates, verdicts)
+    return Classified(export_lines, manifest, candidates, verdicts, narrow)
+
+
+def _with_payload(verdict_rows: DataFrame, lines: DataFrame) -> DataFrame:
+    """Attach each line's cells; copies of a landed line collapse to one.
+
+    The join is keyed by the line key, so removing copies afterwards reuses
+    its partitioning instead of shuffling the cells again.
+    """
+    return verdict_rows.join(lines.select(*LINE_KEY, "cells"), list(LINE_KEY)).dropDuplicates(list(LINE_KEY))
 
 
 def dedup_orders(validated: DataFrame, stored_orders: DataFrame, key: str = "order_id") -> DataFrame:
@@ -106,7 +122,7 @@ def row_hash() -> F.Column:
 def raw_lineage(c: Classified) -> DataFrame:
     """Every source line of an inserted order, with its payload and content hash."""
     kept = c.verdicts.filter(F.col("line_class") == "inserted").select(*LINE_KEY, "platform", "order_id")
-    return kept.join(c.lines.select(*LINE_KEY, "cells"), list(LINE_KEY)).select(
+    return _with_payload(kept, c.lines).select(
         *LINE_KEY, "platform", "order_id", row_hash().alias("row_hash"), F.col("cells").alias("payload")
     )
 
@@ -114,7 +130,7 @@ def raw_lineage(c: Classified) -> DataFrame:
 def rejected_lines(c: Classified) -> DataFrame:
     """Rejected lines of loaded files: reason and payload (one row per line)."""
     bad = c.verdicts.filter(F.col("line_class") == "invalid").select(*LINE_KEY, "platform", "reason")
-    return bad.join(c.lines.select(*LINE_KEY, "cells"), list(LINE_KEY)).withColumnRenamed("cells", "payload")
+    return _with_payload(bad, c.lines).withColumnRenamed("cells", "payload")
 
 
 def rejected_rows(c: Classified) -> DataFrame:
@@ -240,7 +256,7 @@ def load(
     stored by earlier batches count as stored.
     """
     stored = stored_orders_view(spark, base_orders, root, before=batch_id)
-    c = classify(export_lines, stored)
+    c = classify(export_lines, stored, cache=True)
     c.verdicts = c.verdicts.persist(StorageLevel.MEMORY_AND_DISK)
     c.candidates = c.candidates.persist(StorageLevel.MEMORY_AND_DISK)
     try:
@@ -263,6 +279,7 @@ def load(
     finally:
         c.verdicts.unpersist()
         c.candidates.unpersist()
+        c.narrow.unpersist()
 
 
 def read_appended(spark: SparkSession, root: str, table: str) -> DataFrame | None:

@@ -95,12 +95,11 @@ def detect_platforms(lines: DataFrame) -> DataFrame:
     the detected one.  Re-uploads of the same content are separate files
     with the same ``file_sha256``.
     """
-    keys = F.map_keys("cells")
-    flags = {h: F.max(F.array_contains(keys, h)).alias(h) for _, hs in PLATFORM_RULES for h in hs}
+    flags = {h: F.max(F.map_contains_key("cells", h)).alias(h) for _, hs in PLATFORM_RULES for h in hs}
     per_file = lines.groupBy(*FILE_KEY).agg(
         F.min("file_sha256").alias("file_sha256"),
         F.min("expected_platform").alias("expected_platform"),
-        F.count(F.lit(1)).alias("line_count"),
+        F.countDistinct("row_number").alias("line_count"),
         *flags.values(),
     )
     platform = F.lit(None).cast("string")
@@ -132,61 +131,73 @@ def _int(c: Column) -> Column:
     return F.when(F.abs(v) <= F.lit(2147483647), v.cast("int"))
 
 
-def _youzan(lines: DataFrame) -> DataFrame:
-    c = {k: _cell(h) for k, h in YOUZAN.items()}
-    return lines.select(
-        *LINE_KEY,
-        F.lit(1).alias("line_count"),
-        F.lit("youzan").alias("platform"),
-        c["order_id"].alias("order_id"),
-        order_date(c["order_date"]).alias("order_date"),
-        c["receiver_phone"].alias("customer_key"),
-        c["sku"].alias("sku"),
-        _int(c["quantity"]).alias("quantity"),
-        parse_decimal(c["price"]).alias("price"),
-        c["receiver"].alias("receiver"),
-        c["receiver_phone"].alias("receiver_phone"),
-        c["province"].alias("province"),
-        c["area"].alias("area"),
-        c["full_address"].alias("full_address"),
-        c["buyer_nick"].alias("buyer_nick"),
-        c["coupon_name"].alias("coupon_name"),
-        c["distributor"].alias("distributor"),
-        F.col("row_number").cast("string").alias("group_key"),
-    )
+def _by_platform(**exprs: Column) -> Column:
+    """One expression choosing the platform's own source field."""
+    out = None
+    for platform, expr in exprs.items():
+        cond = F.col("platform") == platform
+        out = F.when(cond, expr) if out is None else out.when(cond, expr)
+    return out
+
+
+def jd_group_key() -> Column:
+    """Lines of one JD order share (file, upload, order id); id-less lines stand alone."""
+    return F.coalesce(F.col("order_id"), F.concat(F.lit("#"), F.col("row_number").cast("string")))
+
+
+def detected_lines(lines: DataFrame, manifest: DataFrame) -> DataFrame:
+    """Lines of files the manifest marks ok, with their platform.
+
+    The manifest has one row per file; adaptive execution broadcasts it.
+    """
+    ok = manifest.filter(F.col("status") == "ok").select(*FILE_KEY, "platform")
+    return lines.join(ok, list(FILE_KEY))
+
+
+# Every source header that order_lines reads, each cleaned once per line.
+_HEADERS = tuple(sorted({*YOUZAN.values(), *JD.values(), *TMALL.values()}))
+
+
+def _h(header: str) -> Column:
+    return F.col(f"_h{_HEADERS.index(header)}")
+
 
+def order_lines(detected: DataFrame) -> DataFrame:
+    """Every source line of an ok file as narrow, trimmed order fields.
 
-def _tmall(lines: DataFrame) -> DataFrame:
-    c = {k: _cell(h) for k, h in TMALL.items()}
-    parts = F.filter(F.transform(F.split(c["address"], "[，,]"), strip_all), lambda p: p != "")
+    A first projection cleans each needed header once; a second picks each
+    field from its platform's header, so all platforms are read in a single
+    pass and the wide ``cells`` map is dropped here.  Exact copies of a line
+    are removed on this narrow form.
+    """
+    cleaned = detected.select(
+        *LINE_KEY, "platform", *[_cell(h).alias(f"_h{i}") for i, h in enumerate(_HEADERS)]
+    )
+    tm_parts = F.filter(F.transform(F.split(_h(TMALL["address"]), "[，,]"), strip_all), lambda p: p != "")
+    with_parts = cleaned.withColumn("_parts", F.when(F.col("platform") == "tmall", tm_parts))
+    parts = F.col("_parts")
     usable = F.size(parts) >= 3
-    receiver = F.when(usable, F.get(parts, 0))
-    phone = F.when(usable, tidy(F.regexp_replace(F.get(parts, 1), "^86-?", "")))
-    rest = F.when(usable, F.array_join(F.slice(parts, 3, F.size(parts)), TMALL_ADDRESS_SEPARATOR))
-    return lines.select(
+    tm_receiver = F.when(usable, F.get(parts, 0))
+    tm_phone = F.when(usable, tidy(F.regexp_replace(F.get(parts, 1), "^86-?", "")))
+    tm_rest = F.when(usable, F.array_join(F.slice(parts, 3, F.size(parts)), TMALL_ADDRESS_SEPARATOR))
+    yz, jd, tm = ({k: _h(v) for k, v in m.items()} for m in (YOUZAN, JD, TMALL))
+    fields = with_parts.select(
         *LINE_KEY,
-        F.lit(1).alias("line_count"),
-        F.lit("tmall").alias("platform"),
-        c["order_id"].alias("order_id"),
-        order_date(c["order_date"]).alias("order_date"),
-        rest.alias("customer_key"),
-        c["sku"].alias("sku"),
-        F.lit(None).cast("int").alias("quantity"),
-        parse_decimal(c["price"]).alias("price"),
-        receiver.alias("receiver"),
-        phone.alias("receiver_phone"),
-        F.lit(None).cast("string").alias("province"),
-        F.lit(None).cast("string").alias("area"),
-        rest.alias("full_address"),
-        *[F.lit(None).cast("string").alias(n) for n in ("buyer_nick", "coupon_name", "distributor")],
-        F.col("row_number").cast("string").alias("group_key"),
+        "platform",
+        _by_platform(youzan=yz["order_id"], jd=jd["order_id"], tmall=tm["order_id"]).alias("order_id"),
+        _by_platform(youzan=yz["order_date"], jd=jd["order_date"], tmall=tm["order_date"]).alias("date_text"),
+        _by_platform(youzan=yz["receiver_phone"], jd=jd["full_address"], tmall=tm_rest).alias("customer_key"),
+        _by_platform(youzan=yz["sku"], jd=jd["sku"], tmall=tm["sku"]).alias("sku"),
+        _by_platform(youzan=_int(yz["quantity"]), jd=_int(jd["quantity"])).alias("quantity"),
+        _by_platform(youzan=yz["price"], jd=jd["price"], tmall=tm["price"]).alias("price_text"),
+        _by_platform(youzan=yz["receiver"], jd=jd["receiver"], tmall=tm_receiver).alias("receiver"),
+        _by_platform(youzan=yz["receiver_phone"], jd=jd["receiver_phone"], tmall=tm_phone).alias("receiver_phone"),
+        *[_by_platform(youzan=yz[c]).alias(c) for c in ("province", "area")],
+        _by_platform(youzan=yz["full_address"], jd=jd["full_address"], tmall=tm_rest).alias("full_address"),
+        *[_by_platform(youzan=yz[c]).alias(c) for c in ("buyer_nick", "coupon_name", "distributor")],
     )
-
-
-def jd_group_key() -> Column:
-    """Lines of one JD order share (file, upload, order id); id-less lines stand alone."""
-    oid = _cell(JD["order_id"])
-    return F.coalesce(oid, F.concat(F.lit("#"), F.col("row_number").cast("string")))
+    group_key = F.when(F.col("platform") == "jd", jd_group_key()).otherwise(F.col("row_number").cast("string"))
+    return fields.withColumn("group_key", group_key).dropDuplicates(list(LINE_KEY))
 
 
 def _first_text(c: Column) -> Column:
@@ -194,57 +205,74 @@ def _first_text(c: Column) -> Column:
     return F.min_by(c, F.when(c.isNotNull(), F.col("row_number")))
 
 
-def _jd(lines: DataFrame) -> DataFrame:
-    c = {k: _cell(h) for k, h in JD.items()}
-    grouped = lines.withColumn("group_key", jd_group_key()).groupBy(*FILE_KEY, "group_key").agg(
-        F.min("row_number").alias("row_number"),
-        F.count(F.lit(1)).alias("line_count"),
-        # item names of one order, bounded by its line count
-        F.array_sort(F.collect_list(F.when(c["sku"].isNotNull(), F.struct("row_number", c["sku"].alias("s"))))).alias(
-            "_skus"
-        ),
-        F.sum(F.coalesce(_int(c["quantity"]), F.lit(0))).alias("_qty"),
-        *[_first_text(c[k]).alias(f"_{k}") for k in ("order_id", "order_date", "price", "receiver", "receiver_phone", "full_address")],
-    )
-    sku = F.when(F.size("_skus") > 0, F.array_join(F.transform("_skus", lambda s: s["s"]), JD_SKU_SEPARATOR))
-    return grouped.select(
+def _typed(df: DataFrame) -> DataFrame:
+    return df.select(
         *LINE_KEY,
         F.col("line_count").cast("int").alias("line_count"),
-        F.lit("jd").alias("platform"),
-        F.col("_order_id").alias("order_id"),
-        order_date(F.col("_order_date")).alias("order_date"),
-        F.col("_full_address").alias("customer_key"),
-        sku.alias("sku"),
-        F.col("_qty").cast("int").alias("quantity"),
-        parse_decimal(F.col("_price")).alias("price"),
-        F.col("_receiver").alias("receiver"),
-        F.col("_receiver_phone").alias("receiver_phone"),
-        F.lit(None).cast("string").alias("province"),
-        F.lit(None).cast("string").alias("area"),
-        F.col("_full_address").alias("full_address"),
-        *[F.lit(None).cast("string").alias(n) for n in ("buyer_nick", "coupon_name", "distributor")],
+        "platform",
+        "order_id",
+        order_date(F.col("date_text")).alias("order_date"),
+        "customer_key",
+        "sku",
+        F.col("quantity").cast("int").alias("quantity"),
+        parse_decimal(F.col("price_text")).alias("price"),
+        "receiver",
+        "receiver_phone",
+        "province",
+        "area",
+        "full_address",
+        "buyer_nick",
+        "coupon_name",
+        "distributor",
         "group_key",
     )
 
 
-def detected_lines(lines: DataFrame, manifest: DataFrame) -> DataFrame:
-    """Lines of files the manifest marks ok, with their platform.
-
-    The manifest has one row per file; adaptive execution broadcasts it.
-    """
-    ok = manifest.filter(F.col("status") == "ok").select(*FILE_KEY, "platform")
-    return lines.join(ok, list(FILE_KEY))
-
-
-def normalize_orders(detected: DataFrame) -> DataFrame:
+def normalize_orders(lines: DataFrame) -> DataFrame:
     """Unified order candidates: one per Youzan or Tmall line, one per JD order group.
 
+    ``lines`` is the output of :func:`order_lines`.  JD lines of one order
+    collapse: item names joined by 、 in line order, quantities summed (bad
+    ones count 0), every other field the first non-null in line order.
     Keeps ``group_key``, which ties every source line to its candidate.
     """
-    youzan = _youzan(detected.filter(F.col("platform") == "youzan"))
-    jd = _jd(detected.filter(F.col("platform") == "jd"))
-    tmall = _tmall(detected.filter(F.col("platform") == "tmall"))
-    return youzan.unionByName(jd).unionByName(tmall)
+    single = lines.filter(F.col("platform") != "jd").withColumn("line_count", F.lit(1))
+    jd = (
+        lines.filter(F.col("platform") == "jd")
+        .groupBy(*FILE_KEY, "group_key")
+        .agg(
+            F.min("row_number").alias("row_number"),
+            F.count(F.lit(1)).alias("line_count"),
+            # item names of one order, bounded by its line count
+            F.array_sort(F.collect_list(F.when(F.col("sku").isNotNull(), F.struct("row_number", "sku")))).alias("_skus"),
+            F.sum(F.coalesce(F.col("quantity"), F.lit(0))).alias("quantity"),
+            *[
+                _first_text(F.col(c)).alias(c)
+                for c in ("order_id", "date_text", "price_text", "receiver", "receiver_phone", "full_address")
+            ],
+        )
+        .withColumn("sku", F.when(F.size("_skus") > 0, F.array_join(F.transform("_skus", lambda x: x["sku"]), JD_SKU_SEPARATOR)))
+        .withColumn("customer_key", F.col("full_address"))
+        .withColumn("platform", F.lit("jd"))
+        .select(
+            *LINE_KEY,
+            "line_count",
+            "platform",
+            "order_id",
+            "date_text",
+            "customer_key",
+            "sku",
+            "quantity",
+            "price_text",
+            "receiver",
+            "receiver_phone",
+            *[F.lit(None).cast("string").alias(c) for c in ("province", "area")],
+            "full_address",
+            *[F.lit(None).cast("string").alias(c) for c in ("buyer_nick", "coupon_name", "distributor")],
+            "group_key",
+        )
+    )
+    return _typed(single).unionByName(_typed(jd))
 
 
 REQUIRED = ("order_id", "customer_key", "order_date")
@@ -271,7 +299,7 @@ def validate_candidates(candidates: DataFrame) -> DataFrame:
     return candidates.withColumn("reason", rejection_reason()).withColumn("valid", F.col("reason").isNull())
 
 
-def line_verdicts(detected: DataFrame, validated: DataFrame) -> DataFrame:
+def line_verdicts(lines: DataFrame, validated: DataFrame) -> DataFrame:
     """Every source line with its candidate's verdict and order id.
 
     Youzan and Tmall candidates are lines already; JD lines get the verdict
@@ -279,7 +307,7 @@ def line_verdicts(detected: DataFrame, validated: DataFrame) -> DataFrame:
     """
     cols = [*LINE_KEY, "platform", "order_id", "valid", "reason", "group_key"]
     single = validated.filter(F.col("platform") != "jd").select(*cols)
-    jd_lines = detected.filter(F.col("platform") == "jd").select(*LINE_KEY, jd_group_key().alias("group_key"))
+    jd_lines = lines.filter(F.col("platform") == "jd").select(*LINE_KEY, "group_key")
     jd_verdicts = validated.filter(F.col("platform") == "jd").select(
         *FILE_KEY, "group_key", "platform", "order_id", "valid", "reason"
     )

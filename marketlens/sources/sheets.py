@@ -18,7 +18,7 @@ from marketlens.functions import (
     parse_double,
     parse_long,
     pgy_date,
-    strip_all,
+    strip_header,
     tidy,
     xhs_date,
 )
@@ -142,7 +142,7 @@ def _headers(rows: DataFrame, header_row: int) -> DataFrame:
     """One header per file (trimmed cells, byte-order mark removed)."""
     return (
         rows.filter(F.col("row_number") == header_row)
-        .select("file_name", "uploaded_at", F.transform("cells", strip_all).alias("header"))
+        .select("file_name", "uploaded_at", F.transform("cells", strip_header).alias("header"))
         .dropDuplicates(["file_name", "uploaded_at"])
     )
 

@@ -15,6 +15,7 @@ from marketlens.functions import (
     parse_long,
     pgy_date,
     ratio_half_even,
+    strip_header,
     tidy,
     xhs_date,
 )
@@ -26,7 +27,9 @@ def one(spark, expr, value, dtype="string"):
 
 def test_tidy_strips_tabs_ideographic_space_and_bom(spark):
     assert one(spark, tidy, "\t 13800001111　") == "13800001111"
-    assert one(spark, tidy, "﻿标题") == "标题"
+    # a byte-order mark is not white space; only header cells drop it
+    assert one(spark, tidy, "\ufeff标题") == "\ufeff标题"
+    assert one(spark, strip_header, "\ufeff标题 ") == "标题"
     assert one(spark, tidy, " \t ") is None
     assert one(spark, tidy, "a b") == "a b"
 
