@@ -256,30 +256,46 @@ def load(
     stored by earlier batches count as stored.
     """
     stored = stored_orders_view(spark, base_orders, root, before=batch_id)
-    c = classify(export_lines, stored, cache=True)
-    c.verdicts = c.verdicts.persist(StorageLevel.MEMORY_AND_DISK)
-    c.candidates = c.candidates.persist(StorageLevel.MEMORY_AND_DISK)
+    c = stage(spark, classify(export_lines, stored, cache=True), f"{root}/_staging/v={batch_id}")
+    new_orders = inserted_orders(c, stored)
+    paths = {
+        "orders": store.write_version(new_orders, f"{root}/orders", batch_id),
+        "lineage": store.write_version(raw_lineage(c), f"{root}/raw_lineage", batch_id),
+        "rejects": store.write_version(rejected_lines(c), f"{root}/rejected_rows", batch_id),
+    }
+    appended = spark.read.parquet(paths["orders"])
+    old_customers = store.read_latest(spark, f"{root}/customers", before=batch_id)
+    if old_customers is None:
+        customers = upsert_customers(stored.unionByName(appended.select(*ORDER_TABLE_COLUMNS)))
+    else:
+        customers = upsert_customers(appended, old_customers)
+    paths["customers"] = store.write_version(customers, f"{root}/customers", batch_id)
+    # the ledger is written last: readers see only batches with a ledger
+    paths["ledger"] = store.write_version(ledger(c), f"{root}/ledger", batch_id)
+    return paths
+
+
+def stage(spark: SparkSession, c: Classified, path: str) -> Classified:
+    """Write the classification of one batch and continue from the written copy.
+
+    This cuts the lineage once per batch: every output is then planned over
+    three small scans instead of the whole classification, and a lost
+    executor never forces the classification to run again.  Rewriting the
+    same batch replaces the same folder.
+    """
     try:
-        new_orders = inserted_orders(c, stored)
-        paths = {
-            "orders": store.write_version(new_orders, f"{root}/orders", batch_id),
-            "lineage": store.write_version(raw_lineage(c), f"{root}/raw_lineage", batch_id),
-            "rejects": store.write_version(rejected_lines(c), f"{root}/rejected_rows", batch_id),
-        }
-        appended = spark.read.parquet(paths["orders"])
-        old_customers = store.read_latest(spark, f"{root}/customers", before=batch_id)
-        if old_customers is None:
-            customers = upsert_customers(stored.unionByName(appended.select(*ORDER_TABLE_COLUMNS)))
-        else:
-            customers = upsert_customers(appended, old_customers)
-        paths["customers"] = store.write_version(customers, f"{root}/customers", batch_id)
-        # the ledger is written last: readers see only batches with a ledger
-        paths["ledger"] = store.write_version(ledger(c), f"{root}/ledger", batch_id)
-        return paths
+        c.manifest.write.mode("overwrite").parquet(f"{path}/manifest")
+        c.candidates.write.mode("overwrite").parquet(f"{path}/candidates")
+        c.verdicts.write.mode("overwrite").parquet(f"{path}/verdicts")
     finally:
-        c.verdicts.unpersist()
-        c.candidates.unpersist()
         c.narrow.unpersist()
+    return Classified(
+        c.lines,
+        spark.read.parquet(f"{path}/manifest"),
+        spark.read.parquet(f"{path}/candidates"),
+        spark.read.parquet(f"{path}/verdicts"),
+        spark.read.parquet(f"{path}/candidates").limit(0),
+    )
 
 
 def read_appended(spark: SparkSession, root: str, table: str) -> DataFrame | None:
