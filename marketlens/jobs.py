@@ -524,3 +524,78 @@ def purge_account(spark: SparkSession, base_dir: str) -> DataFrame:
     """Accounts left after purging account 13 (its content goes with it)."""
     tables = {"media_accounts": read_table(spark, base_dir, "media_accounts")}
     return purge.purge_account(tables, 13)["media_accounts"]
+
+
+# ------------------------------------------- reports added beyond the list
+def _zhihu_rated(spark: SparkSession, base_dir: str) -> DataFrame:
+    posts = cup.zhihu_posts(_sheets(spark, base_dir)).drop("_version")
+    return content.engagement_rates(posts, content.ZHIHU)
+
+
+def zhihu_engagement_rates(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Zhihu posts zero-filled with engagement and like, collect, comment, share rates over reads."""
+    cols = [
+        "content_type",
+        "title",
+        "publish_date",
+        "reads",
+        "plays",
+        "likes",
+        "favorites",
+        "comments",
+        "collects",
+        "shares",
+        "engagement",
+        "like_rate",
+        "collect_rate",
+        "comment_rate",
+        "share_rate",
+        "engagement_rate",
+    ]
+    return _zhihu_rated(spark, base_dir).select(*cols)
+
+
+def zhihu_content_summary(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per Zhihu content type: totals, mean reads, qualified rates (reads >= 100), top post, flags."""
+    return content.zhihu_summary(_zhihu_rated(spark, base_dir))
+
+
+def zhihu_top_posts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per Zhihu content type: top ten by reads, collects, and qualified collect and like rates."""
+    q = content.qualified(content.ZHIHU)
+    rankings = {
+        "reads": (F.col("reads"), F.lit(True)),
+        "collects": (F.col("collects"), F.lit(True)),
+        "collect_rate": (F.col("collect_rate"), q),
+        "like_rate": (F.col("like_rate"), q),
+    }
+    ties = [F.col("title").asc(), F.col("publish_date").asc()]
+    return content.rank_posts(_zhihu_rated(spark, base_dir), rankings, ties, ["title", "publish_date"], by="content_type")
+
+
+def wechat_top_posts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Top ten WeChat articles (2026 H1) by readers, sharers and qualified share rate (readers >= 50)."""
+    accounts = read_table(spark, base_dir, "media_accounts")
+    rows = art.wechat_posts(_posts(spark, base_dir), _metrics(spark, base_dir), accounts, *H1_2026)
+    rated = content.engagement_rates(rows, content.WECHAT)
+    rankings = {
+        "readers": (F.col("read_user_count"), F.lit(True)),
+        "sharers": (F.col("share_user_count"), F.lit(True)),
+        "share_rate": (F.col("share_rate"), content.qualified(content.WECHAT)),
+    }
+    ties = [F.col("account_id").asc(), F.col("external_id").asc()]
+    return content.rank_posts(rated, rankings, ties, ["account_id", "external_id", "title"])
+
+
+def sheet_file_status(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per landed content sheet: valid rows and ok, or failed when no row is valid."""
+    from marketlens.sources import sheets
+
+    rows = _sheets(spark, base_dir)
+    parts = [
+        sheets.file_status(rows, sheets.parse_xhs(rows), "xhs").withColumn("source", F.lit("xhs")),
+        sheets.file_status(rows, sheets.parse_zhihu(rows), "zhihu").withColumn("source", F.lit("zhihu")),
+        sheets.file_status(rows, sheets.pgy_rows(rows), "pgy").withColumn("source", F.lit("pgy")),
+    ]
+    out = parts[0].unionByName(parts[1]).unionByName(parts[2])
+    return out.select("source", "file_name", "uploaded_at", "valid_rows", "status")

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from marketlens.functions import half_even, ratio
@@ -248,3 +248,54 @@ def weekday_pattern(rated: DataFrame, first: str = "impressions", second: str =
             half_even(F.avg(second), 0).alias(f"{second}_mean"),
         )
     )
+
+
+def rank_posts(
+    rated: DataFrame,
+    rankings: dict[str, tuple[Column, Column]],
+    ties: list[Column],
+    keys: list[str],
+    k: int = 10,
+    by: str | None = None,
+) -> DataFrame:
+    """Top ``k`` posts per ranking (optionally per ``by`` group).
+
+    ``rankings`` maps a name to (value, filter).  Each ranking is a
+    per-group top-k window over the filtered posts; Spark plans it as a
+    group limit, so only ``k`` rows per group and task reach the shuffle.
+    """
+    out = None
+    for name, (value, cond) in rankings.items():
+        candidates = rated.filter(cond).select(*([by] if by else []), *keys, value.cast("double").alias("value"))
+        order = [F.col("value").desc(), *ties]
+        if by:
+            w = Window.partitionBy(by).orderBy(*order)
+            ranked = candidates.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
+        else:
+            ranked = top_k(candidates, order, k)
+        ranked = ranked.select(
+            F.lit(name).alias("ranking"), *([by] if by else []), F.col("rank").cast("int").alias("rank"), *keys, "value"
+        )
+        out = ranked if out is None else out.unionByName(ranked)
+    return out
+
+
+def zhihu_summary(rated: DataFrame, profile: Profile = ZHIHU) -> DataFrame:
+    """Per content type: posts, reads, mean reads, plays, qualified like and collect rates, top post, flags."""
+    q = qualified(profile)
+    by_reads = F.struct((-F.col("reads")).alias("k"), F.col("title").alias("t"))
+    summary = rated.groupBy("content_type").agg(
+        F.count(F.lit(1)).alias("posts"),
+        F.sum("reads").cast("bigint").alias("reads"),
+        F.avg("reads").alias("mean_reads"),
+        F.sum("plays").cast("bigint").alias("plays"),
+        F.avg(F.when(q, F.col("like_rate"))).alias("mean_like_rate"),
+        F.avg(F.when(q, F.col("collect_rate"))).alias("mean_collect_rate"),
+        F.min_by("title", by_reads).alias("top_read_title"),
+    )
+    return summary.withColumns(
+        {
+            "like_ok": F.coalesce(F.col("mean_like_rate") >= 0.02, F.lit(False)),
+            "collect_ok": F.coalesce(F.col("mean_collect_rate") >= 0.01, F.lit(False)),
+        }
+    )

@@ -311,7 +311,8 @@ def file_status(sheet_rows: DataFrame, parsed: DataFrame, source: str) -> DataFr
     files = (
         sheet_rows.filter(F.col("source") == source).select("file_name", "uploaded_at").distinct()
     )
-    valid = parsed.groupBy("file_name", "uploaded_at").agg(F.count(F.lit(1)).alias("valid_rows"))
+    # copies of a landed row count once
+    valid = parsed.groupBy("file_name", "uploaded_at").agg(F.countDistinct("_version.row_number").alias("valid_rows"))
     return files.join(valid, ["file_name", "uploaded_at"], "left").select(
         "file_name",
         "uploaded_at",
