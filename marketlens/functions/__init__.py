@@ -13,7 +13,6 @@ from marketlens.functions.numbers import (
     parse_long,
     ratio,
     ratio_half_even,
-    to_double,
 )
 from marketlens.functions.text import (
     blank_to_null,
@@ -40,6 +39,5 @@ __all__ = [
     "strip_all",
     "strip_header",
     "tidy",
-    "to_double",
     "xhs_date",
 ]

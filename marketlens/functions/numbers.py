@@ -37,10 +37,6 @@ def parse_decimal(c: Column | str, precision: int = 12, scale: int = 2) -> Colum
     return F.when(c.rlike(NUMBER_PATTERN), c.try_cast(f"decimal({precision},{scale})"))
 
 
-def to_double(c: Column | str) -> Column:
-    return _col(c).cast("double")
-
-
 def half_even(c: Column | str, scale: int) -> Column:
     """Round a double half-to-even at ``scale`` decimals.
 

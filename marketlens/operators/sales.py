@@ -53,9 +53,6 @@ TEXT_COLUMNS = (
     "distributor",
 )
 
-PLATFORMS = ("youzan", "jd", "tmall")
-
-
 def _headline() -> list:
     return [
         F.count(F.lit(1)).alias("orders"),

@@ -83,11 +83,6 @@ ORDER_COLUMNS = (
 CANDIDATE_COLUMNS = ("file_name", "uploaded_at", "row_number", "line_count", "platform", *ORDER_COLUMNS)
 
 
-def landed_lines(export_lines: DataFrame) -> DataFrame:
-    """Export lines with exact copies of a (file, upload, row) removed."""
-    return export_lines.dropDuplicates(list(LINE_KEY))
-
-
 def detect_platforms(lines: DataFrame) -> DataFrame:
     """One row per landed file: detected platform, content hash, status, line count.
 

@@ -39,8 +39,6 @@ XHS_FIELDS = {
     "avg_watch_time": "人均观看时长",
     "danmu": "弹幕",
 }
-XHS_COUNTS = ("impressions", "views", "likes", "comments", "collects", "new_followers", "shares", "danmu")
-XHS_RATES = ("cover_click_rate", "avg_watch_time")
 
 # Zhihu export headers and the fields they fill.
 ZHIHU_FIELDS = {

@@ -105,20 +105,68 @@ def start_metric_sync(
     return writer.start()
 
 
-def _log(spark: SparkSession, root: str, name: str) -> DataFrame | None:
-    found = store.versions(spark, f"{root}/{name}")
+def _log(spark: SparkSession, root: str, name: str, after: int | None = None) -> DataFrame | None:
+    found = [v for v in store.versions(spark, f"{root}/{name}") if after is None or v > after]
     if not found:
         return None
     return spark.read.parquet(*[store.version_path(f"{root}/{name}", v) for v in found])
 
 
+def _compacted(spark: SparkSession, root: str, name: str) -> tuple[int | None, DataFrame | None]:
+    upto = store.latest_version(spark, f"{root}/{name}_compacted")
+    if upto is None:
+        return None, None
+    return upto, spark.read.parquet(store.version_path(f"{root}/{name}_compacted", upto))
+
+
+def _merged_metrics(spark: SparkSession, root: str) -> DataFrame | None:
+    upto, base = _compacted(spark, root, "metric_log")
+    recent = _log(spark, root, "metric_log", after=upto)
+    if base is None and recent is None:
+        return None
+    if recent is None:
+        return base
+    return wechat_sync.merge_metrics(recent, base)
+
+
+def _merged_posts(spark: SparkSession, root: str) -> DataFrame | None:
+    upto, base = _compacted(spark, root, "post_log")
+    recent = _log(spark, root, "post_log", after=upto)
+    if base is None and recent is None:
+        return None
+    if recent is None:
+        return base
+    return wechat_sync.merge_posts(recent, base)
+
+
 def current_metrics(spark: SparkSession, root: str) -> DataFrame | None:
-    """The daily metrics table: latest delivery per (account, article, day) over the log."""
-    log = _log(spark, root, "metric_log")
-    return None if log is None else wechat_sync.merge_metrics(log).select(*METRIC_COLUMNS)
+    """The daily metrics table: latest delivery per (account, article, day).
+
+    Reads the newest compacted version plus the log batches after it.
+    """
+    merged = _merged_metrics(spark, root)
+    return None if merged is None else merged.select(*METRIC_COLUMNS)
 
 
 def current_posts(spark: SparkSession, root: str) -> DataFrame | None:
-    """The article table: latest non-empty field values over the log."""
-    log = _log(spark, root, "post_log")
-    return None if log is None else wechat_sync.merge_posts(log).select(*POST_COLUMNS)
+    """The article table: latest non-empty field values over the compacted version and later batches."""
+    merged = _merged_posts(spark, root)
+    return None if merged is None else merged.select(*POST_COLUMNS)
+
+
+def compact_logs(spark: SparkSession, root: str) -> int | None:
+    """Fold every log batch written so far into one reduced version of each table.
+
+    The compacted rows keep their delivery versions, so batches that arrive
+    later still merge correctly.  Old batch folders are left in place;
+    readers skip every batch at or below the compacted version.  Returns
+    the highest batch id folded in.
+    """
+    upto = store.latest_version(spark, f"{root}/metric_log")
+    if upto is None:
+        return None
+    metrics, posts = _merged_metrics(spark, root), _merged_posts(spark, root)
+    store.write_version(metrics, f"{root}/metric_log_compacted", upto)
+    if posts is not None:
+        store.write_version(posts, f"{root}/post_log_compacted", upto)
+    return upto

@@ -57,6 +57,22 @@ def test_metric_stream_equals_batch(spark, scratch):
     streamed = ingest.current_metrics(spark, f"{scratch}/out")
     batch = wechat_sync.daily_metrics(payloads(spark, [d1, d2, d3]))
     assert sorted(streamed.collect()) == sorted(batch.collect())
+    posts = ingest.current_posts(spark, f"{scratch}/out")
+    assert sorted(posts.collect()) == sorted(wechat_sync.wechat_posts_table(payloads(spark, [d1, d2, d3])).collect())
+
+
+def test_compacted_logs_merge_later_batches(spark, scratch):
+    d1 = (1, "2026-01-05", T1, [article("m1", [detail("2026-01-05", 80)], title="一")])
+    d2 = (1, "2026-01-05", T2, [article("m1", [detail("2026-01-05", 70), detail("2026-01-06", 99)], title="")])
+    d3 = (1, "2026-01-05", T1 + dt.timedelta(days=1), [article("m1", [detail("2026-01-06", 50)], title="二")])
+    root = f"{scratch}/out"
+    ingest.append_metric_batch(payloads(spark, [d1]), root, 0)
+    ingest.append_metric_batch(payloads(spark, [d2]), root, 1)
+    assert ingest.compact_logs(spark, root) == 1
+    ingest.append_metric_batch(payloads(spark, [d3]), root, 2)
+    all_three = payloads(spark, [d1, d2, d3])
+    assert sorted(ingest.current_metrics(spark, root).collect()) == sorted(wechat_sync.daily_metrics(all_three).collect())
+    assert sorted(ingest.current_posts(spark, root).collect()) == sorted(wechat_sync.wechat_posts_table(all_three).collect())
 
 
 def test_purge_removes_exactly_one_account(spark):
