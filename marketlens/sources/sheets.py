@@ -94,8 +94,9 @@ PGY_SLOTS = (
     ("interactive", 67, "interactive"),
     ("comment_area", 72, "text"),
 )
-# Audience cells: gender shares, age bands, and (name, share) pairs.
-PGY_GENDER = (("female", 79), ("male", 80))
+# Audience cells: gender shares (labelled 女 and 男, as the source shows them),
+# age bands, and (name, share) pairs.
+PGY_GENDER = (("女", 79), ("男", 80))
 PGY_AGES = (("<18", 81), ("18~24", 82), ("25~34", 83), ("35~44", 84), (">44", 85))
 PGY_PAIRS = (("device", 86), ("region", 92), ("interest", 98))
 
