@@ -117,11 +117,12 @@ def global_row_number(df: DataFrame, order: Sequence[Column], name: str = "seq")
 def with_scalars(df: DataFrame, one_row: DataFrame) -> DataFrame:
     """Attach the columns of a one-row frame (a global aggregate) to every row.
 
-    Each column becomes a scalar subquery: Spark computes the aggregate
-    once, merges subqueries over the same source, and uses the value as a
-    constant, so no join of any kind is planned.
+    The row becomes one struct-valued scalar subquery: Spark computes it
+    once, reuses it wherever it is referenced, and uses its fields as
+    constants, so no join of any kind is planned.
     """
-    return df.withColumns({c: one_row.select(c).scalar() for c in one_row.columns})
+    row = one_row.select(F.struct(*one_row.columns).alias("_row")).scalar()
+    return df.withColumns({c: row[c] for c in one_row.columns})
 
 
 def spine(spark: SparkSession, column: str, values: Sequence[object], dtype: str = "string") -> DataFrame:

@@ -129,39 +129,33 @@ def kpi_period_compare(orders: DataFrame) -> DataFrame:
     windows in a single pass.
     """
     spark = orders.sparkSession
-    anchor = orders.agg(F.max("order_date").alias("a"))
-    a = F.col("a")
+    # the anchor is one scalar subquery; every window bound is an expression of it
+    a = orders.agg(F.max("order_date")).scalar()
     # dayofweek is 1 for Sunday .. 7 for Saturday; days since Monday is (dow + 5) % 7
     monday = F.date_sub(a, (F.dayofweek(a) + 5) % 7)
-    days_in_week = F.datediff(a, monday) + 1
     prior_monday = F.date_sub(monday, 7)
     first = F.trunc(a, "month")
     prior_first = F.add_months(first, -1)
-    prior_month_end = F.least(F.date_add(prior_first, F.dayofmonth(a) - 1), F.last_day(prior_first))
-    windows = anchor.select(
-        a.alias("day_cur_from"),
-        a.alias("day_cur_to"),
-        F.date_sub(a, 1).alias("day_pri_from"),
-        F.date_sub(a, 1).alias("day_pri_to"),
-        monday.alias("week_cur_from"),
-        a.alias("week_cur_to"),
-        prior_monday.alias("week_pri_from"),
-        F.date_add(prior_monday, days_in_week - 1).alias("week_pri_to"),
-        first.alias("month_cur_from"),
-        a.alias("month_cur_to"),
-        prior_first.alias("month_pri_from"),
-        prior_month_end.alias("month_pri_to"),
-        F.least(F.date_sub(a, 1), prior_monday, prior_first).alias("earliest"),
-    )
+    bounds = {
+        ("day", "current"): (a, a),
+        ("day", "prior"): (F.date_sub(a, 1), F.date_sub(a, 1)),
+        ("week", "current"): (monday, a),
+        ("week", "prior"): (prior_monday, F.date_add(prior_monday, F.datediff(a, monday))),
+        ("month", "current"): (first, a),
+        ("month", "prior"): (
+            prior_first,
+            F.least(F.date_add(prior_first, F.dayofmonth(a) - 1), F.last_day(prior_first)),
+        ),
+    }
     d = F.col("order_date")
-    labels = []
-    for period in PERIODS:
-        for side, tag in (("current", "cur"), ("prior", "pri")):
-            inside = (d >= F.col(f"{period}_{tag}_from")) & (d <= F.col(f"{period}_{tag}_to"))
-            labels.append(F.when(inside, F.struct(F.lit(period).alias("period"), F.lit(side).alias("side"))))
+    labels = [
+        F.when((d >= lo) & (d <= hi), F.struct(F.lit(period).alias("period"), F.lit(side).alias("side")))
+        for (period, side), (lo, hi) in bounds.items()
+    ]
+    earliest = F.least(F.date_sub(a, 1), prior_monday, prior_first)
     labelled = (
-        with_scalars(orders.select("order_date", "customer_key", "price"), windows)
-        .filter((d >= F.col("earliest")) & (d <= F.col("month_cur_to")))
+        orders.select("order_date", "customer_key", "price")
+        .filter((d >= earliest) & (d <= a))
         .select("customer_key", "price", F.explode(F.array_compact(F.array(*labels))).alias("w"))
         .select("customer_key", "price", "w.period", "w.side")
     )
