@@ -67,7 +67,8 @@ def collector_freshness(
     API.  The time is an argument: no clock is read.
     """
     spark = runs.sparkSession
-    at = F.lit(as_of).cast("timestamp_ntz")
+    # a wall-clock literal: no session or machine time zone takes part
+    at = F.lit(as_of.isoformat(sep=" ")).cast("timestamp_ntz")
     counted = runs.filter(
         (F.col("started_at") <= at) & ((F.col("pipeline") != "wechat_sync") | (F.col("source") == "api"))
     )
