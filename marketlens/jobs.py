@@ -599,3 +599,20 @@ def sheet_file_status(spark: SparkSession, base_dir: str) -> DataFrame:
     ]
     out = parts[0].unionByName(parts[1]).unionByName(parts[2])
     return out.select("source", "file_name", "uploaded_at", "valid_rows", "status")
+
+
+def zhihu_rate_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Zhihu posts with at least 100 reads per 0.01-wide bin of engagement rate."""
+    rated = _zhihu_rated(spark, base_dir)
+    return content.rate_histogram(rated, 0.01, value="engagement_rate", scope=content.qualified(content.ZHIHU))
+
+
+def wechat_rate_quadrants(spark: SparkSession, base_dir: str) -> DataFrame:
+    """WeChat articles (2026 H1) with a finish rate and readers, against mean finish and share rates."""
+    accounts = read_table(spark, base_dir, "media_accounts")
+    rows = art.wechat_posts(_posts(spark, base_dir), _metrics(spark, base_dir), accounts, *H1_2026)
+    rated = content.engagement_rates(rows, content.WECHAT)
+    scope = F.col("finish_rate").isNotNull() & (F.col("read_user_count") > 0)
+    return content.rate_quadrants(
+        rated, x=("finish_rate", "finish"), y=("share_rate", "share"), scope=scope, keys=("account_id", "external_id")
+    )

@@ -175,26 +175,48 @@ def top_posts(rated: DataFrame, k: int = 10, profile: Profile = XHS) -> DataFram
     return out
 
 
-def rate_histogram(rated: DataFrame, width: float = 0.01, min_impressions: int = 100) -> DataFrame:
-    """Posts per fixed-width bin of cover click rate (impressions >= 100)."""
+def rate_histogram(
+    rated: DataFrame,
+    width: float = 0.01,
+    min_impressions: int = 100,
+    value: str = "cover_click_rate",
+    scope: Column | None = None,
+) -> DataFrame:
+    """Posts per fixed-width bin of a rate.
+
+    Defaults to the XHS cover click rate of posts with at least 100
+    impressions; ``value`` and ``scope`` select another rate and filter
+    (for example qualified Zhihu engagement rates).
+    """
     if width <= 0:
         raise ValueError("width must be positive")
-    scoped = rated.filter(F.col("impressions") >= min_impressions)
-    binned = scoped.select(F.floor(F.col("cover_click_rate") / F.lit(width)).cast("bigint").alias("bin"))
+    cond = scope if scope is not None else F.col("impressions") >= min_impressions
+    scoped = rated.filter(cond & F.col(value).isNotNull())
+    binned = scoped.select(F.floor(F.col(value) / F.lit(width)).cast("bigint").alias("bin"))
     return binned.groupBy("bin").agg(F.count(F.lit(1)).alias("posts")).select(
         "bin", (F.col("bin") * F.lit(width)).alias("bin_start"), "posts"
     )
 
 
-def rate_quadrants(rated: DataFrame, profile: Profile = XHS) -> DataFrame:
-    """Qualified posts placed against the mean collect and like rates (>= mean is high)."""
-    scoped = rated.filter(qualified(profile))
-    means = scoped.agg(F.avg("collect_rate").alias("_mc"), F.avg("like_rate").alias("_ml"))
-    collect = F.when(F.col("collect_rate") >= F.col("_mc"), "high_collect").otherwise("low_collect")
-    like = F.when(F.col("like_rate") >= F.col("_ml"), "high_like").otherwise("low_like")
-    return with_scalars(scoped, means).select(
-        "account_id", "title", "publish_date", F.concat_ws("_", collect, like).alias("quadrant")
-    )
+def rate_quadrants(
+    rated: DataFrame,
+    profile: Profile = XHS,
+    x: tuple[str, str] = ("collect_rate", "collect"),
+    y: tuple[str, str] = ("like_rate", "like"),
+    scope: Column | None = None,
+    keys: tuple[str, ...] = ("account_id", "title", "publish_date"),
+) -> DataFrame:
+    """Posts placed against the means of two rates (>= mean is high).
+
+    Defaults to qualified XHS posts by collect and like rate; ``x``, ``y``
+    name the rate columns and their labels, ``scope`` the posts placed.
+    """
+    cond = scope if scope is not None else qualified(profile)
+    scoped = rated.filter(cond)
+    means = scoped.agg(F.avg(x[0]).alias("_mx"), F.avg(y[0]).alias("_my"))
+    first = F.when(F.col(x[0]) >= F.col("_mx"), f"high_{x[1]}").otherwise(f"low_{x[1]}")
+    second = F.when(F.col(y[0]) >= F.col("_my"), f"high_{y[1]}").otherwise(f"low_{y[1]}")
+    return with_scalars(scoped, means).select(*keys, F.concat_ws("_", first, second).alias("quadrant"))
 
 
 def _has_genre() -> Column:

@@ -47,3 +47,22 @@ def write_purged(
         name: store.write_version(df, f"{root}/{name}", version)
         for name, df in purge_account(tables, account_id).items()
     }
+
+
+# Tables of the order side that a reset empties.
+ORDER_TABLES = ("orders", "raw_lineage", "rejected_rows", "customers", "ledger", "operation_log")
+
+
+def clear_orders(
+    spark: SparkSession, tables: Mapping[str, DataFrame], root: str, version: int
+) -> dict[str, str]:
+    """Write empty versions of the order tables and the audit log below ``root``.
+
+    Earlier versions stay on disk untouched; readers of the newest version
+    see empty tables with the same columns.
+    """
+    return {
+        name: store.write_version(df.limit(0), f"{root}/{name}", version)
+        for name, df in tables.items()
+        if name in ORDER_TABLES
+    }
