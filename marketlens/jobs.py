@@ -616,3 +616,19 @@ def wechat_rate_quadrants(spark: SparkSession, base_dir: str) -> DataFrame:
     return content.rate_quadrants(
         rated, x=("finish_rate", "finish"), y=("share_rate", "share"), scope=scope, keys=("account_id", "external_id")
     )
+
+
+def zhihu_list_content(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Newest 200 Zhihu articles by publish date, then title."""
+    posts = cup.zhihu_posts(_sheets(spark, base_dir)).drop("_version", "created_at", "updated_at")
+    listed = content.list_content(posts, ("content_type", "article"), limit=200)
+    return listed.select("seq", *posts.columns)
+
+
+def pgy_list_content(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Newest 500 influencer notes of account 21 by publish date, then title and note id."""
+    notes = _notes(spark, base_dir).select(
+        "account_id", "note_id", "note_title", "publish_date", "blogger_nickname", "note_type", "impressions", "interactions"
+    )
+    listed = content.list_content(notes, ("account_id", 21), limit=500, title="note_title", key="note_id")
+    return listed.select("seq", *notes.columns)

@@ -98,12 +98,21 @@ def list_content(
     start: DateLike = None,
     end: DateLike = None,
     limit: int = 200,
+    title: str = "title",
+    key: str | None = None,
 ) -> DataFrame:
-    """Newest posts of one owner (account or content type) in a publish range."""
+    """Newest posts of one owner (account or content type) in a publish range.
+
+    Ties on the publish date go by ``title`` (code-point order), then by
+    ``key`` when titles can repeat (influencer notes use the note id).
+    """
     scoped = posts.filter(in_range("publish_date", start, end))
     if owner is not None:
         scoped = scoped.filter(F.col(owner[0]) == owner[1])
-    ranked = top_k(scoped, [F.col("publish_date").desc_nulls_last(), F.col("title").asc()], limit, "seq")
+    order = [F.col("publish_date").desc_nulls_last(), F.col(title).asc_nulls_last()]
+    if key:
+        order.append(F.col(key).asc())
+    ranked = top_k(scoped, order, limit, "seq")
     return ranked.withColumn("seq", F.col("seq").cast("int"))
 
 
