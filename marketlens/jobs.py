@@ -23,7 +23,7 @@ from marketlens.operators import reports, sales, sql, topics
 from marketlens.plans import content_upsert as cup
 from marketlens.plans import order_load, purge
 from marketlens.plans import wechat_sync as wsync
-from marketlens.sources import exports
+from marketlens.sources import exports, sheets
 from marketlens.sources.tables import read_table
 from marketlens.sources.wechat import flatten_deliveries
 
@@ -589,8 +589,6 @@ def wechat_top_posts(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def sheet_file_status(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per landed content sheet: valid rows and ok, or failed when no row is valid."""
-    from marketlens.sources import sheets
-
     rows = _sheets(spark, base_dir)
     parts = [
         sheets.file_status(rows, sheets.parse_xhs(rows), "xhs").withColumn("source", F.lit("xhs")),
