@@ -192,6 +192,17 @@ def export_lines_from_sheet(rows: DataFrame, header_row: int = 0) -> DataFrame:
         .select("file_name", F.col("cells").alias("header"))
         .dropDuplicates(["file_name"])
     )
+    # a repeated header name gets a ".k" suffix (name, name.1, name.2) so keys stay unique
+    def earlier(h, i):
+        return F.size(F.filter(F.slice("header", 1, i), lambda x: x == h))
+
+    header = header.withColumn(
+        "header",
+        F.transform(
+            "header",
+            lambda h, i: F.when(earlier(h, i) > 0, F.concat(h, F.lit("."), earlier(h, i).cast("string"))).otherwise(h),
+        ),
+    )
     data = rows.filter(F.col("row_number") > header_row).join(header, "file_name")
     width = F.size("header")
     padded = F.transform(F.sequence(F.lit(0), width - 1), lambda i: F.coalesce(F.get(F.col("cells"), i), F.lit("")))

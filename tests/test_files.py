@@ -103,3 +103,9 @@ def test_csv_output_has_bom_header_and_json_for_nested_columns(spark, scratch):
     back = spark.read.option("header", True).option("escape", '"').csv(out).collect()
     assert back[0]["tags"] == '["a","b"]'
 
+
+
+def test_repeated_headers_get_distinct_keys(spark, scratch):
+    write_xlsx(os.path.join(scratch, "dup.xlsx"), [["备注", "订单号", "备注", "备注"], ["a", "1", "b", "c"]])
+    lines = files.export_lines_from_sheet(files.read_excel_rows(spark, scratch))
+    assert lines.first()["cells"] == {"备注": "a", "订单号": "1", "备注.1": "b", "备注.2": "c"}
