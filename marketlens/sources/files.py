@@ -8,8 +8,9 @@ loads consume:
 
 * :func:`read_csv_exports` -> ``file_name, row_number, cells map<string,string>``
   (the export-line shape; the header maps to each cell, blanks are "");
-* :func:`read_excel_rows` -> ``file_name, row_number, cells array<string>``
-  (the sheet-row shape, header rows included, 0-based).
+* :func:`read_excel_rows` and :func:`read_csv_rows` -> ``file_name,
+  row_number, cells array<string>`` (the sheet-row shape, header rows
+  included, 0-based).
 
 Python runs only to decode file bytes; every later step is Spark SQL.  A
 file must fit in one task's memory, which the upload size limit bounds.
@@ -67,6 +68,27 @@ def read_csv_exports(spark: SparkSession, path: str, pattern: str = "*") -> Data
     return files.mapInPandas(_csv_batches, EXPORT_ROWS_SCHEMA)
 
 
+def _csv_row_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    for batch in batches:
+        out = {"file_name": [], "row_number": [], "cells": []}
+        for path, content in zip(batch["path"], batch["content"], strict=True):
+            for i, row in enumerate(decode_csv(bytes(content))):
+                out["file_name"].append(_file_name(path))
+                out["row_number"].append(i)
+                out["cells"].append(row)
+        yield pd.DataFrame(out)
+
+
+def read_csv_rows(spark: SparkSession, path: str, pattern: str = "*") -> DataFrame:
+    """CSV files below ``path`` as sheet rows (header row included, 0-based).
+
+    Zhihu exports are CSV with a byte-order mark even when named ``.xls``;
+    this gives them the same shape as decoded workbooks.
+    """
+    files = spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(path).select("path", "content")
+    return files.mapInPandas(_csv_row_batches, SHEET_ROWS_SCHEMA)
+
+
 # Spreadsheet XML namespaces used by .xlsx parts.
 _NS = {
     "m": "http://schemas.openxmlformats.org/spreadsheetml/2006/main",

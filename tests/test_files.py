@@ -109,3 +109,25 @@ def test_repeated_headers_get_distinct_keys(spark, scratch):
     write_xlsx(os.path.join(scratch, "dup.xlsx"), [["备注", "订单号", "备注", "备注"], ["a", "1", "b", "c"]])
     lines = files.export_lines_from_sheet(files.read_excel_rows(spark, scratch))
     assert lines.first()["cells"] == {"备注": "a", "订单号": "1", "备注.1": "b", "备注.2": "c"}
+
+
+def test_zhihu_csv_named_xls_reads_as_sheet_rows(spark, scratch):
+    from pyspark.sql import functions as F
+
+    from marketlens.sources import sheets
+
+    # made-up Zhihu export: BOM before the header, a qa post with plays
+    text = "标题,发布时间,链接,阅读,播放,点赞,喜欢,评论,收藏,分享\r\n问答一,2025-03-12,https://example.invalid/1,1426,30,19,0,10,16,4\r\n"
+    with open(os.path.join(scratch, "内容分析.xls"), "wb") as fh:
+        fh.write("﻿".encode() + text.encode("utf-8"))
+    rows = files.read_csv_rows(spark, scratch).select(
+        "file_name",
+        F.lit("zhihu").alias("source"),
+        F.lit(None).cast("bigint").alias("account_id"),
+        F.lit("qa").alias("content_type"),
+        F.lit("2025-04-06 13:58:55").cast("timestamp_ntz").alias("uploaded_at"),
+        "row_number",
+        "cells",
+    )
+    got = sheets.parse_zhihu(rows).first()
+    assert (got["title"], str(got["publish_date"]), got["reads"], got["plays"]) == ("问答一", "2025-03-12", 1426, 30)
