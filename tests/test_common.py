@@ -36,3 +36,10 @@ def test_top_k_and_page_break_ties_by_the_given_order(spark):
     assert top == [(1, 2), (2, 5), (3, 8), (4, 11)]
     rows = page(df, order, offset=3, limit=2).orderBy("seq").collect()
     assert [(r["seq"], r["id"]) for r in rows] == [(4, 11), (5, 14)]
+
+
+def test_checkpoint_root_comes_from_the_session(spark):
+    from marketlens.session import checkpoint_root
+
+    named = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    assert checkpoint_root(spark) == named
