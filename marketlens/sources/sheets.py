@@ -94,7 +94,7 @@ PGY_SLOTS = (
     ("interactive", 67, "interactive"),
     ("comment_area", 72, "text"),
 )
-# Audience cells: gender shares (labelled 女 and 男, as the source shows them),
+# Audience cells: gender shares (labelled 女 and 男, as the export's audience panel shows them),
 # age bands, and (name, share) pairs.
 PGY_GENDER = (("女", 79), ("男", 80))
 PGY_AGES = (("<18", 81), ("18~24", 82), ("25~34", 83), ("35~44", 84), (">44", 85))
