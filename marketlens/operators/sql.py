@@ -120,16 +120,17 @@ def run_sql(
 
 def collect_with_timeout(df: DataFrame, seconds: float = DEFAULT_TIMEOUT_S) -> list[Row]:
     """Collect a bounded result, cancelling its jobs after ``seconds``."""
-    spark = df.sparkSession
-    tag = f"sql-{uuid.uuid4().hex}"
-    spark.addTag(tag)
-    timer = threading.Timer(seconds, lambda: spark.interruptTag(tag))
+    sc = df.sparkSession.sparkContext
+    group = f"sql-{uuid.uuid4().hex}"
+    # jobs started by this thread join the group; the timer cancels the group
+    sc.setJobGroup(group, "read-only console query", interruptOnCancel=True)
+    timer = threading.Timer(seconds, lambda: sc.cancelJobGroup(group))
     timer.start()
     try:
         return df.collect()
     finally:
         timer.cancel()
-        spark.removeTag(tag)
+        sc.setLocalProperty("spark.jobGroup.id", None)
 
 
 def query_log(spark: SparkSession, query: str, result: DataFrame) -> DataFrame:

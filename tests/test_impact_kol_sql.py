@@ -97,3 +97,14 @@ def test_console_runs_reads_with_a_limit(spark):
     assert len(sql.collect_with_timeout(out, 60)) == 7
     log = sql.query_log(spark, "q", out).first()
     assert log["row_count"] == 7
+
+
+def test_console_timeout_cancels_a_long_query(spark):
+    import time
+
+    # an aggregate over a very long generated range runs far longer than the limit
+    slow = spark.range(0, 10**12, 1, 8).selectExpr("sum(id % 7) AS s")
+    start = time.monotonic()
+    with pytest.raises(Exception):
+        sql.collect_with_timeout(slow, 2)
+    assert time.monotonic() - start < 60
