@@ -83,14 +83,14 @@ def bucket_links(vectors: np.ndarray, keys: np.ndarray, parts: np.ndarray, held:
     several tasks, rows of one part meet in a task of their own.
     """
     counts, root = np.zeros(len(vectors), dtype=np.int64), np.arange(len(vectors))
-    apart = len(np.unique(parts)) > 1
+    together = len(np.unique(parts)) == 1
     step = max(1, 4_000_000 // len(vectors))
     for begin in range(0, len(vectors), step):
         links = linked(vectors[begin : begin + step], vectors, threshold)
         for row in np.flatnonzero(links.sum(axis=1) > 0).tolist():
             at = begin + row
             partners = np.flatnonzero(links[row])
-            partners = partners[(partners != at) & (~apart | (parts[partners] != parts[at]))]
+            partners = partners[(partners != at) & ((parts[partners] != parts[at]) | together)]
             if len(partners):
                 new = ~(keys[partners] == keys[at]).any(axis=1)
                 counts[at] += held[partners[new]].sum()
