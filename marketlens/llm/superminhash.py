@@ -80,10 +80,11 @@ def signature(shingles: np.ndarray, slots: int) -> np.ndarray:
 
 @dataclass
 class Sketches:
-    """Set sizes, 128-bit fingerprints of whole sets and band keys of a run of texts."""
+    """Set sizes, 128-bit fingerprints of whole sets, one byte of each signature slot and band keys of a run of texts."""
 
     sizes: np.ndarray
     prints: list[bytes]
+    marks: list[bytes]
     bands: np.ndarray
 
 
@@ -102,7 +103,8 @@ def sketch(texts: list[str], shingle_words: int, bands: int, rows: int) -> Sketc
     keys = np.zeros((len(texts), bands), dtype=np.uint64)
     for row in range(rows):
         keys = mix(keys * MIX[2] + slots[:, :, row])
-    return Sketches(sizes, prints, keys.view(np.int64))
+    marks = (mix(slots) & np.uint64(255)).astype(np.uint8).reshape(len(texts), bands * rows)
+    return Sketches(sizes, prints, [row.tobytes() for row in marks], keys.view(np.int64))
 
 
 def similar(left: np.ndarray, right: np.ndarray, percent: int) -> bool:

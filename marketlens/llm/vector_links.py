@@ -18,16 +18,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from marketlens.llm.buckets import GROUP, buckets, deal
 from marketlens.llm.components import connected_components
 
 #: Pairs at the threshold that share no band, as a share of all such pairs.
 MISSED = 1e-4
 #: Standard errors of an estimate within which the true inner product is taken to lie.
 CONFIDENCE = 5.0
-#: Vectors of one bucket that are compared in one task; larger buckets are dealt to several.
-BLOCK_ROWS = 4096
-#: Rows that a task's groups hold on average.
-GROUP_ROWS = 4000
 SEED = 11
 
 
@@ -127,13 +124,6 @@ def link_vectors(vectors: DataFrame, threshold: float = 0.95) -> DataFrame:
     places = keyed.select("node", F.posexplode("keys").alias("band", "key"))
     shared = places.groupBy("band", "key").agg(F.count("*").alias("members")).where("members > 1")
     members = places.join(shared, ["band", "key"]).checkpoint()
-    groups = members.count() // GROUP_ROWS + 1
-
-    blocks = F.ceil(F.col("members") / BLOCK_ROWS).cast("int")
-    dealt = members.withColumn("blocks", blocks).withColumn("part", F.pmod(F.xxhash64("node"), "blocks").cast("int"))
-    dealt = dealt.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    dealt = dealt.select("node", "band", "key", "part", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"), F.pmod(F.xxhash64("band", "key"), F.lit(groups)).alias("slot"))
-
     def compare(table: pa.Table) -> pa.Table:
         found = []
         sizes = table.column("size").to_numpy()
@@ -143,20 +133,16 @@ def link_vectors(vectors: DataFrame, threshold: float = 0.95) -> DataFrame:
             chosen = np.flatnonzero(sizes == size)
             units = unit_vectors(lists.take(pa.array(chosen)))
             band, key, node, part, held = (values[chosen] for values in names)
-            order = np.lexsort((node, key, band))
-            bounds = np.flatnonzero((np.diff(band[order]) != 0) | (np.diff(key[order]) != 0)) + 1
-            for rows in np.split(order, bounds):
-                if len(rows) > 1:
-                    near = units[rows]
-                    earlier = int(band[rows[0]])
-                    counts, root = bucket_links(near, band_keys(near, bands, bits)[:, :earlier], part[rows], held[rows], threshold)
-                    some = (counts > 0) | (root != np.arange(len(rows)))
-                    found.append(np.stack([node[rows], counts, node[rows][root]])[:, some])
+            for rows in buckets(band, key, node):
+                near, earlier = units[rows], int(band[rows[0]])
+                counts, root = bucket_links(near, band_keys(near, bands, bits)[:, :earlier], part[rows], held[rows], threshold)
+                some = (counts > 0) | (root != np.arange(len(rows)))
+                found.append(np.stack([node[rows], counts, node[rows][root]])[:, some])
         result = np.hstack(found) if found else np.zeros((3, 0), dtype=np.int64)
         return pa.table(dict(zip(("node", "links", "root"), result, strict=True)))
 
-    meeting = dealt.join(nodes.select("node", "held", "embedding", F.size("embedding").alias("size")), "node")
-    links = meeting.groupBy("slot", "low", "high").applyInArrow(compare, "node long, links long, root long").checkpoint()
+    meeting = deal(members).join(nodes.select("node", "held", "embedding", F.size("embedding").alias("size")), "node")
+    links = meeting.groupBy(*GROUP).applyInArrow(compare, "node long, links long, root long").checkpoint()
     counts = links.groupBy("node").agg(F.sum("links").alias("links"))
     component = connected_components(links.select(F.col("node").alias("a"), F.col("root").alias("b"))).withColumnRenamed("component", "component_id")
     known = nodes.join(counts, "node", "left").join(component, "node", "left")
