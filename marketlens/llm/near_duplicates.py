@@ -18,7 +18,7 @@ from marketlens.llm.superminhash import shingle_set, similar, sketch, word_hashe
 #: union miss each other in every band once in 20 million times.
 BANDS, ROWS = 32, 4
 #: Each gives a band's bucket one leader, the node that comes first once its id is xor-ed with the mask.
-LEADER_MASKS = (0, 0x5A5A5A5A5A5A5A5A, 0x33CC33CC33CC33CC, 0x0FF00FF00FF00FF0, 0x7FFFFFFFFFFFFFFF, 0x1C71C71C71C71C71, 0x69966996A5A5C3C3, 0x2545F4914F6CDD1D)
+LEADER_MASKS = (0, 0x5A5A5A5A5A5A5A5A, 0x33CC33CC33CC33CC, 0x7FFFFFFFFFFFFFFF)
 #: Texts that are hashed at once.
 TEXTS_AT_ONCE = 256
 
