@@ -26,6 +26,8 @@ MIXED_SHARE = 0.8
 
 
 def table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
+    """A table of the folder; operators on it may write to the session's checkpoint folder."""
+    checkpoint_root(spark)
     return spark.read.parquet(f"{base_dir}/{name}.parquet")
 
 
