@@ -8,6 +8,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from marketlens.session import checkpoint_root
+
 MONEY = "decimal(22,2)"
 
 DateLike = dt.date | str | None
@@ -97,11 +99,13 @@ def global_row_number(df: DataFrame, order: Sequence[Column], name: str = "seq")
     Rows are range-partitioned on the sort key, each range is numbered in
     its own task, and a prefix sum over the per-range counts (one row per
     partition) shifts the numbers.  ``order`` must be a total order for the
-    numbering to be repeatable.
+    numbering to be repeatable.  The ranges depend on a sample, so the ranged
+    rows are written once and both the counts and the numbers come from them.
     """
     spark = df.sparkSession
+    checkpoint_root(spark)
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(parts, *order).withColumn("_part", F.spark_partition_id())
+    ranged = df.repartitionByRange(parts, *order).withColumn("_part", F.spark_partition_id()).checkpoint()
     counts = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_base"))

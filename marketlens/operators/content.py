@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from marketlens.functions import half_even, ratio
+from marketlens.functions import half_even, ratio, ratio_half_even
 from marketlens.operators.common import DateLike, in_range, top_k, with_scalars
 
 
@@ -82,7 +82,7 @@ def engagement_rates(posts: DataFrame, profile: Profile = XHS) -> DataFrame:
     if profile.zero_base_divides_by_one:
         base = F.when(base == 0, F.lit(1.0)).otherwise(base)
     rates = {
-        name: F.when(base != 0, half_even(F.col(count).cast("double") / base, 4))
+        name: ratio_half_even(count, base, 4)
         for name, count in profile.rates
     }
     return filled.withColumns(rates)

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.functions import half_even
+from marketlens.functions import ratio_half_even
 from marketlens.operators.common import DateLike, filter_orders, in_range, top_k, with_scalars
 
 REVENUE_MODES = ("price_x_quantity", "order_total")
@@ -36,7 +36,7 @@ def daily_totals(orders: DataFrame, platform: str | None = None, revenue: str =
 
 
 def _lift(post, pre):
-    return F.when(pre > 0, half_even((post - pre) / pre * 100.0, 1))
+    return F.when(pre > 0, ratio_half_even((post - pre) * 100, pre, 1))
 
 
 def content_impact(

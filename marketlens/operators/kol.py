@@ -179,7 +179,7 @@ def kol_audience(notes: DataFrame, top: int = 5) -> DataFrame:
             audience["device"],
             lambda e: F.struct(
                 F.lit("device").alias("dimension"),
-                F.concat(F.upper(F.substring(e["name"], 1, 1)), F.lower(F.substring(e["name"], 2, 1 << 20))).alias("name"),
+                F.concat(F.upper(F.substring(e["name"], 1, 1)), F.lower(F.substr(e["name"], F.lit(2)))).alias("name"),
                 e["ratio"].alias("ratio"),
             ),
         ),

@@ -30,10 +30,11 @@ def build_session(master: str | None = None, app_name: str = "marketlens", **con
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    On a cluster this must be shared storage that every executor can reach;
-    it is read from the session and never invented here.
+    On a cluster this must be shared storage that every executor can reach.
+    Where a session names none, a folder in its warehouse is set for it.
     """
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
+        root = f"{spark.conf.get('spark.sql.warehouse.dir')}/_checkpoints"
+        spark.sparkContext.setCheckpointDir(root)
     return root

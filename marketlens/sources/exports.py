@@ -209,7 +209,7 @@ def _typed(df: DataFrame) -> DataFrame:
         order_date(F.col("date_text")).alias("order_date"),
         "customer_key",
         "sku",
-        F.col("quantity").cast("int").alias("quantity"),
+        F.col("quantity").try_cast("int").alias("quantity"),
         parse_decimal(F.col("price_text")).alias("price"),
         "receiver",
         "receiver_phone",

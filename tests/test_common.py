@@ -20,6 +20,13 @@ def test_global_row_number_matches_a_sorted_enumeration(spark):
     assert all(want[(r["k"], r["id"])] == r["seq"] for r in got)
 
 
+def test_global_row_number_is_exact_beyond_the_range_sample(spark):
+    # with few partitions each holds far more rows than the sample that sets the ranges
+    df = spark.range(200_000).select(F.xxhash64("id").alias("k"), "id").repartition(7)
+    seq = global_row_number(df, [F.col("k")], "seq").agg(F.min("seq"), F.max("seq"), F.countDistinct("seq")).first()
+    assert tuple(seq) == (1, 200_000, 200_000)
+
+
 def test_with_scalars_attaches_one_row_without_a_join(spark):
     df = spark.range(5)
     one = spark.range(10).agg(F.max("id").alias("m"), F.count(F.lit(1)).alias("n"))

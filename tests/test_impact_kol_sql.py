@@ -15,18 +15,13 @@ def posts(spark, rows):
 
 
 def test_lifts(spark):
-    p = posts(spark, [(1, "up", dt.date(2025, 3, 10), 100), (1, "down", dt.date(2025, 5, 10), 50), (1, "none", dt.date(2025, 8, 10), 10)])
-    rows = []
-    # 3 orders before and 6 after the first post (publish day counts as after)
-    rows += [{"customer_key": "a", "order_date": "2025-03-08", "price": 100, "quantity": 1} for _ in range(3)]
-    rows += [{"customer_key": "a", "order_date": "2025-03-10", "price": 50, "quantity": 1} for _ in range(6)]
-    # 5 before and none after the second
-    rows += [{"customer_key": "a", "order_date": "2025-05-09", "price": 10, "quantity": 2} for _ in range(5)]
+    p = posts(spark, [(4, "gains", dt.date(2025, 9, 17), 70), (4, "loses", dt.date(2025, 11, 4), 20), (4, "alone", dt.date(2026, 1, 15), 5)])
+    sold = [("2025-09-12", 30, 1, 4), ("2025-09-17", 40, 1, 5), ("2025-09-20", 40, 1, 1), ("2025-10-29", 15, 2, 2), ("2025-11-08", 15, 1, 1)]
+    rows = [{"customer_key": "k", "order_date": day, "price": price, "quantity": quantity} for day, price, quantity, times in sold for _ in range(times)]
     got = {r["external_id"]: r for r in impact.content_impact(p, orders(spark, rows), window_days=7).collect()}
-    assert (got["up"]["pre_orders"], got["up"]["post_orders"], got["up"]["order_lift"]) == (3, 6, 100.0)
-    assert got["up"]["revenue_lift"] == 0.0
-    assert (got["down"]["order_lift"], float(got["down"]["pre_revenue"])) == (-100.0, 100.0)
-    assert got["none"]["order_lift"] is None
+    assert (got["gains"]["pre_orders"], got["gains"]["post_orders"], got["gains"]["order_lift"], got["gains"]["revenue_lift"]) == (4, 6, 50.0, 100.0)
+    assert (got["loses"]["order_lift"], float(got["loses"]["pre_revenue"]), got["loses"]["revenue_lift"]) == (-50.0, 60.0, -75.0)
+    assert got["alone"]["order_lift"] is None
     summary = impact.impact_summary(impact.content_impact(p, orders(spark, rows))).first()
     assert (summary["positive"], summary["non_positive"], summary["no_baseline"]) == (1, 1, 1)
 

@@ -55,35 +55,24 @@ def test_top_skus_null_is_a_group_and_ties_break_by_sku(spark):
 
 
 def test_kpi_periods_week_and_month(spark):
-    # anchor Tuesday 2026-07-07: week Jul 6-7 vs Jun 29-30; month Jul 1-7 vs Jun 1-7
-    rows = [
-        {"customer_key": "a", "order_date": "2026-07-07", "price": 10},
-        {"customer_key": "b", "order_date": "2026-07-06", "price": 10},
-        {"customer_key": "c", "order_date": "2026-07-05", "price": 10},
-        {"customer_key": "d", "order_date": "2026-06-30", "price": 10},
-        {"customer_key": "e", "order_date": "2026-06-28", "price": 10},
-        {"customer_key": "f", "order_date": "2026-06-07", "price": 10},
-        {"customer_key": "g", "order_date": "2026-06-08", "price": 10},
-    ]
+    # Thursday 2025-05-15: Monday to Thursday against the week before, 1-15 May against 1-15 April
+    days = ["2025-05-15", "2025-05-15", "2025-05-14", "2025-05-12", "2025-05-11", "2025-05-09", "2025-05-08", "2025-04-15", "2025-04-16"]
+    rows = [{"customer_key": f"k{n}", "order_date": day, "price": 20} for n, day in enumerate(days)]
     got = {
         (r["period"], r["metric"]): (r["current_value"], r["prior_value"], r["change_pct"])
         for r in sales.kpi_period_compare(orders(spark, rows)).collect()
     }
     assert len(got) == 12
-    assert got[("day", "orders")] == (1.0, 1.0, 0.0)
-    assert got[("week", "orders")] == (2.0, 1.0, 100.0)
-    assert got[("month", "orders")][:2] == (3.0, 1.0)
+    assert got[("day", "orders")] == (2.0, 1.0, 100.0)
+    assert got[("week", "orders")] == (4.0, 1.0, 300.0)
+    assert got[("month", "orders")] == (7.0, 1.0, 600.0)
 
 
 def test_kpi_prior_month_is_capped_at_its_length(spark):
-    # anchor 2026-03-31 compares with Feb 1-28
-    rows = [
-        {"customer_key": "a", "order_date": "2026-03-31", "price": 10},
-        {"customer_key": "b", "order_date": "2026-02-28", "price": 10},
-        {"customer_key": "c", "order_date": "2026-03-01", "price": 10},
-    ]
+    # 30 March of a leap year compares with all 29 days of February
+    rows = [{"customer_key": f"k{n}", "order_date": day, "price": 5} for n, day in enumerate(["2024-03-30", "2024-03-02", "2024-02-29", "2024-02-01", "2024-01-31"])]
     got = {(r["period"], r["metric"]): r for r in sales.kpi_period_compare(orders(spark, rows)).collect()}
-    assert got[("month", "orders")]["prior_value"] == 1.0
+    assert (got[("month", "orders")]["current_value"], got[("month", "orders")]["prior_value"]) == (2.0, 2.0)
     assert got[("day", "orders")]["change_pct"] is None
 
 
