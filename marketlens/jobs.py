@@ -21,7 +21,7 @@ from marketlens.operators import impact as imp
 from marketlens.operators import retention as ret
 from marketlens.operators import reports, sales, sql, topics
 from marketlens.plans import content_upsert as cup
-from marketlens.plans import order_load, purge
+from marketlens.plans import order_load
 from marketlens.plans import wechat_sync as wsync
 from marketlens.sources import exports, sheets
 from marketlens.sources.tables import read_table
@@ -181,10 +181,6 @@ def flatten_wechat_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
     return flatten_deliveries(_payloads(spark, base_dir))
 
 
-def sync_wechat_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _metrics(spark, base_dir)
-
-
 def upsert_wechat_posts(spark: SparkSession, base_dir: str) -> DataFrame:
     return _posts(spark, base_dir)
 
@@ -221,7 +217,7 @@ def source_by_post(spark: SparkSession, base_dir: str) -> DataFrame:
 def article_diagnosis(spark: SparkSession, base_dir: str) -> DataFrame:
     metrics = _metrics(spark, base_dir)
     accounts = read_table(spark, base_dir, "media_accounts")
-    rows = art.wechat_posts(_posts(spark, base_dir), metrics, accounts, *H1_2026)
+    rows = art.article_rows(_posts(spark, base_dir), metrics, accounts, *H1_2026)
     return art.article_diagnosis(rows, art.wechat_overview(metrics, *H1_2026))
 
 
@@ -288,22 +284,10 @@ def _rated(spark: SparkSession, base_dir: str) -> DataFrame:
     return content.engagement_rates(_xhs(spark, base_dir).drop("_version"), content.XHS)
 
 
-def ingest_xhs_sheets(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _xhs(spark, base_dir).drop("_version")
-
-
-def ingest_zhihu_sheets(spark: SparkSession, base_dir: str) -> DataFrame:
-    return cup.zhihu_posts(_sheets(spark, base_dir)).drop("_version")
-
-
 def _notes(spark: SparkSession, base_dir: str) -> DataFrame:
     return cup.pgy_notes(_sheets(spark, base_dir))
 
 
-def ingest_pgy_sheets(spark: SparkSession, base_dir: str) -> DataFrame:
-    return _notes(spark, base_dir).drop("_version", "audience", "components", "cells")
-
-
 def list_content(spark: SparkSession, base_dir: str) -> DataFrame:
     cols = [
         "seq",
@@ -469,11 +453,6 @@ def rejected_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     return order_load.rejected_rows(_classified(spark, base_dir))
 
 
-def ingest_order_exports(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The ledger of loading every landed export file against the stored orders."""
-    return order_load.ledger(_classified(spark, base_dir))
-
-
 def batch_history(spark: SparkSession, base_dir: str) -> DataFrame:
     return order_load.batch_history(order_load.ledger(_classified(spark, base_dir)), limit=10)
 
@@ -520,12 +499,6 @@ def run_sql(spark: SparkSession, base_dir: str) -> DataFrame:
     return sql.run_sql(spark, REVENUE_BY_PLATFORM_SQL, tables, max_rows=sql.DEFAULT_LIMIT)
 
 
-def purge_account(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Accounts left after purging account 13 (its content goes with it)."""
-    tables = {"media_accounts": read_table(spark, base_dir, "media_accounts")}
-    return purge.purge_account(tables, 13)["media_accounts"]
-
-
 # ------------------------------------------- reports added beyond the list
 def _zhihu_rated(spark: SparkSession, base_dir: str) -> DataFrame:
     posts = cup.zhihu_posts(_sheets(spark, base_dir)).drop("_version")
@@ -576,7 +549,7 @@ def zhihu_top_posts(spark: SparkSession, base_dir: str) -> DataFrame:
 def wechat_top_posts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Top ten WeChat articles (2026 H1) by readers, sharers and qualified share rate (readers >= 50)."""
     accounts = read_table(spark, base_dir, "media_accounts")
-    rows = art.wechat_posts(_posts(spark, base_dir), _metrics(spark, base_dir), accounts, *H1_2026)
+    rows = art.article_rows(_posts(spark, base_dir), _metrics(spark, base_dir), accounts, *H1_2026)
     rated = content.engagement_rates(rows, content.WECHAT)
     rankings = {
         "readers": (F.col("read_user_count"), F.lit(True)),
@@ -608,7 +581,7 @@ def zhihu_rate_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
 def wechat_rate_quadrants(spark: SparkSession, base_dir: str) -> DataFrame:
     """WeChat articles (2026 H1) with a finish rate and readers, against mean finish and share rates."""
     accounts = read_table(spark, base_dir, "media_accounts")
-    rows = art.wechat_posts(_posts(spark, base_dir), _metrics(spark, base_dir), accounts, *H1_2026)
+    rows = art.article_rows(_posts(spark, base_dir), _metrics(spark, base_dir), accounts, *H1_2026)
     rated = content.engagement_rates(rows, content.WECHAT)
     scope = F.col("finish_rate").isNotNull() & (F.col("read_user_count") > 0)
     return content.rate_quadrants(
@@ -630,3 +603,32 @@ def pgy_list_content(spark: SparkSession, base_dir: str) -> DataFrame:
     )
     listed = content.list_content(notes, ("account_id", 21), limit=500, title="note_title", key="note_id")
     return listed.select("seq", *notes.columns)
+
+
+def _all_articles(spark: SparkSession, base_dir: str) -> DataFrame:
+    accounts = read_table(spark, base_dir, "media_accounts")
+    return art.article_rows(_posts(spark, base_dir), _metrics(spark, base_dir), accounts)
+
+
+def wechat_publish_trend(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per publish date, WeChat articles with their readers and sharers."""
+    return art.article_publish_trend(_all_articles(spark, base_dir))
+
+
+def zhihu_publish_trend(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per content type and publish date, Zhihu posts with reads and likes, next to that weekday's usual figures."""
+    return content.publish_trend_by_type(_zhihu_rated(spark, base_dir))
+
+
+def channel_topic_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How title topics perform on WeChat, XHS and Zhihu."""
+    zhihu = cup.zhihu_posts(_sheets(spark, base_dir))
+    keywords = read_table(spark, base_dir, "topic_keywords")
+    return topics.channel_topics(_all_articles(spark, base_dir), _xhs(spark, base_dir), zhihu, keywords)
+
+
+def content_sales_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Store orders and revenue in the week before and after every post of all three platforms."""
+    wechat = imp.impact_posts(_posts(spark, base_dir), art.latest_snapshot(_metrics(spark, base_dir)))
+    posts = imp.channel_posts(wechat, _xhs(spark, base_dir), cup.zhihu_posts(_sheets(spark, base_dir)))
+    return imp.content_impact(posts, _orders(spark, base_dir), window_days=7)

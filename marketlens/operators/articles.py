@@ -36,7 +36,7 @@ def latest_snapshot(metrics: DataFrame, start: DateLike = None, end: DateLike =
     )
 
 
-def wechat_posts(
+def article_rows(
     posts: DataFrame,
     metrics: DataFrame,
     accounts: DataFrame,
@@ -45,7 +45,7 @@ def wechat_posts(
     account_id: int | None = None,
     q: str | None = None,
 ) -> DataFrame:
-    """Articles with account name and latest in-range metrics, sorted by readers.
+    """Articles with account name and latest in-range metrics.
 
     Articles without a snapshot in range stay, with zero counters.
     """
@@ -59,7 +59,7 @@ def wechat_posts(
     joined = scoped.join(F.broadcast(names), "account_id").join(
         latest_snapshot(metrics, start, end).drop("metric_date"), ["account_id", "external_id"], "left"
     )
-    rows = joined.select(
+    return joined.select(
         "account_id",
         "account_name",
         "external_id",
@@ -68,6 +68,11 @@ def wechat_posts(
         *[F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(c) for c in SNAPSHOT_COUNTERS],
         half_even("read_finish_rate", 4).alias("finish_rate"),
     )
+
+
+def wechat_posts(posts: DataFrame, metrics: DataFrame, accounts: DataFrame, start: DateLike = None, end: DateLike = None, **scope) -> DataFrame:
+    """The rows of :func:`article_rows` with their position by readers, most first."""
+    rows = article_rows(posts, metrics, accounts, start, end, **scope)
     order = [
         F.col("read_user_count").desc(),
         F.col("publish_date").desc_nulls_last(),
@@ -264,3 +269,16 @@ def traffic_monthly(traffic: DataFrame) -> DataFrame:
             F.coalesce(F.sum("like_user"), F.lit(0)).cast("bigint").alias("likes"),
         )
     )
+
+
+def article_publish_trend(rows: DataFrame) -> DataFrame:
+    """Per publish date: articles, and readers and sharers by each article's latest snapshot."""
+    return (
+        rows.filter(F.col("publish_date").isNotNull())
+        .groupBy("publish_date")
+        .agg(
+            F.count(F.lit(1)).alias("posts"),
+            F.sum("read_user_count").alias("readers"),
+            F.sum("share_user_count").alias("sharers"),
+        )
+    )

@@ -330,3 +330,23 @@ def zhihu_summary(rated: DataFrame, profile: Profile = ZHIHU) -> DataFrame:
             "collect_ok": F.coalesce(F.col("mean_collect_rate") >= 0.01, F.lit(False)),
         }
     )
+
+
+def publish_trend_by_type(rated: DataFrame) -> DataFrame:
+    """Per content type and publish date: posts, reads and likes, next to the usual figures of that weekday.
+
+    The weekday figures are means per post over all dates.  They are summed
+    from the daily rows, of which there are at most as many as days.
+    """
+    daily = rated.groupBy("content_type", "publish_date").agg(
+        F.count(F.lit(1)).alias("posts"), F.sum("reads").alias("reads"), F.sum("likes").alias("likes")
+    )
+    daily = daily.withColumn("weekday", (F.weekday("publish_date") + 1).cast("int"))
+    same_day = Window.partitionBy("content_type", "weekday")
+    total = F.sum("posts").over(same_day)
+    return daily.select(
+        "*",
+        total.alias("weekday_posts"),
+        ratio_half_even(F.sum("reads").over(same_day), total, 0).alias("weekday_reads_mean"),
+        ratio_half_even(F.sum("likes").over(same_day), total, 0).alias("weekday_likes_mean"),
+    )

@@ -48,8 +48,8 @@ def content_impact(
 ) -> DataFrame:
     """Per post: orders and revenue in the windows around its publish day, and the lifts.
 
-    ``posts`` needs ``account_id, external_id, publish_date,
-    read_user_count``.  Overlapping posts each get full credit.
+    ``posts`` needs a ``publish_date`` and may come from any platform; all
+    its columns are kept.  Overlapping posts each get full credit.
     """
     if not 1 <= window_days <= 30:
         raise ValueError("window_days must be between 1 and 30")
@@ -74,10 +74,7 @@ def content_impact(
     post_rev = F.col("_post_rev").cast("decimal(22,2)")
     joined = posts.join(windowed, "publish_date")
     return joined.select(
-        "account_id",
-        "external_id",
-        "publish_date",
-        "read_user_count",
+        *posts.columns,
         F.col("pre_orders").cast("bigint").alias("pre_orders"),
         F.col("post_orders").cast("bigint").alias("post_orders"),
         pre_rev.alias("pre_revenue"),
@@ -102,6 +99,30 @@ def impact_posts(
     )
 
 
+def channel_posts(wechat: DataFrame, xhs: DataFrame, zhihu: DataFrame) -> DataFrame:
+    """Posts of all three platforms as (source, owner, post, publish_date, readers).
+
+    ``wechat`` comes from :func:`impact_posts`; the others are the current
+    posts.  A Zhihu post is owned by its content type, as it has no account.
+    """
+    parts = (
+        (wechat, "wechat", "account_id", "external_id", "read_user_count"),
+        (xhs, "xhs", "account_id", "title", "views"),
+        (zhihu, "zhihu", "content_type", "title", "reads"),
+    )
+    rows = [
+        df.select(
+            F.lit(source).alias("source"),
+            F.col(owner).cast("string").alias("owner"),
+            F.col(post).alias("post"),
+            "publish_date",
+            F.coalesce(F.col(readers), F.lit(0)).cast("bigint").alias("readers"),
+        )
+        for df, source, owner, post, readers in parts
+    ]
+    return rows[0].unionByName(rows[1]).unionByName(rows[2])
+
+
 def impact_summary(impact: DataFrame) -> DataFrame:
     """Posts whose orders rose, did not, or had no baseline."""
     lift = F.col("order_lift")

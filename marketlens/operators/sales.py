@@ -245,3 +245,23 @@ def browse_orders(
     rows = page(matches.select(*cols), [F.col("order_date").asc(), F.col("id").asc()], offset, limit)
     total = matches.agg(F.count(F.lit(1)).alias("total_matches"))
     return with_scalars(rows, total).select("seq", *cols, "total_matches")
+
+
+def matching_orders(
+    orders: DataFrame,
+    between: dict[str, tuple[object, object]] | None = None,
+    among: dict[str, list[object]] | None = None,
+    search: str | None = None,
+) -> DataFrame:
+    """All orders that pass every filter; any column can carry one.
+
+    ``between`` holds inclusive ranges of number columns, ``among`` allowed
+    values of the others, compared exactly.  NULL passes no filter on its
+    column.  ``search`` works as in :func:`browse_orders`.
+    """
+    matches = orders.filter(contains_ci_any(TEXT_COLUMNS, search)) if search else orders
+    for name, (low, high) in (between or {}).items():
+        matches = matches.filter(F.col(name).between(low, high))
+    for name, values in (among or {}).items():
+        matches = matches.filter(F.col(name).isin(list(values)))
+    return matches

@@ -100,3 +100,30 @@ def topic_source_matrix(tags: DataFrame, sources: DataFrame) -> DataFrame:
         .join(per_scene, "scene")
         .select("topic", "scene", "users", ratio("users", "_topic_users", 0.0).alias("topic_share"), "scene_total")
     )
+
+
+def channel_topics(articles: DataFrame, xhs: DataFrame, zhihu: DataFrame, topic_keywords: DataFrame) -> DataFrame:
+    """Per platform, content type (Zhihu only) and topic: posts, reads and means per post.
+
+    A post counts fully in each of its topics; NULL counts are 0.
+    """
+    counts = {
+        "wechat": (articles, ("read_user_count", "like_user", "collection_user", "share_user_count")),
+        "xhs": (xhs, ("views", "likes", "collects", "shares")),
+        "zhihu": (zhihu, ("reads", "likes", "collects", "shares")),
+    }
+    posts = None
+    for source, (df, columns) in counts.items():
+        kind = F.col("content_type") if source == "zhihu" else F.lit(None).cast("string")
+        filled = [
+            F.coalesce(F.col(c), F.lit(0)).cast("bigint").alias(name)
+            for c, name in zip(columns, ("reads", "likes", "collects", "shares"), strict=True)
+        ]
+        part = df.select(F.lit(source).alias("source"), kind.alias("content_type"), "title", *filled)
+        posts = part if posts is None else posts.unionByName(part)
+    means = [half_even(F.avg(c), 1).alias(f"{c}_mean") for c in ("reads", "likes", "collects", "shares")]
+    return (
+        tag_titles(posts, topic_keywords)
+        .groupBy("source", "content_type", "topic")
+        .agg(F.count(F.lit(1)).alias("posts"), F.sum("reads").alias("reads_sum"), *means)
+    )

@@ -97,15 +97,29 @@ def pgy_notes(sheet_rows: DataFrame, existing: DataFrame | None = None) -> DataF
     return sheets.pgy_fields(pgy_note_rows(sheet_rows, existing))
 
 
-def ingest_sheets(spark: SparkSession, sheet_rows: DataFrame, root: str, version: int) -> dict[str, str]:
-    """Upsert newly landed sheets into the stored content tables as ``version``.
+# Source of a sheet -> its current table, the rows that count as valid, and the merge.
+SHEET_TABLES = {
+    "xhs": ("xhs_posts", sheets.parse_xhs, xhs_posts),
+    "zhihu": ("zhihu_posts", sheets.parse_zhihu, zhihu_posts),
+    "pgy": ("pgy_notes", sheets.pgy_rows, pgy_notes),
+}
+
+
+def ingest_source(spark: SparkSession, sheet_rows: DataFrame, source: str, root: str, version: int) -> str:
+    """Upsert newly landed sheets of one source into its current table as ``version``.
 
-    Each table's newest earlier version is merged with the new rows and the
-    result written as a new version folder.  Returns the written paths.
+    The newest earlier version is merged with the new rows and written as a
+    new version folder, whose path is returned.  ``<table>_files`` gets a row
+    for each file; a file without a valid row is marked failed there and
+    changes nothing.
     """
-    out = {}
-    for name, build in (("xhs_posts", xhs_posts), ("zhihu_posts", zhihu_posts), ("pgy_notes", pgy_note_rows)):
-        table_root = f"{root}/{name}"
-        merged = build(sheet_rows, store.read_latest(spark, table_root, before=version))
-        out[name] = store.write_version(merged, table_root, version)
-    return out
+    table, parse, build = SHEET_TABLES[source]
+    status = sheets.file_status(sheet_rows, parse(sheet_rows), source)
+    store.write_version(status, f"{root}/{table}_files", version)
+    merged = build(sheet_rows, store.read_latest(spark, f"{root}/{table}", before=version))
+    return store.write_version(merged, f"{root}/{table}", version)
+
+
+def ingest_sheets(spark: SparkSession, sheet_rows: DataFrame, root: str, version: int) -> dict[str, str]:
+    """Upsert newly landed sheets of every source; returns the written path of each table."""
+    return {SHEET_TABLES[source][0]: ingest_source(spark, sheet_rows, source, root, version) for source in SHEET_TABLES}

@@ -227,15 +227,39 @@ def batch_history(ledger_rows: DataFrame, limit: int = 10) -> DataFrame:
     return ranked.select(F.col("rank").cast("int"), "file_name", "uploaded_at", *LEDGER_COLUMNS[2:])
 
 
+def last_clearing(spark: SparkSession, root: str, before: int | None = None) -> int | None:
+    """The newest batch that a clearing of the order tables emptied, or None if they never were.
+
+    Everything up to that batch, the base orders included, no longer counts;
+    its folders stay as a backup.
+    """
+    found = [v for v in store.versions(spark, f"{root}/clearings") if before is None or v < before]
+    return found[-1] if found else None
+
+
+def live_batches(spark: SparkSession, root: str, table: str = "ledger", before: int | None = None) -> list[int]:
+    """Finished batches of ``table`` since the last clearing, oldest first."""
+    cleared = last_clearing(spark, root, before)
+    found = [v for v in store.versions(spark, f"{root}/{table}") if before is None or v < before]
+    return [v for v in found if cleared is None or v > cleared]
+
+
+def current_customers(spark: SparkSession, root: str, before: int | None = None) -> DataFrame | None:
+    """The newest customer dimension since the last clearing, or None."""
+    found = live_batches(spark, root, "customers", before)
+    return spark.read.parquet(store.version_path(f"{root}/customers", found[-1])) if found else None
+
+
 def stored_orders_view(spark: SparkSession, base_orders: DataFrame, root: str, before: int | None = None) -> DataFrame:
     """The stored orders: the base table plus every ledgered batch below ``root``.
 
     With ``before``, only batches older than that id count, so a retried
-    batch never sees its own output.
+    batch never sees its own output.  A clearing empties all of it.
     """
-    done = [v for v in store.versions(spark, f"{root}/ledger") if before is None or v < before]
     stored = base_orders.select(*ORDER_TABLE_COLUMNS)
-    paths = [store.version_path(f"{root}/orders", v) for v in done]
+    if last_clearing(spark, root, before) is not None:
+        stored = stored.limit(0)
+    paths = [store.version_path(f"{root}/orders", v) for v in live_batches(spark, root, before=before)]
     if paths:
         stored = stored.unionByName(spark.read.parquet(*paths).select(*ORDER_TABLE_COLUMNS))
     return stored
@@ -264,7 +288,7 @@ def load(
         "rejects": store.write_version(rejected_lines(c), f"{root}/rejected_rows", batch_id),
     }
     appended = spark.read.parquet(paths["orders"])
-    old_customers = store.read_latest(spark, f"{root}/customers", before=batch_id)
+    old_customers = current_customers(spark, root, before=batch_id)
     if old_customers is None:
         customers = upsert_customers(stored.unionByName(appended.select(*ORDER_TABLE_COLUMNS)))
     else:
@@ -299,9 +323,8 @@ def stage(spark: SparkSession, c: Classified, path: str) -> Classified:
 
 
 def read_appended(spark: SparkSession, root: str, table: str) -> DataFrame | None:
-    """All batches of an append-only table below ``root`` that have a ledger."""
-    done = set(store.versions(spark, f"{root}/ledger"))
-    found = [v for v in store.versions(spark, f"{root}/{table}") if v in done]
+    """All batches of an append-only table below ``root`` that have a ledger and were not cleared since."""
+    found = live_batches(spark, root)
     if not found:
         return None
     return spark.read.parquet(*[store.version_path(f"{root}/{table}", v) for v in found])

@@ -146,7 +146,8 @@ def sync_wechat(spark: SparkSession, payloads: DataFrame, root: str, version: in
 
     Reads the newest earlier version of each table, merges, and writes the
     result as a new version folder; running the same version again rewrites
-    it with the same rows.  Returns the written paths.
+    it with the same rows.  The run is logged per account.  Returns the
+    written paths.
     """
     posts_root, metrics_root = f"{root}/wechat_posts", f"{root}/wechat_daily_metrics"
     old_posts = store.read_latest(spark, posts_root, before=version)
@@ -156,4 +157,5 @@ def sync_wechat(spark: SparkSession, payloads: DataFrame, root: str, version: in
     return {
         "posts": store.write_version(posts, posts_root, version),
         "metrics": store.write_version(metrics, metrics_root, version),
+        "log": store.write_version(sync_run_summary(payloads), f"{root}/sync_log", version),
     }

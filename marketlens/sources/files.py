@@ -6,7 +6,7 @@ them by position.  Files are read with the ``binaryFile`` source and decoded
 on the executors, one file per task slot, into the landed-row shapes the
 loads consume:
 
-* :func:`read_csv_exports` -> ``file_name, row_number, cells map<string,string>``
+* :func:`read_csv_exports` -> ``file_name, row_number, cells map<string,string>, error``
   (the export-line shape; the header maps to each cell, blanks are "");
 * :func:`read_excel_rows` and :func:`read_csv_rows` -> ``file_name,
   row_number, cells array<string>`` (the sheet-row shape, header rows
@@ -29,7 +29,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-EXPORT_ROWS_SCHEMA = "file_name string, row_number int, cells map<string,string>"
+EXPORT_ROWS_SCHEMA = "file_name string, row_number int, cells map<string,string>, error string"
 SHEET_ROWS_SCHEMA = "file_name string, row_number int, cells array<string>"
 
 
@@ -38,34 +38,52 @@ def _file_name(path: str) -> str:
 
 
 def decode_csv(data: bytes) -> list[list[str]]:
-    """CSV bytes (UTF-8, optional byte-order mark, quoted newlines) to rows of text."""
-    text = data.decode("utf-8-sig", errors="replace")
-    return [row for row in csv.reader(io.StringIO(text, newline=""))]
+    """CSV bytes (UTF-8, optional byte-order mark, quoted newlines) to rows of text; other bytes are an error."""
+    csv.field_size_limit(len(data) + 1)
+    return list(csv.reader(io.StringIO(data.decode("utf-8-sig"), newline="")))
 
 
-def _csv_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _lines_by_header(name: str, data: bytes) -> list[dict[str, str]]:
+    """The data lines of one export; of a repeated header the first column counts, missing cells are ""."""
+    rows = decode_xlsx(data) if name.lower().endswith(".xlsx") else decode_csv(data)
+    if len(rows) < 2:
+        raise ValueError("The file has no data lines")
+    header = rows[0]
+    for number, row in enumerate(rows[1:], start=1):
+        if len(row) > len(header):
+            raise ValueError(f"Line {number} has {len(row)} cells under {len(header)} headers")
+    first = {title: at for at, title in reversed(list(enumerate(header)))}
+    return [{title: row[at] if at < len(row) else "" for title, at in first.items()} for row in rows[1:]]
+
+
+def _export_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     for batch in batches:
-        out = {"file_name": [], "row_number": [], "cells": []}
-        for path, content in zip(batch["path"], batch["content"], strict=True):
-            rows = decode_csv(bytes(content))
-            if not rows:
-                continue
-            header = rows[0]
-            for i, row in enumerate(rows[1:], start=1):
-                padded = row + [""] * (len(header) - len(row))
-                out["file_name"].append(_file_name(path))
-                out["row_number"].append(i)
-                out["cells"].append(dict(zip(header, padded[: len(header)], strict=True)))
-        yield pd.DataFrame(out)
+        for name, content in zip(batch["file_name"], batch["content"], strict=True):
+            try:
+                lines = _lines_by_header(name, bytes(content))
+                rows = [(name, number, cells, None) for number, cells in enumerate(lines, start=1)]
+            except (ValueError, csv.Error, KeyError, IndexError, AttributeError, zipfile.BadZipFile, ElementTree.ParseError) as problem:
+                # The file fails as a whole; the others go on.
+                rows = [(name, None, None, f"{type(problem).__name__}: {problem}")]
+            frame = pd.DataFrame(rows, columns=["file_name", "row_number", "cells", "error"])
+            yield frame.astype({"row_number": "Int32"})
+
+
+def decode_exports(files: DataFrame) -> DataFrame:
+    """Lines of export files given as (file_name, content), keyed by header.
+
+    Names that end in ``.xlsx`` are workbooks, all others comma-separated
+    text.  ``row_number`` is the 1-based data line.  A file that cannot be
+    decoded, has no data lines, or has a line with more cells than headers
+    gives a single row with its ``error`` and no line.
+    """
+    return files.select("file_name", "content").mapInPandas(_export_batches, EXPORT_ROWS_SCHEMA)
 
 
 def read_csv_exports(spark: SparkSession, path: str, pattern: str = "*") -> DataFrame:
-    """CSV export files below ``path`` as data lines keyed by header.
-
-    ``row_number`` is the 1-based data line of the file.
-    """
-    files = spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(path).select("path", "content")
-    return files.mapInPandas(_csv_batches, EXPORT_ROWS_SCHEMA)
+    """Export files below ``path`` as by :func:`decode_exports`."""
+    files = spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(path)
+    return decode_exports(files.select(F.element_at(F.split("path", "/"), -1).alias("file_name"), "content"))
 
 
 def _csv_row_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -253,4 +271,5 @@ def write_csv(df: DataFrame, path: str, bom: bool = True) -> None:
         first = flat.columns[0]
         flat = flat.withColumnRenamed(first, "\ufeff" + first)
     # quotes inside a field are doubled, as spreadsheet tools expect
-    flat.write.mode("overwrite").option("header", True).option("escape", '"').option("encoding", "UTF-8").csv(path)
+    writer = flat.write.mode("overwrite").option("header", True).option("escape", '"').option("encoding", "UTF-8")
+    writer.option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path)

@@ -59,12 +59,8 @@ def start_order_ingest(
 
 def order_ledger(spark: SparkSession, root: str) -> DataFrame | None:
     """Every ledger row written by the order loads below ``root``."""
-    found = store.versions(spark, f"{root}/ledger")
-    if not found:
-        return None
-    return spark.read.parquet(*[store.version_path(f"{root}/ledger", v) for v in found]).select(
-        *order_load.LEDGER_COLUMNS
-    )
+    found = order_load.read_appended(spark, root, "ledger")
+    return None if found is None else found.select(*order_load.LEDGER_COLUMNS)
 
 
 PAYLOAD_SCHEMA = (

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from marketlens import jobs
+from marketlens import jobs, loads
 from marketlens.reference_sql import load_all
 from tests.compare import diff, duck, rows_of_spark, rows_of_sql
 
@@ -18,7 +18,7 @@ def con(sf001):
 
 @pytest.mark.parametrize("name", sorted(REFERENCE))
 def test_matches_reference_sql(spark, sf001, con, name):
-    got = rows_of_spark(getattr(jobs, name)(spark, sf001))
+    got = rows_of_spark(getattr(jobs if hasattr(jobs, name) else loads, name)(spark, sf001))
     want = rows_of_sql(con, REFERENCE[name])
     problems = diff(got, want)
     assert not problems, f"{name}:\n" + "\n".join(problems)

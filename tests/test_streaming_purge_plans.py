@@ -119,15 +119,3 @@ def test_hot_customer_is_reduced_before_the_shuffle(spark, sf001):
     text = plan_of(jobs.repurchase_rate(spark, sf001))
     # (customer, day) pairs are aggregated on the map side first
     assert "partial_count" in text
-
-
-def test_clear_orders_writes_empty_versions_and_keeps_the_old(spark, scratch):
-    from marketlens.plans import store
-
-    orders = spark.createDataFrame([(1, "a")], "id bigint, order_id string")
-    store.write_version(orders, f"{scratch}/orders", 0)
-    paths = purge.clear_orders(spark, {"orders": orders, "media_accounts": orders}, scratch, 1)
-    assert set(paths) == {"orders"}
-    assert store.read_latest(spark, f"{scratch}/orders").count() == 0
-    assert store.read_latest(spark, f"{scratch}/orders", before=1).count() == 1
-    assert store.read_latest(spark, f"{scratch}/orders").columns == ["id", "order_id"]
