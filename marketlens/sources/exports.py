@@ -137,7 +137,7 @@ def _by_platform(**exprs: Column) -> Column:
 
 def jd_group_key() -> Column:
     """Lines of one JD order share (file, upload, order id); id-less lines stand alone."""
-    return F.coalesce(F.col("order_id"), F.concat(F.lit("#"), F.col("row_number").cast("string")))
+    return F.coalesce(F.concat(F.lit("="), F.col("order_id")), F.concat(F.lit("#"), F.col("row_number").cast("string")))
 
 
 def detected_lines(lines: DataFrame, manifest: DataFrame) -> DataFrame:
