@@ -2,9 +2,8 @@
 
 E-mail and IP addresses, card and phone numbers are found by their format.
 They are the seeds of a search for identifiers of other formats: the words
-before a seed are a pattern, patterns and the values they introduce form a
-graph, and scores pass to and fro over it.  Patterns that almost only
-introduce known identifiers then name the other values they introduce.
+before a seed are a pattern, and patterns that almost only introduce known
+identifiers name the other values they introduce.
 """
 
 from __future__ import annotations
@@ -41,8 +40,7 @@ FORMATS = (
 IDENTIFIER = r"(?<![A-Za-z0-9_-])(?=[A-Za-z_-]*+[0-9])[A-Za-z0-9_-]{6,}+"
 #: Characters before an identifier that are searched for its pattern.
 CONTEXT_CHARS = 60
-#: Rounds of scoring, and what a pattern must reach: distinct seeds, and the share of known values among those it introduces.
-ROUNDS = 3
+#: What a pattern must reach: distinct seeds, and their share among the values that it introduces.
 LEAST_SEEDS = 5
 LEAST_SCORE = 0.8
 
@@ -83,24 +81,15 @@ def _pattern(before: Column) -> Column:
 def confident_patterns(found: DataFrame) -> DataFrame:
     """Rows (pattern, kind, score) of patterns that introduce known identifiers almost only.
 
-    A value counts 1 if it is a seed, else the mean score of its patterns;
-    a pattern's score is the mean over the distinct values it introduces.
+    A pattern's score is the share of seeds among the distinct values that it introduces.
     """
     seeds = [found.select(F.explode(f.kind).alias("span"), F.lit(f.kind).alias("kind")) for f in FORMATS]
     others = found.select(F.explode("other").alias("span"), F.lit(None).cast("string").alias("kind"))
     mentions = seeds[0].union(seeds[1]).union(seeds[2]).union(seeds[3]).union(others)
     links = mentions.select(_pattern(F.col("span.before")).alias("pattern"), F.sha2("span.value", 256).alias("value"), "kind").where("pattern != ''")
-    links = links.groupBy("pattern", "value").agg(F.max("kind").alias("kind")).checkpoint()
-    # Only patterns with enough seeds can be chosen, so only they and their values are scored.
-    strong = links.groupBy("pattern").agg(F.count("kind").alias("seeds"), F.mode("kind", True).alias("of_kind")).where(F.col("seeds") >= LEAST_SEEDS)
-    graph = links.join(strong, "pattern").checkpoint()
-    values = graph.groupBy("value").agg(F.max(F.when(F.col("kind").isNotNull(), 1.0).otherwise(0.0)).alias("worth"))
-    for _ in range(ROUNDS):
-        patterns = graph.join(values, "value").groupBy("pattern", "of_kind").agg(F.avg("worth").alias("score"))
-        passed = graph.join(patterns.select("pattern", "score"), "pattern").groupBy("value")
-        values = passed.agg(F.when(F.max("kind").isNotNull(), 1.0).otherwise(F.avg("score")).alias("worth")).checkpoint()
-    scored = graph.join(values, "value").groupBy("pattern", "of_kind").agg(F.avg("worth").alias("score"))
-    return scored.where(F.col("score") >= LEAST_SCORE).select("pattern", F.col("of_kind").alias("kind"), "score")
+    links = links.groupBy("pattern", "value").agg(F.max("kind").alias("kind"))
+    scored = links.groupBy("pattern").agg(F.mode("kind", True).alias("kind"), F.count("kind").alias("seeds"), (F.count("kind") / F.count("*")).alias("score"))
+    return scored.where((F.col("seeds") >= LEAST_SEEDS) & (F.col("score") >= LEAST_SCORE)).select("pattern", "kind", "score")
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:

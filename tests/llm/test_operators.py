@@ -109,6 +109,13 @@ def test_context_names_unknown_identifiers(spark):
     assert added[98] == []
 
 
+def test_context_with_few_known_identifiers_names_none(spark):
+    # Made-up numbers: a third of what follows the two words are phone numbers.
+    rows = [(n, f"please see page +49 30 555 01{n:03d} now" if n % 3 == 0 else f"please see page AB12-{n:04d} now") for n in range(60)]
+    found = personal_data.find_personal_data(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert found.where("size(added) > 0").count() == 0
+
+
 def test_licence_phrases(docs, no_docs):
     phrases = {"under the mit license": "mit", "apache license version 2": "apache-2", "cc by nc": "cc-by-nc"}
     found = {row.doc_id: row for row in licences.scan_licences(docs).collect()}
