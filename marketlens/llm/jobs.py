@@ -76,7 +76,7 @@ def personal_spans(spark: SparkSession, base_dir: str) -> DataFrame:
         return F.size(F.filter("base", lambda span: span["kind"] == kind)).cast("long").alias(f"n_{kind}")
 
     both = F.concat("base", "added")
-    every = F.concat(*(F.array_sort(F.filter(both, _is_kind(kind))) for kind in kinds))
+    every = F.concat(*(F.array_sort(F.filter(both, _is_kind(kind))) for kind in [*kinds, "key"]))
     return found.select("doc_id", *map(count, kinds), F.sha2(joined(F.col("base")).cast("binary"), 256).alias("base_sha256"), joined(every).alias("spans"))
 
 

@@ -1,9 +1,10 @@
 """Personal data in texts: known formats first, then identifiers that stand where those stand.
 
 E-mail and IP addresses, card and phone numbers are found by their format.
-They are the seeds of a search for identifiers of other formats: the words
-before a seed are a pattern, and patterns that almost only introduce known
-identifiers name the other values they introduce.
+They and long random-looking keys are the seeds of a search for identifiers of
+other formats: the words before a seed are a pattern, and patterns that almost
+only introduce known identifiers name the other values they introduce.  Those
+count as known from then on and lead to further patterns, until none is new.
 """
 
 from __future__ import annotations
@@ -38,10 +39,12 @@ FORMATS = (
 )
 #: Words that hold a digit and are long enough to identify someone.
 IDENTIFIER = r"(?<![A-Za-z0-9_-])(?=[A-Za-z_-]*+[0-9])[A-Za-z0-9_-]{6,}+"
+#: What access keys and tokens look like: long hexadecimal numbers, and long mixtures of letters and digits.
+KEY = "^(?:(?=.*[a-f])[0-9a-f]{32,}|(?=.*[A-F])[0-9A-F]{32,}|(?=.*[a-z])(?=.*[A-Z])[A-Za-z0-9_-]{20,}|(?=.*[A-Z])[A-Z0-9]{20,})$"
 #: Characters before an identifier that are searched for its pattern.
 CONTEXT_CHARS = 60
-#: What a pattern must reach: distinct seeds, and their share among the values that it introduces.
-LEAST_SEEDS = 5
+#: What a pattern must reach: distinct known values, and their share among the values that it introduces.
+LEAST_KNOWN = 5
 LEAST_SCORE = 0.8
 
 SPANS = "array<struct<begin:int,end:int,value:string,before:string>>"
@@ -72,24 +75,45 @@ def find_formats(docs: DataFrame) -> DataFrame:
     return valid.withColumn("other", outside)
 
 
-def _pattern(before: Column) -> Column:
-    """The last two words before a value, with digits and signs between them left out."""
-    words = F.regexp_extract(F.lower(before), r"([^\W\d_]+)\W+([^\W\d_]+)\W*$", 0)
-    return F.trim(F.regexp_replace(words, r"[\W\d_]+", " "))
+def _patterns(before: Column) -> Column:
+    """What can announce a value: the last two words before it, and the last word with the signs that assign the value to it.
+
+    Digits and signs between the two words are left out.  A single word counts
+    only before ``=``, ``:`` or ``#``, as in ``token = "``; blanks do not matter.
+    """
+    lower = F.lower(before)
+    words = F.trim(F.regexp_replace(F.regexp_extract(lower, r"([^\W\d_]+)\W+([^\W\d_]+)\W*$", 0), r"[\W\d_]+", " "))
+    assigned = F.regexp_replace(F.regexp_extract(lower, r"[^\W\d_]+[^\w=:#]*[=:#]\W*$", 0), r"\s+", "")
+    return F.filter(F.array(words, assigned), lambda pattern: pattern != "")
 
 
 def confident_patterns(found: DataFrame) -> DataFrame:
     """Rows (pattern, kind, score) of patterns that introduce known identifiers almost only.
 
-    A pattern's score is the share of seeds among the distinct values that it introduces.
+    A pattern's score is the mean worth of the distinct values it introduces: 1
+    for seeds, 0 for unknown values, and for those that other patterns have
+    named the best score among these.  Every round scores all patterns anew.
     """
     seeds = [found.select(F.explode(f.kind).alias("span"), F.lit(f.kind).alias("kind")) for f in FORMATS]
-    others = found.select(F.explode("other").alias("span"), F.lit(None).cast("string").alias("kind"))
+    others = found.select(F.explode("other").alias("span")).withColumn("kind", F.when(F.col("span.value").rlike(KEY), "key"))
     mentions = seeds[0].union(seeds[1]).union(seeds[2]).union(seeds[3]).union(others)
-    links = mentions.select(_pattern(F.col("span.before")).alias("pattern"), F.sha2("span.value", 256).alias("value"), "kind").where("pattern != ''")
-    links = links.groupBy("pattern", "value").agg(F.max("kind").alias("kind"))
-    scored = links.groupBy("pattern").agg(F.mode("kind", True).alias("kind"), F.count("kind").alias("seeds"), (F.count("kind") / F.count("*")).alias("score"))
-    return scored.where((F.col("seeds") >= LEAST_SEEDS) & (F.col("score") >= LEAST_SCORE)).select("pattern", "kind", "score")
+    links = mentions.select(F.explode(_patterns(F.col("span.before"))).alias("pattern"), F.sha2("span.value", 256).alias("value"), "kind")
+    links = links.groupBy("pattern", "value").agg(F.max("kind").alias("kind")).checkpoint()
+    # Patterns with fewer values can never be chosen.
+    enough = links.groupBy("pattern").agg(F.count("*").alias("held")).where(F.col("held") >= LEAST_KNOWN).select("pattern")
+    graph = links.join(enough, "pattern").withColumn("worth", F.when(F.col("kind").isNotNull(), 1.0)).checkpoint()
+    chosen = graph.select("pattern", "kind", F.col("worth").alias("score")).where("false")
+    while True:
+        score = F.round(F.coalesce(F.sum("worth"), F.lit(0.0)) / F.count("*"), 9)
+        scored = graph.groupBy("pattern").agg(F.mode("kind", True).alias("kind"), F.count("kind").alias("known"), score.alias("score"))
+        passed = scored.where((F.col("known") >= LEAST_KNOWN) & (F.col("score") >= LEAST_SCORE)).select("pattern", "kind", "score")
+        new = passed.join(chosen.select("pattern"), "pattern", "left_anti").checkpoint()
+        if new.isEmpty():
+            return chosen
+        chosen = chosen.union(new).checkpoint()
+        named = graph.where("worth IS NULL").select("pattern", "value").join(new, "pattern").groupBy("value").agg(F.max(F.struct("score", "kind")).alias("named"))
+        known = graph.join(named, "value", "left")
+        graph = known.select("pattern", "value", F.coalesce("kind", "named.kind").alias("kind"), F.coalesce("worth", "named.score").alias("worth")).checkpoint()
 
 
 def find_personal_data(docs: DataFrame) -> DataFrame:
@@ -100,8 +124,11 @@ def find_personal_data(docs: DataFrame) -> DataFrame:
     Rows that share a doc_id also share what their contexts add.
     """
     found = find_formats(docs).checkpoint()
-    words = found.select("doc_id", F.explode("other").alias("span")).withColumn("pattern", _pattern(F.col("span.before")))
-    added = words.join(confident_patterns(found), "pattern").groupBy(F.col("doc_id").alias("in_doc")).agg(F.collect_set(F.struct("kind", "span.begin", "span.end")).alias("added"))
+    words = found.select("doc_id", F.explode("other").alias("span")).withColumn("pattern", F.explode(_patterns(F.col("span.before"))))
+    # A key is one by its looks; of other values the best pattern that announces them tells the kind.
+    kind = F.when(F.col("span.value").rlike(KEY), "key").otherwise(F.col("kind"))
+    named = words.join(confident_patterns(found), "pattern").withColumn("kind", kind).groupBy("doc_id", "span.begin", "span.end").agg(F.max(F.struct("score", "kind"))["kind"].alias("kind"))
+    added = named.groupBy(F.col("doc_id").alias("in_doc")).agg(F.collect_set(F.struct("kind", "begin", "end")).alias("added"))
 
     def spans(kind: str) -> Column:
         return F.transform(kind, lambda span: F.struct(F.lit(kind).alias("kind"), span["begin"].alias("begin"), span["end"].alias("end")))

@@ -109,6 +109,17 @@ def test_context_names_unknown_identifiers(spark):
     assert added[98] == []
 
 
+def test_context_search_goes_on_from_what_it_finds(spark):
+    # Made-up numbers and keys.
+    phones = [f"my contact number +49 30 555 01{n:03d} works" for n in range(60)]
+    members = [f"{before} AB12-{n:04d} works" for n in range(6) for before in ("my contact number", "the badge holder")]
+    keys = [f'here token = "{n:040x}" ends'.replace("000", "a1c") for n in range(6)]
+    rows = list(enumerate([*phones, *members, *keys, 'other token = "pass-2025" ends']))
+    added = {row.doc_id: [tuple(span) for span in row.added] for row in personal_data.find_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert [added[n] for n in range(60, 72)] == [[("phone", 18, 27)], [("phone", 17, 26)]] * 6
+    assert [added[n] for n in range(72, 79)] == [[("key", 14, 54)]] * 6 + [[("key", 15, 24)]]
+
+
 def test_context_with_few_known_identifiers_names_none(spark):
     # Made-up numbers: a third of what follows the two words are phone numbers.
     rows = [(n, f"please see page +49 30 555 01{n:03d} now" if n % 3 == 0 else f"please see page AB12-{n:04d} now") for n in range(60)]
