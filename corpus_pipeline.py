@@ -14,7 +14,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm import contamination, jobs, mixture, near_duplicates, quality_rules, token_store
+from marketlens.llm import contamination, jobs, near_duplicates, quality_rules, token_store
 from marketlens.session import checkpoint_root
 
 
@@ -46,7 +46,7 @@ def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, base_dir: str) ->
 
 def draw_mixture(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Documents drawn to the target weights of languages and sources, each once at most."""
-    drawn = mixture.mix_sources(docs, jobs.mixture_levels(), jobs.LANGUAGE_WEIGHTS, jobs.MIXED_SHARE)
+    drawn = jobs.draw_mixture(docs, epochs=1)
     return docs.join(drawn.select(F.col("doc_id").alias("drawn_id")), F.col("doc_id") == F.col("drawn_id"), "left_semi")
 
 

@@ -59,9 +59,15 @@ def mixture_levels() -> dict[str, Column]:
     return {"domain": F.regexp_extract("source", "^[a-z]*", 0), "lang": F.col("lang"), "source": F.col("source")}
 
 
+def draw_mixture(docs: DataFrame, epochs: int) -> DataFrame:
+    """The mixture of ``docs`` in target weights, measured in tokens of the tokenizer."""
+    counted = token_counts.count_tokens(docs, tokenizer_path(), keep=["lang", "source"])
+    return mixture.mix_sources(counted, mixture_levels(), LANGUAGE_WEIGHTS, MIXED_SHARE, epochs, tokens=F.col("n_tokens"))
+
+
 def source_mixture(spark: SparkSession, base_dir: str) -> DataFrame:
     """Documents drawn to target weights of languages and equal ones of sources, in up to two epochs."""
-    return mixture.mix_sources(table(spark, base_dir, "documents"), mixture_levels(), LANGUAGE_WEIGHTS, MIXED_SHARE, epochs=2)
+    return draw_mixture(table(spark, base_dir, "documents"), epochs=2)
 
 
 def personal_spans(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -2,17 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from marketlens.llm import counting_transducer
 
 
-def count_tokens(docs: DataFrame, tokenizer_path: str, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
-    """Rows (id, n_bytes, n_tokens) with the UTF-8 size and the token count of every text.
+def count_tokens(docs: DataFrame, tokenizer_path: str, id_column: str = "doc_id", text_column: str = "text", keep: Sequence[str] = ()) -> DataFrame:
+    """Rows (id, the columns in ``keep``, n_bytes, n_tokens) with the UTF-8 size and the token count of every text.
 
     Counts are those of the tokenizers library for the byte-level BPE file at
     ``tokenizer_path``, without added begin or end tokens.  Null and empty
@@ -23,8 +24,10 @@ def count_tokens(docs: DataFrame, tokenizer_path: str, id_column: str = "doc_id"
         counter = counting_transducer.load(tokenizer_path)
         for batch in batches:
             tokens = counter.count(batch.column("text").to_pylist())
-            yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("n_bytes"), pa.array(tokens, pa.int64())], names=["id", "n_bytes", "n_tokens"])
+            yield pa.RecordBatch.from_arrays([*(batch.column(name) for name in names), pa.array(tokens, pa.int64())], names=[*names, "n_tokens"])
 
     text = F.coalesce(F.col(text_column), F.lit(""))
-    rows = docs.select(F.col(id_column).cast("long").alias("id"), F.octet_length(text).cast("long").alias("n_bytes"), text.alias("text"))
-    return rows.mapInArrow(count, "id long, n_bytes long, n_tokens long").withColumnRenamed("id", id_column)
+    rows = docs.select(F.col(id_column).cast("long").alias("id"), *keep, F.octet_length(text).cast("long").alias("n_bytes"), text.alias("text"))
+    names = rows.columns[:-1]
+    schema = StructType([*rows.schema.fields[:-1], StructField("n_tokens", LongType())])
+    return rows.mapInArrow(count, schema).withColumnRenamed("id", id_column)

@@ -229,6 +229,15 @@ def test_mixture_of_odd_rows(docs, no_docs):
     assert mixture.mix_sources(no_docs, levels, {}, share=1.0).count() == 0
 
 
+def test_mixture_job_measures_tokens(spark, tokenizer, scratch):
+    texts = ["x7" * 50, "one two three", "Donaudampfschifffahrt", ""] * 5
+    rows = [(n, text, "en", "src1") for n, text in enumerate(texts)]
+    spark.createDataFrame(rows, "doc_id long, text string, lang string, source string").write.parquet(f"{scratch}/documents.parquet")
+    bpe = byte_bpe.load(tokenizer)
+    drawn = jobs.source_mixture(spark, scratch).collect()
+    assert drawn and all(row.n_tokens == len(bpe.whole(texts[row.doc_id])) for row in drawn)
+
+
 def test_quality_rules_generalise(spark):
     rows = [(n, sentence(n, 60 + n % 50) if n % 3 else " ".join(f"{word}$$$" for word in sentence(n, 60).split()), int(n % 3 > 0)) for n in range(400)]
     table = spark.createDataFrame(rows, "doc_id long, text string, quality int")
