@@ -5,6 +5,9 @@ than its leaves can give in the allowed epochs; what it cannot take goes to
 its siblings by their weights, and only what all of them cannot take is left
 to the level above.  Each leaf then gives whole epochs and, of one more, the
 documents that come first in a seeded order until its tokens are reached.
+What is missing then, as no document is cut, is filled with the longest
+documents that fit: first from the leaf itself, then from its siblings, and so
+on up to the root.
 """
 
 from __future__ import annotations
@@ -48,6 +51,32 @@ def leaf_budgets(leaves: DataFrame, levels: Sequence[str], weights: Mapping[str,
     return nodes.drop("capacity")
 
 
+def _fill_gaps(copies: DataFrame, due: DataFrame, path: Sequence[str], epochs: int) -> DataFrame:
+    """Raise ``copies`` of the longest documents that fit into what each node at ``path`` still lacks of its ``due`` tokens."""
+    node = F.struct(F.lit(0), *path)
+    given = copies.groupBy(node.alias("node")).agg(F.sum(F.col("copies") * F.col("n_tokens")).alias("given"))
+    lacks = due.groupBy(node.alias("node")).agg(F.sum("due").alias("due")).join(given, "node").select("node", (F.col("due") - F.col("given")).alias("lack")).where("lack > 0")
+    spare = copies.where((F.col("copies") < epochs) & (F.col("n_tokens") > 0))
+    sizes = spare.groupBy(node.alias("node"), "n_tokens").agg(F.sum(epochs - F.col("copies")).alias("held")).join(lacks, "node").where("n_tokens <= lack")
+    # From the longest size down, as many of each as fit; a node has no more rows here than sizes.
+    chosen = sizes.groupBy("node").agg(F.first("lack").alias("lack"), F.sort_array(F.collect_list(F.struct("n_tokens", "held")), False).alias("sizes"))
+    chosen = chosen.select("node", F.expr("""inline(aggregate(sizes, struct(lack, cast(array() as array<struct<n_tokens:bigint,take:bigint>>) as taken),
+        (state, size) -> if(size.n_tokens > state.lack, state, struct(
+            state.lack - size.n_tokens * least(size.held, state.lack div size.n_tokens) as lack,
+            concat(state.taken, array(struct(size.n_tokens as n_tokens, least(size.held, state.lack div size.n_tokens) as take))) as taken)),
+        state -> state.taken))""")).checkpoint()
+    few = F.broadcast if chosen.count() <= MOST_SENT_LEAVES else lambda frame: frame
+
+    # The first of each size in the seeded order, found within shares of the documents before all are compared.
+    more = spare.withColumn("node", node).join(few(chosen), ["node", "n_tokens"]).withColumn("nth", F.explode(F.sequence(F.col("copies"), F.lit(epochs - 1).cast("long"))))
+    for part in ([F.pmod("order", F.lit(1024))], []):
+        place = F.row_number().over(Window.partitionBy("node", "n_tokens", *part).orderBy("nth", "order", "row"))
+        more = more.withColumn("place", place).where("place <= take").drop("place")
+    more = more.groupBy("row").agg(F.count("*").alias("more")).checkpoint()
+    few = F.broadcast if more.count() <= MOST_SENT_LEAVES else lambda frame: frame
+    return copies.join(few(more), "row", "left").withColumn("copies", F.col("copies") + F.coalesce("more", F.lit(0))).drop("more")
+
+
 def mix_sources(
     docs: DataFrame,
     levels: Mapping[str, Column],
@@ -63,13 +92,12 @@ def mix_sources(
     tells each document's node; a null node is named ``unknown``.  ``share``
     is the budget as a share of all tokens, and ``tokens`` measures a document
     (words by default).  Null and empty texts have no tokens: they cost nothing
-    and stay wherever their leaf gives any.  Equal ids are drawn alike.  No
-    leaf gives more tokens than its budget, and less only by the one document
-    that would pass it.
+    and stay wherever their leaf gives any.  The mixture never holds more tokens
+    than its budget, and less only if no document that is left would fit.
     """
     names = list(levels)
     measured = count_words(F.col("text")) if tokens is None else tokens
-    sized = docs.select(F.col("doc_id").cast("long").alias("doc_id"), *(F.coalesce(column.cast("string"), F.lit("unknown")).alias(name) for name, column in levels.items()), measured.cast("long").alias("n_tokens")).checkpoint()
+    sized = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long").alias("doc_id"), *(F.coalesce(column.cast("string"), F.lit("unknown")).alias(name) for name, column in levels.items()), measured.cast("long").alias("n_tokens")).checkpoint()
     leaves = sized.groupBy(*names).agg(F.sum("n_tokens").alias("supply")).checkpoint()
     total = leaves.agg(F.coalesce(F.sum("supply"), F.lit(0)).alias("total")).first()["total"]
     given = leaf_budgets(leaves, names, weights, share * total, epochs).where("budget > 0")
@@ -80,7 +108,10 @@ def mix_sources(
     # The epoch that is not whole has an order of its own, so its number is part of the hash.
     order = F.xxhash64(F.lit(seed), "whole", "doc_id")
     drawn = sized.join(sent(given), names).withColumn("order", order).withColumn("slot", F.shiftrightunsigned("order", 64 - SLOT_BITS))
-    slots = drawn.groupBy(*names, "slot").agg(F.sum("n_tokens").alias("held"), F.first("rest").alias("rest"))
+    # Documents that alone exceed what the leaf gives are passed over.
+    fits = F.col("n_tokens") <= F.col("rest")
+    drawn = drawn.withColumn("size", F.when(fits, F.col("n_tokens")).otherwise(0))
+    slots = drawn.groupBy(*names, "slot").agg(F.sum("size").alias("held"), F.first("rest").alias("rest"))
     running = Window.partitionBy(*names).orderBy("slot").rowsBetween(Window.unboundedPreceding, 0)
     ends = slots.withColumn("until", F.sum("held").over(running)).where("until > rest")
     ends = ends.groupBy(*names).agg(F.min(F.struct("slot", (F.col("until") - F.col("held")).alias("before"))).alias("last"))
@@ -88,7 +119,12 @@ def mix_sources(
 
     inside = Window.partitionBy(*names, "slot").orderBy("order", "doc_id").rowsBetween(Window.unboundedPreceding, 0)
     first = placed.where("last IS NULL OR slot < last.slot").withColumn("extra", F.lit(1))
-    edge = placed.where("slot = last.slot").withColumn("extra", (F.col("last.before") + F.sum("n_tokens").over(inside) <= F.col("rest")).cast("int"))
+    edge = placed.where("slot = last.slot").withColumn("extra", (F.col("last.before") + F.sum("size").over(inside) <= F.col("rest")).cast("int"))
     later = placed.where("slot > last.slot").withColumn("extra", F.lit(0))
-    copies = first.union(edge).union(later).withColumn("copies", F.col("whole") + F.when(F.col("rest") > 0, F.col("extra")).otherwise(0))
+    extra = F.when(F.col("n_tokens") == 0, 1).when(fits, F.col("extra")).otherwise(0)
+    copies = first.union(edge).union(later).withColumn("copies", F.col("whole") + F.when(F.col("rest") > 0, extra).otherwise(0))
+    copies = copies.select("row", "doc_id", *names, "n_tokens", "order", "copies").checkpoint()
+    due = given.join(leaves, names).select(*names, (F.col("whole") * F.col("supply") + F.col("rest")).alias("due"))
+    for depth in range(len(names), -1, -1):
+        copies = _fill_gaps(copies, due, names[:depth], epochs)
     return copies.where("copies > 0").select("doc_id", *names, "n_tokens", F.explode(F.sequence(F.lit(0), (F.col("copies") - 1).cast("int"))).alias("epoch"))

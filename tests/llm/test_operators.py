@@ -210,7 +210,10 @@ def test_mixture_reaches_target_weights(spark):
     drawn = mixture.mix_sources(docs, levels, {"en": 3.0, "de": 1.0, "en/s0": 0.0}, share=0.5, epochs=2)
     tokens = {(row.lang, row.source): row.n for row in drawn.groupBy("lang", "source").agg(F.sum("n_tokens").alias("n")).collect()}
     # 15,000 tokens: 3,750 for de, which all of its sources can give within two epochs, 11,250 for en without s0.
-    assert tokens == {("de", "s0"): 1250, ("de", "s1"): 1250, ("de", "s2"): 1250, ("en", "s1"): 5620, ("en", "s2"): 5620}
+    # Either source of en has 5 tokens left over, together one more document.
+    english = sorted(tokens.pop(("en", source)) for source in ("s1", "s2"))
+    assert english == [5620, 5630]
+    assert tokens == {("de", "s0"): 1250, ("de", "s1"): 1250, ("de", "s2"): 1250}
     assert {row.epoch for row in drawn.where("lang = 'de'").select("epoch").distinct().collect()} == {0, 1}
 
 
@@ -222,6 +225,17 @@ def test_shortage_goes_to_siblings_first(spark):
     assert scarce == {"x": 10.0, "y": 995.0, "z": 1000.0}
 
 
+def test_long_documents_leave_no_gap(spark):
+    rows = [(0, 1000, "a"), *((n, 10, "b") for n in range(1, 201)), *((n, n - 300, "c") for n in range(301, 401)), (500, 2000, "c")]
+    docs = spark.createDataFrame(rows, "doc_id long, n_tokens long, source string")
+    for seed in range(3):
+        drawn = mixture.mix_sources(docs, {"source": F.col("source")}, {}, share=0.2, seed=seed, tokens=F.col("n_tokens"))
+        tokens = {row.source: row.n for row in drawn.groupBy("source").agg(F.sum("n_tokens").alias("n")).collect()}
+        # 2,010 tokens, 670 a source; the one document of source a is too long, so its siblings give its share.
+        assert "a" not in tokens and sum(tokens.values()) == 2010
+        assert drawn.groupBy("doc_id", "epoch").count().where("count > 1").count() == 0
+
+
 def test_mixture_of_odd_rows(docs, no_docs):
     levels = {"lang": F.col("lang"), "source": F.col("source")}
     drawn = mixture.mix_sources(docs, levels, {}, share=1.0)
