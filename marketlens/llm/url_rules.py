@@ -63,12 +63,12 @@ def judge_urls(pages: DataFrame, rules: Sequence[UrlRule] = (*SITE_RULES, *WORD_
     """Rows (page_id, host, path, rule, verdict): the rule that decides on each page's URL, if any, and its verdict.
 
     Pages that no rule fits get a null rule and ``otherwise``; so do null URLs
-    and those without ``://``.  Rows with one page_id and URL count as one page.
+    and those without ``://``.  Every row of ``pages`` gives one row, repeated ones too.
     """
     if len(rules) > MOST_RULES:
         raise ValueError(f"{len(rules)} rules; at most {MOST_RULES} can be sent to every executor")
     host, path = host_and_path(F.col("url"))
-    urls = pages.select(F.col("page_id"), host.alias("host"), path.alias("path"))
+    urls = pages.select(F.monotonically_increasing_id().alias("row"), F.col("page_id"), host.alias("host"), path.alias("path"))
     # Words of the path keep their case, as paths do.
     held = urls.withColumn("word", F.explode(F.array_distinct(F.concat(F.array(F.lit("")), F.split(F.concat("host", "path"), "[^A-Za-z0-9]+")))))
 
@@ -81,5 +81,5 @@ def judge_urls(pages: DataFrame, rules: Sequence[UrlRule] = (*SITE_RULES, *WORD_
 
     met = held.join(F.broadcast(index), "word", "left")
     fits = F.when(F.expr("concat(host, path) rlike pattern"), F.struct("rank", "rule", "verdict"))
-    best = met.groupBy("page_id", "host", "path").agg(F.max(fits).alias("best"))
+    best = met.groupBy("row", "page_id", "host", "path").agg(F.max(fits).alias("best"))
     return best.select("page_id", "host", "path", F.col("best.rule").alias("rule"), F.coalesce("best.verdict", F.lit(otherwise)).alias("verdict"))

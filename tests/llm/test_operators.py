@@ -155,6 +155,12 @@ def test_url_rules(spark):
     assert url_rules.judge_urls(pages.where("false")).count() == 0
 
 
+def test_every_page_row_gets_a_verdict(spark):
+    rows = [(1, "http://w.org/a?x=1"), (1, "http://w.org/a?x=2"), (1, "http://w.org/a?x=2"), (None, None), (None, None)]
+    found = url_rules.judge_urls(spark.createDataFrame(rows, "page_id long, url string"))
+    assert sorted((row.page_id or 0, row.path) for row in found.collect()) == [(0, "")] * 2 + [(1, "/a")] * 3
+
+
 def test_pieces_and_counts_are_those_of_the_library(tokenizer):
     signs = ["'", "s", "t", "re", "ll", " ", "  ", "\n", "a", "é", "1", "٣", "!", " ", "　", "\x1c", "x" * 20, "\x00", "😀", "<|endoftext|>", "I'm", " the", "tion"]
     rng = random.Random(5)
