@@ -8,7 +8,7 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.llm import contamination, licences, mixture, near_duplicates, personal_data, quality_rules, token_counts, token_store, url_rules, vector_links
+from marketlens.llm import byte_bpe, contamination, hard_negatives, licences, mixture, near_duplicates, personal_data, quality_rules, secrets, token_alignment, token_counts, token_store, url_rules, vector_links
 from marketlens.session import checkpoint_root
 
 #: Words that benchmark items and documents must have in common to count.
@@ -31,9 +31,9 @@ def table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{base_dir}/{name}.parquet")
 
 
-def tokenizer_path() -> str:
-    """The byte-level BPE tokenizer in the folder that TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+def tokenizer_path(name: str = "byte_bpe_50k.json") -> str:
+    """A tokenizer file, by default the byte-level BPE one, in the folder that TOKENIZER_DIR names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], name)
 
 
 def embedding_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -61,7 +61,7 @@ def mixture_levels() -> dict[str, Column]:
 
 def draw_mixture(docs: DataFrame, epochs: int) -> DataFrame:
     """The mixture of ``docs`` in target weights, measured in tokens of the tokenizer."""
-    counted = token_counts.count_tokens(docs, tokenizer_path(), keep=["lang", "source"])
+    counted = token_counts.count_tokens(docs, tokenizer_path(), keep=["lang", "source"], load=byte_bpe.load)
     return mixture.mix_sources(counted, mixture_levels(), LANGUAGE_WEIGHTS, MIXED_SHARE, epochs, tokens=F.col("n_tokens"))
 
 
@@ -141,3 +141,29 @@ def document_licences(spark: SparkSession, base_dir: str) -> DataFrame:
 def document_duplicates(spark: SparkSession, base_dir: str) -> DataFrame:
     """Documents that share 80 % or more of their four-word shingles, grouped."""
     return near_duplicates.near_duplicates(table(spark, base_dir, "documents"), shingle_words=4, percent=80)
+
+
+def secret_spans(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Secrets in each document: counts by kind, and spans as kind:begin:end in order of place."""
+    found = secrets.scan_secrets(table(spark, base_dir, "documents"))
+    kinds = [rule.kind for rule in secrets.BASE_RULES]
+
+    def joined(spans: Column) -> Column:
+        return F.array_join(F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["begin"], s["end"])), ",")
+
+    counts = [F.size(F.filter("spans", _is_kind(kind))).cast("long").alias(f"n_{kind}") for kind in kinds]
+    base = F.filter("spans", lambda span: span["kind"].isin(kinds))
+    return found.select("doc_id", *counts, F.sha2(joined(base).cast("binary"), 256).alias("base_sha256"), joined(F.col("spans")).alias("spans"))
+
+
+def embedding_negatives(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Hard negatives of every hundredth embedding; every seventh has the next label, as noise in the labels."""
+    label = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    vectors = hard_negatives.integer_vectors(table(spark, base_dir, "embeddings"), label)
+    return hard_negatives.mine_negatives(vectors, F.col("vec_id") % 100 == 0)
+
+
+def token_links(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How the byte-level tokens of each document correspond to those of the piece model."""
+    docs = table(spark, base_dir, "documents")
+    return token_alignment.compare_tokenizers(docs, tokenizer_path(), tokenizer_path("piece_bpe_32k.model"))

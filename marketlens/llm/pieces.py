@@ -45,6 +45,20 @@ class Pieces:
     per_text: np.ndarray
 
 
+@dataclass
+class Spans:
+    """Pieces as places in the bytes of a run of texts, which end with padding."""
+
+    raw: bytes
+    begins: np.ndarray
+    lengths: np.ndarray
+    per_text: np.ndarray
+
+    def cut(self, rows: np.ndarray) -> list[bytes]:
+        """The bytes of some of the pieces."""
+        return [self.raw[begin:end] for begin, end in zip(self.begins[rows].tolist(), (self.begins + self.lengths)[rows].tolist(), strict=True)]
+
+
 class PieceSplitter:
     """Splits texts exactly as the pre-tokenizer of a byte-level BPE tokenizer does."""
 
@@ -89,12 +103,12 @@ class PieceSplitter:
                 if at + length < len(points):
                     cut[at + length] = True
 
-    def split(self, texts: list[str]) -> Pieces:
-        """The pieces of ``texts``; an empty text has none."""
+    def spans(self, texts: list[str]) -> Spans:
+        """Where the pieces of ``texts`` lie in their joined UTF-8 bytes; an empty text has none."""
         joined = "".join(texts)
         lengths = np.fromiter(map(len, texts), dtype=np.int64, count=len(texts))
         if not joined:
-            return Pieces([], np.zeros(0, dtype=np.int64), np.zeros(len(texts), dtype=np.int64))
+            return Spans(bytes(2 * PACKED_BYTES), np.zeros(0, dtype=np.int64), np.zeros(0, dtype=np.int64), np.zeros(len(texts), dtype=np.int64))
         points = np.frombuffer(joined.encode("utf-32-le"), dtype=np.uint32)
         ends = np.cumsum(lengths)
         first = np.zeros(len(points), dtype=bool)
@@ -107,30 +121,39 @@ class PieceSplitter:
         else:
             widths = 1 + (points > 0x7F).astype(np.int64) + (points > 0x7FF) + (points > 0xFFFF)
             offsets = np.append((np.cumsum(widths) - widths)[begins], len(raw))
-        return Pieces(*distinct_spans(raw, offsets[:-1], np.diff(offsets)), per_text)
+        return Spans(raw + bytes(2 * PACKED_BYTES), offsets[:-1], np.diff(offsets), per_text)
+
+    def split(self, texts: list[str]) -> Pieces:
+        """The pieces of ``texts``; an empty text has none."""
+        spans = self.spans(texts)
+        return Pieces(*distinct_spans(spans), spans.per_text)
 
 
-def distinct_spans(raw: bytes, begins: np.ndarray, lengths: np.ndarray) -> tuple[list[bytes], np.ndarray]:
-    """The distinct byte strings among the given spans of ``raw``, and which of them each span is."""
-    padded = raw + bytes(2 * PACKED_BYTES)
-    words = np.ndarray(shape=(len(raw) + PACKED_BYTES,), dtype="<u8", buffer=padded, strides=(1,))
+def packed_words(spans: Spans) -> tuple[np.ndarray, np.ndarray]:
+    """Of each piece: its first two 8-byte words and its length, and these three mixed into one word."""
+    words = np.ndarray(shape=(len(spans.raw) - PACKED_BYTES,), dtype="<u8", buffer=spans.raw, strides=(1,))
     masks = np.array([(1 << (8 * n)) - 1 for n in range(9)], dtype=np.uint64)
-    low = words[begins] & masks[np.minimum(lengths, 8)]
-    high = words[begins + 8] & masks[np.clip(lengths - 8, 0, 8)]
+    low = words[spans.begins] & masks[np.minimum(spans.lengths, 8)]
+    high = words[spans.begins + 8] & masks[np.clip(spans.lengths - 8, 0, 8)]
+    length = spans.lengths.astype(np.uint64)
     mixed = low * SPREAD[0]
-    mixed = (mixed ^ (mixed >> np.uint64(29)) ^ high) * SPREAD[1] + lengths.astype(np.uint64) * SPREAD[2]
+    return np.stack([low, high, length]), (mixed ^ (mixed >> np.uint64(29)) ^ high) * SPREAD[1] + length * SPREAD[2]
+
+
+def distinct_spans(spans: Spans) -> tuple[list[bytes], np.ndarray]:
+    """The distinct byte strings among the pieces, and which of them each piece is."""
+    words, mixed = packed_words(spans)
     which, uniques = pd.factorize(mixed)
     sample = np.empty(len(uniques), dtype=np.int64)
     sample[which[::-1]] = np.arange(len(which))[::-1]
-    chosen = sample[which]
     # Long pieces, and short ones whose mixed words collide, are told apart by their bytes.
-    apart = (lengths > PACKED_BYTES) | (low != low[chosen]) | (high != high[chosen]) | (lengths != lengths[chosen])
-    distinct = [padded[b : b + n] for b, n in zip(begins[sample].tolist(), lengths[sample].tolist(), strict=True)]
+    apart = (spans.lengths > PACKED_BYTES) | (words != words[:, sample[which]]).any(axis=0)
+    distinct = spans.cut(sample)
     known: dict[bytes, int] = {}
-    for at in np.flatnonzero(apart).tolist():
-        piece = padded[begins[at] : begins[at] + lengths[at]]
+    at = np.flatnonzero(apart)
+    for row, piece in zip(at.tolist(), spans.cut(at), strict=True):
         if piece not in known:
             known[piece] = len(distinct)
             distinct.append(piece)
-        which[at] = known[piece]
+        which[row] = known[piece]
     return distinct, which
