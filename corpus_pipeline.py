@@ -19,14 +19,14 @@ from marketlens.session import checkpoint_root
 
 
 def without(docs: DataFrame, dropped: DataFrame) -> DataFrame:
-    """``docs`` without those whose doc_id is in ``dropped``; all other columns and rows stay."""
-    return docs.join(dropped.select(F.col("doc_id").alias("dropped_id")), F.col("doc_id") == F.col("dropped_id"), "left_anti")
+    """``docs`` without those whose doc_id is in ``dropped``; all other columns and rows stay, null ids too."""
+    return docs.join(dropped.select("doc_id"), "doc_id", "left_anti")
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Documents that the quality rules accept, fitted on those with a label that is not held out."""
     labels = jobs.table(spark, base_dir, "labels").where(~jobs.held_out(F.col("doc_id")))
-    labelled = docs.join(labels.select(F.col("doc_id").alias("labelled_id")), F.col("doc_id") == F.col("labelled_id"), "left_semi")
+    labelled = docs.join(labels.select("doc_id"), "doc_id", "left_semi")
     score = quality_rules.fit_quality(quality_rules.with_statistics(labelled), labels).score()
     # The row travels as one value, whatever its columns are called.
     judged = docs.select(F.struct("*").alias("row"), *quality_rules.statistics_columns(F.col("text")))
@@ -41,13 +41,15 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, base_dir: str)
 def drop_benchmark_texts(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Documents of which benchmark items cover less than one word in 20."""
     found = contamination.find_contamination(docs, jobs.table(spark, base_dir, "benchmark"), jobs.WINDOW_WORDS)
-    return without(docs, jobs.with_verdict(found).where("contaminated"))
+    # Written first: a filter that Spark pushes down would split every text once more.
+    verdicts = jobs.with_verdict(found).select("doc_id", "contaminated").checkpoint()
+    return without(docs, verdicts.where("contaminated"))
 
 
 def draw_mixture(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Documents drawn to the target weights of languages and sources, each once at most."""
     drawn = jobs.draw_mixture(docs, epochs=1)
-    return docs.join(drawn.select(F.col("doc_id").alias("drawn_id")), F.col("doc_id") == F.col("drawn_id"), "left_semi")
+    return docs.join(drawn.select("doc_id"), "doc_id", "left_semi")
 
 
 def write_token_ids(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
