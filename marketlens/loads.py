@@ -75,8 +75,9 @@ def export_orders(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def _ingest(spark: SparkSession, base_dir: str, source: str) -> DataFrame:
-    path = content_upsert.ingest_source(spark, read_table(spark, base_dir, "sheet_rows"), source, _new_folder(spark, source), 0)
-    return spark.read.parquet(path).drop("_version")
+    root = _new_folder(spark, source)
+    content_upsert.ingest_source(spark, read_table(spark, base_dir, "sheet_rows"), source, root, 0)
+    return content_upsert.current_posts(spark, root, source)
 
 
 def ingest_xhs_sheets(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -96,8 +97,9 @@ def ingest_pgy_sheets(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def sync_wechat_metrics(spark: SparkSession, base_dir: str) -> DataFrame:
     """Merge article statistics into the article and daily metric tables, and log the run; the daily metrics."""
-    paths = wechat_sync.sync_wechat(spark, read_table(spark, base_dir, "wechat_payloads"), _new_folder(spark, "wechat"), 0)
-    return spark.read.parquet(paths["metrics"]).select(*wechat_sync.METRIC_COLUMNS)
+    root = _new_folder(spark, "wechat")
+    wechat_sync.sync_wechat(spark, read_table(spark, base_dir, "wechat_payloads"), root, 0)
+    return wechat_sync.stored_metrics(spark, root)
 
 
 def purge_account(spark: SparkSession, base_dir: str) -> DataFrame:

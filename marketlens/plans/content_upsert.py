@@ -7,15 +7,19 @@ with NULL; ``created_at`` keeps the first upload that wrote the key and
 Expressed as union-and-reduce: per key, ``max_by`` picks the latest row by
 (uploaded_at, file_name, row_number).  The reduction is partial on the map
 side, so repeated keys and re-uploaded files shrink before the shuffle, and
-running it again over the same input yields the same table.
+running it again over the same input yields the same table.  Stored tables lie
+in hash buckets, and an upload rewrites only those of its own posts.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.plans import store
+from marketlens.plans import buckets, store
 from marketlens.sources import sheets
 
 XHS_KEY = ("account_id", "title", "publish_date")
@@ -55,27 +59,30 @@ PGY_COLUMNS = ("account_id", "note_id", "cells")
 
 
 def upsert_current(
-    incoming: DataFrame, key: tuple[str, ...], columns: tuple[str, ...], existing: DataFrame | None = None
+    incoming: DataFrame, key: tuple[str, ...], columns: tuple[str, ...], existing: DataFrame | None = None, origin: bool = False
 ) -> DataFrame:
     """Latest row per key wins every field; created/updated times follow the uploads.
 
     ``incoming`` rows carry ``uploaded_at`` and ``_version``; ``existing`` is
-    a previous result of this function (it keeps ``_version``).
+    a previous result of this function (it keeps ``_version``).  With
+    ``origin``, ``_origin`` names the earliest file that holds the key.
     """
     values = [c for c in columns if c not in key]
+    file = [F.struct("uploaded_at", "file_name").alias("_origin")] if origin else []
     fresh = incoming.select(
         *key,
         *values,
         F.col("uploaded_at").alias("created_at"),
         F.col("uploaded_at").alias("updated_at"),
         "_version",
+        *file,
     )
     rows = fresh if existing is None else existing.select(*fresh.columns).unionByName(fresh)
     best = F.max_by(F.struct(*values, "updated_at", "_version"), "_version").alias("w")
     return (
         rows.groupBy(*key)
-        .agg(best, F.min("created_at").alias("created_at"))
-        .select(*key, *[f"w.{c}" for c in values], "created_at", "w.updated_at", "w._version")
+        .agg(best, F.min("created_at").alias("created_at"), *[F.min("_origin").alias("_origin") for _ in file])
+        .select(*key, *[f"w.{c}" for c in values], "created_at", "w.updated_at", "w._version", *["_origin" for _ in file])
     )
 
 
@@ -97,29 +104,78 @@ def pgy_notes(sheet_rows: DataFrame, existing: DataFrame | None = None) -> DataF
     return sheets.pgy_fields(pgy_note_rows(sheet_rows, existing))
 
 
-# Source of a sheet -> its current table, the rows that count as valid, and the merge.
+@dataclass(frozen=True)
+class SheetTable:
+    """The current table of one source: its name, key and columns, the rows that count as valid, and derived fields."""
+
+    name: str
+    parse: Callable[[DataFrame], DataFrame]
+    key: tuple[str, ...]
+    columns: tuple[str, ...]
+    derive: Callable[[DataFrame], DataFrame] = lambda rows: rows
+
+    def combine(self, incoming: DataFrame, existing: DataFrame | None) -> DataFrame:
+        return self.derive(upsert_current(incoming, self.key, self.columns, existing, origin=True))
+
+
 SHEET_TABLES = {
-    "xhs": ("xhs_posts", sheets.parse_xhs, xhs_posts),
-    "zhihu": ("zhihu_posts", sheets.parse_zhihu, zhihu_posts),
-    "pgy": ("pgy_notes", sheets.pgy_rows, pgy_notes),
+    "xhs": SheetTable("xhs_posts", sheets.parse_xhs, XHS_KEY, XHS_COLUMNS),
+    "zhihu": SheetTable("zhihu_posts", sheets.parse_zhihu, ZHIHU_KEY, ZHIHU_COLUMNS),
+    "pgy": SheetTable("pgy_notes", sheets.pgy_rows, PGY_KEY, PGY_COLUMNS, sheets.pgy_fields),
 }
 
 
-def ingest_source(spark: SparkSession, sheet_rows: DataFrame, source: str, root: str, version: int) -> str:
+def ingest_source(spark: SparkSession, sheet_rows: DataFrame, source: str, root: str, version: int) -> None:
     """Upsert newly landed sheets of one source into its current table as ``version``.
 
-    The newest earlier version is merged with the new rows and written as a
-    new version folder, whose path is returned.  ``<table>_files`` gets a row
-    for each file; a file without a valid row is marked failed there and
-    changes nothing.
+    ``<table>_files`` gets a row for each file with its valid rows and distinct
+    posts; a file without a valid row is marked failed there and changes
+    nothing.  Running a version again gives the same tables.
     """
-    table, parse, build = SHEET_TABLES[source]
-    status = sheets.file_status(sheet_rows, parse(sheet_rows), source)
-    store.write_version(status, f"{root}/{table}_files", version)
-    merged = build(sheet_rows, store.read_latest(spark, f"{root}/{table}", before=version))
-    return store.write_version(merged, f"{root}/{table}", version)
+    table = SHEET_TABLES[source]
+    parsed = table.parse(sheet_rows)
+    posts = parsed.groupBy("file_name", "uploaded_at").agg(F.countDistinct(F.struct(*table.key)).alias("posts"))
+    status = sheets.file_status(sheet_rows, parsed, source).join(posts, ["file_name", "uploaded_at"], "left")
+    store.write_version(status.fillna(0, ["posts"]), f"{root}/{table.name}_files", version)
+    buckets.merge(spark, f"{root}/{table.name}", version, parsed, table.key, table.combine)
+
 
+def ingest_sheets(spark: SparkSession, sheet_rows: DataFrame, root: str, version: int) -> None:
+    """Upsert newly landed sheets of every source; rows of other sources are ignored."""
+    for source in SHEET_TABLES:
+        ingest_source(spark, sheet_rows, source, root, version)
 
-def ingest_sheets(spark: SparkSession, sheet_rows: DataFrame, root: str, version: int) -> dict[str, str]:
-    """Upsert newly landed sheets of every source; returns the written path of each table."""
-    return {SHEET_TABLES[source][0]: ingest_source(spark, sheet_rows, source, root, version) for source in SHEET_TABLES}
+
+def current_posts(spark: SparkSession, root: str, source: str) -> DataFrame | None:
+    """The current table of a source below ``root``, or None before its first upload."""
+    found = buckets.read(spark, f"{root}/{SHEET_TABLES[source].name}")
+    return None if found is None else found.drop("_version", "_origin")
+
+
+def sheet_ledger(spark: SparkSession, root: str) -> DataFrame | None:
+    """One row per landed file of any source: status, valid rows, and the posts that it brought or updated.
+
+    A post is new in the earliest file, by upload time and name, that holds it.
+    As that is read from the current tables, files may arrive in any order and
+    in any batches.  A file that landed twice has one row.
+    """
+    found = None
+    for source, table in SHEET_TABLES.items():
+        versions = store.versions(spark, f"{root}/{table.name}_files")
+        if not versions:
+            continue
+        files = spark.read.parquet(*[store.version_path(f"{root}/{table.name}_files", version) for version in versions])
+        files = files.groupBy("file_name", "uploaded_at").agg(F.max("valid_rows").alias("valid_rows"), F.max("posts").alias("posts"))
+        brought = buckets.read(spark, f"{root}/{table.name}").groupBy("_origin.file_name", "_origin.uploaded_at").agg(F.count("*").alias("new_posts"))
+        new = F.coalesce("new_posts", F.lit(0))
+        rows = files.join(brought, ["file_name", "uploaded_at"], "left").select(
+            "file_name",
+            "uploaded_at",
+            F.lit(source).alias("source"),
+            F.when(F.col("valid_rows") > 0, "completed").otherwise("failed").alias("status"),
+            "valid_rows",
+            new.alias("new_posts"),
+            (F.col("posts") - new).alias("updated_posts"),
+        )
+        found = rows if found is None else found.unionByName(rows)
+    return found

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.plans import store
+from marketlens.plans import buckets, store
 from marketlens.sources.wechat import COUNTERS, articles, flatten_deliveries
 
 METRIC_COLUMNS = (
@@ -141,21 +141,24 @@ def wechat_posts_table(payloads: DataFrame) -> DataFrame:
     return merge_posts(post_candidates(payloads)).select(*POST_COLUMNS)
 
 
-def sync_wechat(spark: SparkSession, payloads: DataFrame, root: str, version: int) -> dict[str, str]:
+def sync_wechat(spark: SparkSession, payloads: DataFrame, root: str, version: int) -> None:
     """Merge ``payloads`` into the stored tables below ``root`` as ``version``.
 
-    Reads the newest earlier version of each table, merges, and writes the
-    result as a new version folder; running the same version again rewrites
-    it with the same rows.  The run is logged per account.  Returns the
-    written paths.
+    Only the hash buckets that hold delivered articles are rewritten; running
+    the same version again gives the same rows.  The run is logged per account.
     """
-    posts_root, metrics_root = f"{root}/wechat_posts", f"{root}/wechat_daily_metrics"
-    old_posts = store.read_latest(spark, posts_root, before=version)
-    old_metrics = store.read_latest(spark, metrics_root, before=version)
-    posts = merge_posts(post_candidates(payloads), old_posts)
-    metrics = merge_metrics(metric_candidates(payloads), old_metrics)
-    return {
-        "posts": store.write_version(posts, posts_root, version),
-        "metrics": store.write_version(metrics, metrics_root, version),
-        "log": store.write_version(sync_run_summary(payloads), f"{root}/sync_log", version),
-    }
+    buckets.merge(spark, f"{root}/wechat_posts", version, post_candidates(payloads), POST_KEY, merge_posts)
+    buckets.merge(spark, f"{root}/wechat_daily_metrics", version, metric_candidates(payloads), METRIC_KEY, merge_metrics)
+    store.write_version(sync_run_summary(payloads), f"{root}/sync_log", version)
+
+
+def stored_metrics(spark: SparkSession, root: str) -> DataFrame | None:
+    """The daily metrics below ``root``, or None before the first sync."""
+    found = buckets.read(spark, f"{root}/wechat_daily_metrics")
+    return None if found is None else found.select(*METRIC_COLUMNS)
+
+
+def stored_posts(spark: SparkSession, root: str) -> DataFrame | None:
+    """The article table below ``root``, or None before the first sync."""
+    found = buckets.read(spark, f"{root}/wechat_posts")
+    return None if found is None else found.select(*POST_COLUMNS)

@@ -1,6 +1,6 @@
 """Continuous ingestion with Structured Streaming.
 
-Both jobs read a landing folder as a file stream and hand each micro-batch
+All jobs read a landing folder as a file stream and hand each micro-batch
 to ``foreachBatch``.  State lives in the output tables, never in a
 watermark: duplicates and corrections can be any age, so nothing may be
 dropped as late.  Every write of a micro-batch goes to folders named by its
@@ -10,6 +10,8 @@ in the checkpoint.
 
 * :func:`start_order_ingest` runs the order-export load on files as they
   land (one landed Parquet file per export file, so files arrive whole).
+* :func:`start_sheet_ingest` merges content export sheets into the current
+  posts of their source.
 * :func:`start_metric_sync` appends each batch's article and metric rows to
   logs; the current tables are the "latest wins" reduction over the logs,
   which gives the same result however deliveries are split into batches.
@@ -20,7 +22,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from marketlens.plans import order_load, store, wechat_sync
+from marketlens.plans import content_upsert, order_load, store, wechat_sync
 from marketlens.plans.wechat_sync import METRIC_COLUMNS, POST_COLUMNS
 
 EXPORT_LINE_SCHEMA = (
@@ -63,6 +65,39 @@ def order_ledger(spark: SparkSession, root: str) -> DataFrame | None:
     return None if found is None else found.select(*order_load.LEDGER_COLUMNS)
 
 
+SHEET_ROW_SCHEMA = (
+    "file_name string, source string, account_id bigint, content_type string, uploaded_at timestamp_ntz, "
+    "row_number int, cells array<string>"
+)
+
+
+def start_sheet_ingest(
+    spark: SparkSession,
+    landing_dir: str,
+    root: str,
+    checkpoint: str,
+    max_files_per_trigger: int | None = None,
+    available_now: bool = True,
+) -> StreamingQuery:
+    """Keep the current posts of all content sources up to date with export sheets as they land.
+
+    A sheet lands whole, in one Parquet file with others or alone, and in any
+    order.  Each micro-batch merges into the buckets of its posts; read the
+    results with :func:`content_upsert.current_posts` and
+    :func:`content_upsert.sheet_ledger`.
+    """
+    reader = spark.readStream.schema(SHEET_ROW_SCHEMA)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+
+    def merge_batch(batch: DataFrame, batch_id: int) -> None:
+        content_upsert.ingest_sheets(batch.sparkSession, batch, root, int(batch_id))
+
+    writer = reader.parquet(landing_dir).writeStream.foreachBatch(merge_batch).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    return writer.start()
+
+
 PAYLOAD_SCHEMA = (
     "account_id bigint, ref_date date, fetched_at timestamp_ntz, articles array<struct<msgid:string,"
     "ref_date:string,title:string,content_url:string,publish_type:int,detail_list:array<struct<"

@@ -72,8 +72,8 @@ def test_sheet_ingest_keeps_old_posts_and_marks_files_without_valid_rows(spark,
     first = sheet("one.xlsx", T1, ["晨间护肤", "2025年3月4日08时", "12"])
     second = sheet("two.xlsx", T2, ["夜间护肤", "2025年3月9日", "-"]) + sheet("none.xlsx", T2, ["", "2025年3月9日", "1"])
     for version, rows in enumerate((first, second)):
-        path = content_upsert.ingest_source(spark, spark.createDataFrame(rows, schema), "xhs", scratch, version)
-    assert sorted((r.title, r.publish_date, r.likes) for r in spark.read.parquet(path).collect()) == [
+        content_upsert.ingest_source(spark, spark.createDataFrame(rows, schema), "xhs", scratch, version)
+    assert sorted((r.title, r.publish_date, r.likes) for r in content_upsert.current_posts(spark, scratch, "xhs").collect()) == [
         ("夜间护肤", dt.date(2025, 3, 9), None),
         ("晨间护肤", dt.date(2025, 3, 4), 12),
     ]
@@ -83,10 +83,12 @@ def test_sheet_ingest_keeps_old_posts_and_marks_files_without_valid_rows(spark,
 
 def test_a_sync_is_logged_and_changes_nothing_when_repeated(spark, scratch):
     sent = payloads(spark, [(3, "2026-02-01", T1, [article("m1", [detail("2026-02-01", 5), detail("2026-02-02", 9)])])])
-    tables = [wechat_sync.sync_wechat(spark, sent, scratch, version) for version in (0, 1)]
-    once, twice = (spark.read.parquet(paths["metrics"]).collect() for paths in tables)
-    assert sorted(once) == sorted(twice)
-    assert [tuple(r) for r in spark.read.parquet(tables[1]["log"]).collect()] == [(3, 1, 2)]
+    metrics = []
+    for version in (0, 1):
+        wechat_sync.sync_wechat(spark, sent, scratch, version)
+        metrics.append(sorted(wechat_sync.stored_metrics(spark, scratch).collect()))
+    assert len(metrics[0]) == 2 and metrics[0] == metrics[1]
+    assert [tuple(r) for r in store.read_latest(spark, f"{scratch}/sync_log").collect()] == [(3, 1, 2)]
 
 
 def test_faulty_export_files_fail_alone(spark):

@@ -7,33 +7,25 @@ import datetime as dt
 from marketlens.operators import sales
 from tests.rows import orders
 
-# Ten Youzan orders of six customers: July amounts {100, 199.01}, {50, 50},
-# {300}, {80}, {120}; in June the third and fourth spent 200 and 150, and a
-# sixth spent 90.
-SAMPLE = [
-    {"customer_key": "c1", "order_date": "2025-07-01", "price": 100},
-    {"customer_key": "c1", "order_date": "2025-07-15", "price": 199.01},
-    {"customer_key": "c2", "order_date": "2025-07-02", "price": 50},
-    {"customer_key": "c2", "order_date": "2025-07-20", "price": 50},
-    {"customer_key": "c3", "order_date": "2025-07-03", "price": 300},
-    {"customer_key": "c4", "order_date": "2025-07-04", "price": 80},
-    {"customer_key": "c5", "order_date": "2025-07-05", "price": 120},
-    {"customer_key": "c3", "order_date": "2025-06-10", "price": 200},
-    {"customer_key": "c4", "order_date": "2025-06-11", "price": 150},
-    {"customer_key": "c6", "order_date": "2025-06-12", "price": 90},
+# A week of February: the range leaves out the days around it, a free sample
+# has a price of zero, and one buyer orders on two platforms.
+WEEK = [
+    {"customer_key": "anna", "order_date": "2025-02-02", "price": 70},
+    {"customer_key": "anna", "order_date": "2025-02-03", "price": "12.40"},
+    {"customer_key": "anna", "order_date": "2025-02-09", "price": "7.60", "platform": "jd"},
+    {"customer_key": "bela", "order_date": "2025-02-05", "price": 0},
+    {"customer_key": "cleo", "order_date": "2025-02-05", "price": 35},
+    {"customer_key": "cleo", "order_date": "2025-02-10", "price": 35},
 ]
 
 
-def test_overview_of_july(spark):
-    row = sales.order_overview(orders(spark, SAMPLE), "2025-07-01", "2025-07-31").first()
-    assert row["orders"] == 7
-    assert row["unique_customers"] == 5
-    assert float(row["revenue"]) == 899.01
-    assert abs(row["aov"] - 899.01 / 7) < 1e-9
+def test_overview_counts_only_the_range(spark):
+    row = sales.order_overview(orders(spark, WEEK), "2025-02-03", "2025-02-09").first()
+    assert (row["orders"], row["unique_customers"], str(row["revenue"]), row["aov"]) == (4, 3, "55.00", 13.75)
 
 
 def test_overview_of_empty_range_is_zeros(spark):
-    row = sales.order_overview(orders(spark, SAMPLE), "2030-01-01", "2030-01-31").first()
+    row = sales.order_overview(orders(spark, WEEK), "2030-01-01", "2030-01-31").first()
     assert (row["orders"], float(row["revenue"]), row["aov"], row["unique_customers"]) == (0, 0.0, 0.0, 0)
 
 

@@ -8,9 +8,11 @@ import os
 from pyspark.sql import functions as F
 
 from marketlens import jobs
+from marketlens.operators import customers
 from marketlens.plans import order_load, purge, wechat_sync
 from marketlens.sources.tables import read_table
 from marketlens.streaming import ingest
+from tests.rows import orders
 from tests.test_order_load import T1, T2, empty_orders, jd_line, lines, yz_line
 from tests.test_wechat import article, detail, payloads
 
@@ -107,9 +109,13 @@ def test_date_filters_reach_the_scan(spark, sf001):
     assert "ReadSchema: struct<order_date:date,customer_key:string,price:decimal(12,2)>" in text
 
 
-def test_one_customer_is_numbered_without_a_single_task_window(spark, sf001):
-    text = plan_of(jobs.customer_orders(spark, sf001))
-    assert "rangepartitioning" in text.lower()
+def test_one_customer_is_numbered_without_a_single_task_window(spark):
+    days = ["2025-03-04", "2025-03-01", "2025-03-04", "2025-03-02"]
+    rows = [{"order_id": f"o{n}", "customer_key": "k", "order_date": day, "price": n} for n, day in enumerate(days)]
+    frame = customers.customer_orders(orders(spark, [*rows, {"customer_key": "other", "order_date": "2025-03-01"}]), "k")
+    assert sorted((r["seq"], r["order_id"]) for r in frame.collect()) == [(1, "o1"), (2, "o3"), (3, "o0"), (4, "o2")]
+    windows = [line for line in plan_of(frame).splitlines() if "Window [" in line]
+    assert all("_part" in line for line in windows)
 
 
 def test_hot_customer_is_reduced_before_the_shuffle(spark, sf001):
