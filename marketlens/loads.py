@@ -9,13 +9,14 @@ any folder, and run again over the same input they add nothing.
 from __future__ import annotations
 
 import datetime as dt
+from functools import reduce
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.operators import sales
-from marketlens.plans import content_upsert, order_load, purge, store, warehouse, wechat_sync
+from marketlens.plans import content_upsert, order_load, purge, store, upload_errors, warehouse, wechat_sync
 from marketlens.session import checkpoint_root
 from marketlens.sources import files
 from marketlens.sources.exports import ORDER_COLUMNS
@@ -33,20 +34,76 @@ def ingest_order_exports(spark: SparkSession, base_dir: str) -> DataFrame:
     return order_load.read_appended(spark, root, "ledger").select(*order_load.LEDGER_COLUMNS)
 
 
-def load_order_files(spark: SparkSession, base_dir: str) -> DataFrame:
-    """Decode and load export files exactly as uploaded; the orders they added, with the file each came from."""
-    root = _new_folder(spark, "order-files")
+def _named_by_id(uploads: DataFrame) -> DataFrame:
+    """Uploads under names that sort by file id: they order files of one time, and tell equal names apart."""
+    return uploads.withColumn("file_name", F.format_string("%020d-%s", "file_id", F.coalesce("file_name", F.lit(""))))
+
+
+def _file_id() -> Column:
+    return F.substring("file_name", 1, 20).cast("bigint").alias("file_id")
+
+
+def _load_order_uploads(spark: SparkSession, base_dir: str, root: str) -> None:
+    """Decode the order uploads and load them on top of the stored orders."""
     uploads = read_table(spark, base_dir, "export_files")
-    # Names that sort by file id order files uploaded at the same time, and tell equal names apart.
-    named = uploads.withColumn("file_name", F.format_string("%020d-%s", "file_id", F.coalesce("file_name", F.lit(""))))
     unstated = [F.lit(None).cast("string").alias(c) for c in ("expected_platform", "file_sha256")]
-    lines = files.decode_exports(named).join(named.select("file_name", "uploaded_at").distinct(), "file_name")
-    landed = spark.read.parquet(store.write_version(lines.select("*", *unstated), f"{root}/landed", 0))
+    names = _named_by_id(uploads).select("file_id", "file_name", "uploaded_at")
+    lines = files.decode_exports(uploads).join(names, "file_id").select("*", *unstated)
+    landed = spark.read.parquet(store.write_version(lines, f"{root}/landed", 0))
     order_load.load(spark, landed, read_table(spark, base_dir, "shop_orders"), root, 0)
+
+
+def load_order_files(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Decode and load export files exactly as uploaded; the orders they added, with the file each came from."""
+    root = _new_folder(spark, "order-files")
+    _load_order_uploads(spark, base_dir, root)
     origin = order_load.read_appended(spark, root, "raw_lineage").groupBy("order_id").agg(F.min("file_name").alias("file_name"))
-    file_id = F.substring("file_name", 1, 20).cast("bigint").alias("file_id")
     added = order_load.read_appended(spark, root, "orders").join(origin, "order_id")
-    return added.select("order_id", file_id, "platform", "order_date", "customer_key", *ORDER_COLUMNS[3:])
+    return added.select("order_id", _file_id(), "platform", "order_date", "customer_key", *ORDER_COLUMNS[3:])
+
+
+def upload_report(spark: SparkSession, base_dir: str, file_id: int | None = None) -> DataFrame:
+    """Load order uploads as they came; the ledger row of each, or of one, with every rejected line and its reason."""
+    root = _new_folder(spark, "upload-report")
+    _load_order_uploads(spark, base_dir, root)
+    report = order_load.upload_report(order_load.read_appended(spark, root, "ledger"), order_load.read_appended(spark, root, "rejected_rows").drop("platform"))
+    report = report.withColumn("file_id", _file_id()).withColumn("file_name", F.substr("file_name", F.lit(22)))
+    counts = order_load.LEDGER_COLUMNS[4:]
+    columns = ("file_id", "row_number", "file_name", "uploaded_at", "platform", "status", "error", *counts, "reason", "payload")
+    return (report if file_id is None else report.where(F.col("file_id") == file_id)).select(*columns)
+
+
+def _sheet_upload_rows(spark: SparkSession, base_dir: str, root: str) -> DataFrame:
+    """Rows of the content uploads in the shape of landed sheets, files named by id."""
+    uploads = read_table(spark, base_dir, "sheet_files")
+    # Zhihu exports are text or workbooks, whatever their names; the others are workbooks.
+    zipped = (F.col("source") != "zhihu") | F.coalesce(F.substring("content", 1, 2) == F.lit(b"PK"), F.lit(False))
+    cells = files.decode_cells(uploads, zipped).drop("header").join(_named_by_id(uploads).drop("content"), "file_id")
+    return spark.read.parquet(store.write_version(cells, f"{root}/landed", 0))
+
+
+def load_sheet_files(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Decode and load content exports exactly as uploaded; the current posts, with the file that last wrote each."""
+    root = _new_folder(spark, "sheet-files")
+    content_upsert.ingest_sheets(spark, _sheet_upload_rows(spark, base_dir, root), root, 0)
+    posts = content_upsert.all_posts(spark, root)
+    return posts.select("source", "owner", "post", "publish_date", _file_id(), "reads", "likes", "comments", "collects", "shares")
+
+
+def sheet_file_errors(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every failed upload of orders and content, decoded or as landed rows: its error and the rows that it held."""
+    root = _new_folder(spark, "upload-errors")
+    orders = files.decode_exports(read_table(spark, base_dir, "export_files")).join(_named_by_id(read_table(spark, base_dir, "export_files")).drop("content"), "file_id")
+    orders = orders.select("*", *[F.lit(None).cast("string").alias(c) for c in ("expected_platform", "file_sha256")])
+    by_id = [F.substr("file_name", F.lit(22)).alias("file_name"), "uploaded_at", "source", _file_id(), "error", "rows_held"]
+    as_landed = ["file_name", "uploaded_at", "source", F.lit(None).cast("bigint").alias("file_id"), "error", "rows_held"]
+    landings = {
+        "export_files": upload_errors.order_errors(orders).select(*by_id),
+        "export_lines": upload_errors.order_errors(read_table(spark, base_dir, "export_lines")).select(*as_landed),
+        "sheet_files": upload_errors.sheet_errors(_sheet_upload_rows(spark, base_dir, root)).select(*by_id),
+        "sheet_rows": upload_errors.sheet_errors(read_table(spark, base_dir, "sheet_rows")).select(*as_landed),
+    }
+    return reduce(DataFrame.unionByName, (rows.select(F.lit(name).alias("landing"), "*") for name, rows in landings.items()))
 
 
 def build_warehouse(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -130,12 +130,17 @@ def ingest_source(spark: SparkSession, sheet_rows: DataFrame, source: str, root:
 
     ``<table>_files`` gets a row for each file with its valid rows and distinct
     posts; a file without a valid row is marked failed there and changes
-    nothing.  Running a version again gives the same tables.
+    nothing.  Rows may carry the ``error`` of a file that could not be decoded.
+    Running a version again gives the same tables.
     """
     table = SHEET_TABLES[source]
     parsed = table.parse(sheet_rows)
     posts = parsed.groupBy("file_name", "uploaded_at").agg(F.countDistinct(F.struct(*table.key)).alias("posts"))
     status = sheets.file_status(sheet_rows, parsed, source).join(posts, ["file_name", "uploaded_at"], "left")
+    damaged = sheet_rows.where("error IS NOT NULL") if "error" in sheet_rows.columns else sheet_rows.limit(0)
+    damaged = damaged.select("file_name", "uploaded_at", F.lit("unreadable").alias("error")).distinct()
+    empty = F.when(F.col("valid_rows") == 0, F.coalesce("error", F.lit("no_valid_rows")))
+    status = status.join(damaged, ["file_name", "uploaded_at"], "left").withColumn("error", empty)
     store.write_version(status.fillna(0, ["posts"]), f"{root}/{table.name}_files", version)
     buckets.merge(spark, f"{root}/{table.name}", version, parsed, table.key, table.combine)
 
@@ -152,12 +157,40 @@ def current_posts(spark: SparkSession, root: str, source: str) -> DataFrame | No
     return None if found is None else found.drop("_version", "_origin")
 
 
-def sheet_ledger(spark: SparkSession, root: str) -> DataFrame | None:
+def all_posts(spark: SparkSession, root: str) -> DataFrame | None:
+    """Current posts of all sources in one shape, with the name of the file that last wrote each.
+
+    ``owner`` is the account, for Zhihu the content type; ``post`` is the title,
+    for influencer notes the note id.
+    """
+    found = None
+    for source, (owner, post, reads) in {"xhs": ("account_id", "title", "views"), "zhihu": ("content_type", "title", "reads"), "pgy": ("account_id", "note_id", "reads")}.items():
+        rows = buckets.read(spark, f"{root}/{SHEET_TABLES[source].name}")
+        if rows is None:
+            continue
+        rows = rows.select(
+            F.lit(source).alias("source"),
+            F.col(owner).cast("string").alias("owner"),
+            F.col(post).alias("post"),
+            "publish_date",
+            F.col("_version.file_name").alias("file_name"),
+            F.col(reads).alias("reads"),
+            "likes",
+            "comments",
+            "collects",
+            "shares",
+        )
+        found = rows if found is None else found.unionByName(rows)
+    return found
+
+
+def sheet_ledger(spark: SparkSession, root: str, errors: bool = False) -> DataFrame | None:
     """One row per landed file of any source: status, valid rows, and the posts that it brought or updated.
 
     A post is new in the earliest file, by upload time and name, that holds it.
     As that is read from the current tables, files may arrive in any order and
-    in any batches.  A file that landed twice has one row.
+    in any batches.  A file that landed twice has one row.  With ``errors``,
+    failed files say why: ``unreadable`` or ``no_valid_rows``.
     """
     found = None
     for source, table in SHEET_TABLES.items():
@@ -165,7 +198,7 @@ def sheet_ledger(spark: SparkSession, root: str) -> DataFrame | None:
         if not versions:
             continue
         files = spark.read.parquet(*[store.version_path(f"{root}/{table.name}_files", version) for version in versions])
-        files = files.groupBy("file_name", "uploaded_at").agg(F.max("valid_rows").alias("valid_rows"), F.max("posts").alias("posts"))
+        files = files.groupBy("file_name", "uploaded_at").agg(*[F.max(name).alias(name) for name in ("valid_rows", "posts", "error")])
         brought = buckets.read(spark, f"{root}/{table.name}").groupBy("_origin.file_name", "_origin.uploaded_at").agg(F.count("*").alias("new_posts"))
         new = F.coalesce("new_posts", F.lit(0))
         rows = files.join(brought, ["file_name", "uploaded_at"], "left").select(
@@ -176,6 +209,7 @@ def sheet_ledger(spark: SparkSession, root: str) -> DataFrame | None:
             "valid_rows",
             new.alias("new_posts"),
             (F.col("posts") - new).alias("updated_posts"),
+            *(["error"] if errors else []),
         )
         found = rows if found is None else found.unionByName(rows)
     return found

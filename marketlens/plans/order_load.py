@@ -17,6 +17,7 @@ persists the classification once and writes each table from it.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -25,7 +26,7 @@ from pyspark.sql import functions as F
 
 from marketlens.operators.common import global_row_number, top_k, with_scalars
 from marketlens.operators.customers import upsert_customers
-from marketlens.plans import store
+from marketlens.plans import buckets, store
 from marketlens.sources import exports
 from marketlens.sources.exports import FILE_KEY, LINE_KEY
 
@@ -42,6 +43,9 @@ LEDGER_COLUMNS = (
     "invalid_rows",
 )
 
+#: Older than any version of a table.
+FIRST_VERSION = -(1 << 62)
+
 
 @dataclass
 class Classified:
@@ -54,9 +58,12 @@ class Classified:
     narrow: DataFrame  # narrow per-line order fields the candidates derive from
 
 
-def classify(export_lines: DataFrame, stored_orders: DataFrame, cache: bool = False) -> Classified:
+def classify(export_lines: DataFrame, stored_orders: DataFrame | Callable[[DataFrame], DataFrame], cache: bool = False) -> Classified:
     """Detect, normalise, validate and deduplicate one set of landed files.
 
+    ``stored_orders`` may be a function that is given the lines' order ids and
+    returns at least those that are stored.
+
     With ``cache``, the narrow per-line projection (the only step that reads
     the wide ``cells`` maps for classification) is persisted, so the outputs
     of one load all derive from a single pass over the lines.
@@ -66,7 +73,8 @@ def classify(export_lines: DataFrame, stored_orders: DataFrame, cache: bool = Fa
     if cache:
         narrow = narrow.persist(StorageLevel.MEMORY_AND_DISK)
     validated = exports.validate_candidates(exports.normalize_orders(narrow))
-    candidates = dedup_orders(validated, stored_orders)
+    stored = stored_orders(narrow.select("order_id")) if callable(stored_orders) else stored_orders
+    candidates = dedup_orders(validated, stored)
     verdicts = exports.line_verdicts(narrow, validated)
     status = candidates.select(*FILE_KEY, "group_key", "status")
     verdicts = verdicts.join(status, [*FILE_KEY, "group_key"], "left").withColumn(
@@ -154,10 +162,10 @@ def inserted_orders(c: Classified, stored_orders: DataFrame) -> DataFrame:
     )
 
 
-def ledger(c: Classified) -> DataFrame:
+def ledger(c: Classified, errors: bool = False) -> DataFrame:
     """One row per file attempt with counts of source lines in each class.
 
-    Failed files carry zero counts.  For completed files the duplicate,
+    With ``errors``, failed files say why.  They carry zero counts.  For completed files the duplicate,
     invalid and inserted line counts add up to ``total_rows``.
     """
     counts = c.verdicts.groupBy(*FILE_KEY).agg(
@@ -184,6 +192,7 @@ def ledger(c: Classified) -> DataFrame:
                 F.when(ok, F.coalesce(F.col(n), zero)).otherwise(zero).cast("bigint").alias(n)
                 for n in ("inserted_orders", "raw_rows_inserted", "duplicate_rows", "invalid_rows")
             ],
+            *(["error"] if errors else []),
         )
     )
 
@@ -245,8 +254,8 @@ def live_batches(spark: SparkSession, root: str, table: str = "ledger", before:
 
 
 def current_customers(spark: SparkSession, root: str, before: int | None = None) -> DataFrame | None:
-    """The newest customer dimension since the last clearing, or None."""
-    found = live_batches(spark, root, "customers", before)
+    """The newest customer dimension of a batch that has a ledger, since the last clearing, or None."""
+    found = live_batches(spark, root, before=before)
     return spark.read.parquet(store.version_path(f"{root}/customers", found[-1])) if found else None
 
 
@@ -265,6 +274,52 @@ def stored_orders_view(spark: SparkSession, base_orders: DataFrame, root: str, b
     return stored
 
 
+@dataclass
+class StoredIds:
+    """The ids of all stored orders, in hash buckets below ``root``, as the batches in ``known`` left them.
+
+    Only batches with a ledger count, so ids of a load that stopped half-way
+    never hide an order.  Before the first batch, and after a clearing, the ids
+    come from the stored orders themselves.
+    """
+
+    spark: SparkSession
+    root: str
+    stored: DataFrame
+    known: list[int]
+
+    def __post_init__(self) -> None:
+        done = self.known and self.known[-1] in store.versions(self.spark, f"{self.root}/last_id")
+        # No version is older than this one: the table starts anew.
+        self.before = self.known[-1] + 1 if done else FIRST_VERSION
+
+    @property
+    def indexed(self) -> bool:
+        return self.before > FIRST_VERSION
+
+    def among(self, order_ids: DataFrame) -> DataFrame:
+        """Stored ids that include all that are in ``order_ids``; buckets without any of those are not read."""
+        if not self.indexed:
+            return self.stored
+        path = f"{self.root}/order_ids"
+        return buckets.read(self.spark, path, self.before, buckets.touched(self.spark, path, order_ids, ["order_id"], self.before))
+
+    def last(self) -> DataFrame:
+        """One column ``id`` whose largest value is the last id given."""
+        return self.spark.read.parquet(store.version_path(f"{self.root}/last_id", self.known[-1])) if self.indexed else self.stored
+
+    def add(self, appended: DataFrame, batch_id: int) -> None:
+        """Write the ids as they are after a batch."""
+        new = appended.select("order_id") if self.indexed else self.stored.select("order_id").union(appended.select("order_id"))
+
+        def combine(incoming: DataFrame, existing: DataFrame | None) -> DataFrame:
+            return (incoming if existing is None else existing.union(incoming)).distinct()
+
+        buckets.merge(self.spark, f"{self.root}/order_ids", batch_id, new, ["order_id"], combine, before=self.before)
+        last = self.last().select("id").union(appended.select("id")).agg(F.coalesce(F.max("id"), F.lit(0)).alias("id"))
+        store.write_version(last, f"{self.root}/last_id", batch_id)
+
+
 def load(
     spark: SparkSession,
     export_lines: DataFrame,
@@ -277,17 +332,20 @@ def load(
     Appends (orders, lineage, rejects, ledger) go to ``<table>/v=<batch_id>``
     and the customer dimension is rewritten as a new version, so a retried
     batch rewrites the same folders and inserts nothing twice.  Orders
-    stored by earlier batches count as stored.
+    stored by earlier batches count as stored; a batch looks its own ids up in
+    the buckets of stored ids that they fall into.
     """
     stored = stored_orders_view(spark, base_orders, root, before=batch_id)
-    c = stage(spark, classify(export_lines, stored, cache=True), f"{root}/_staging/v={batch_id}")
-    new_orders = inserted_orders(c, stored)
+    ids = StoredIds(spark, root, stored, live_batches(spark, root, before=batch_id))
+    c = stage(spark, classify(export_lines, ids.among, cache=True), f"{root}/_staging/v={batch_id}")
+    new_orders = inserted_orders(c, ids.last())
     paths = {
         "orders": store.write_version(new_orders, f"{root}/orders", batch_id),
         "lineage": store.write_version(raw_lineage(c), f"{root}/raw_lineage", batch_id),
         "rejects": store.write_version(rejected_lines(c), f"{root}/rejected_rows", batch_id),
     }
     appended = spark.read.parquet(paths["orders"])
+    ids.add(appended, batch_id)
     old_customers = current_customers(spark, root, before=batch_id)
     if old_customers is None:
         customers = upsert_customers(stored.unionByName(appended.select(*ORDER_TABLE_COLUMNS)))
@@ -295,7 +353,7 @@ def load(
         customers = upsert_customers(appended, old_customers)
     paths["customers"] = store.write_version(customers, f"{root}/customers", batch_id)
     # the ledger is written last: readers see only batches with a ledger
-    paths["ledger"] = store.write_version(ledger(c), f"{root}/ledger", batch_id)
+    paths["ledger"] = store.write_version(ledger(c, errors=True), f"{root}/ledger", batch_id)
     return paths
 
 
@@ -322,6 +380,16 @@ def stage(spark: SparkSession, c: Classified, path: str) -> Classified:
     )
 
 
+def upload_report(ledger_rows: DataFrame, rejects: DataFrame) -> DataFrame:
+    """Each ledger row with every rejected line of its file: row_number, reason and payload, blank cells as null.
+
+    Files without rejected lines have one row, with these three null.
+    """
+    cells = F.transform_values("payload", lambda title, cell: F.when(cell != "", cell)).alias("payload")
+    lines = rejects.select(*LINE_KEY, "reason", cells)
+    return ledger_rows.join(lines, list(FILE_KEY), "left")
+
+
 def read_appended(spark: SparkSession, root: str, table: str) -> DataFrame | None:
     """All batches of an append-only table below ``root`` that have a ledger and were not cleared since."""
     found = live_batches(spark, root)

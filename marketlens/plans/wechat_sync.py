@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.plans import buckets, store
-from marketlens.sources.wechat import COUNTERS, articles, flatten_deliveries
+from marketlens.sources.wechat import COUNTERS, articles, flatten_deliveries, split_responses
 
 METRIC_COLUMNS = (
     "account_id",
@@ -152,6 +152,17 @@ def sync_wechat(spark: SparkSession, payloads: DataFrame, root: str, version: in
     store.write_version(sync_run_summary(payloads), f"{root}/sync_log", version)
 
 
+def sync_responses(spark: SparkSession, responses: DataFrame, root: str, version: int) -> None:
+    """Merge landed API responses, given as JSON text, into the stored tables as ``version``.
+
+    Broken ones change nothing; they go to ``<root>/broken_responses`` with
+    their text, for another attempt.
+    """
+    payloads, broken = split_responses(responses)
+    store.write_version(broken, f"{root}/broken_responses", version)
+    sync_wechat(spark, payloads, root, version)
+
+
 def stored_metrics(spark: SparkSession, root: str) -> DataFrame | None:
     """The daily metrics below ``root``, or None before the first sync."""
     found = buckets.read(spark, f"{root}/wechat_daily_metrics")

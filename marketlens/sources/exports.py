@@ -87,11 +87,14 @@ def detect_platforms(lines: DataFrame) -> DataFrame:
     """One row per landed file: detected platform, content hash, status, line count.
 
     ``failed`` when no rule matches, or when a stated platform differs from
-    the detected one.  Re-uploads of the same content are separate files
+    the detected one; ``error`` says which.  Lines may carry an ``error`` of
+    their file's decoding, which makes it ``unreadable``.  Re-uploads of the same content are separate files
     with the same ``file_sha256``.
     """
     flags = {h: F.max(F.map_contains_key("cells", h)).alias(h) for _, hs in PLATFORM_RULES for h in hs}
+    damaged = F.max(F.col("error").isNotNull()) if "error" in lines.columns else F.lit(False)
     per_file = lines.groupBy(*FILE_KEY).agg(
+        damaged.alias("_damaged"),
         F.min("file_sha256").alias("file_sha256"),
         F.min("expected_platform").alias("expected_platform"),
         F.countDistinct("row_number").alias("line_count"),
@@ -104,16 +107,19 @@ def detect_platforms(lines: DataFrame) -> DataFrame:
             cond = cond & F.col(f"`{h}`")
         platform = F.when(cond, F.lit(name)).otherwise(platform)
     detected = per_file.withColumn("platform", platform)
-    failed = F.col("platform").isNull() | (
-        F.col("expected_platform").isNotNull() & (F.col("expected_platform") != F.col("platform"))
+    error = (
+        F.when(F.col("_damaged"), "unreadable")
+        .when(F.col("platform").isNull(), "unknown_platform")
+        .when(F.col("expected_platform") != F.col("platform"), "wrong_platform")
     )
     return detected.select(
         *FILE_KEY,
         "file_sha256",
         "expected_platform",
         "platform",
-        F.when(failed, "failed").otherwise("ok").alias("status"),
+        F.when(error.isNotNull(), "failed").otherwise("ok").alias("status"),
         "line_count",
+        error.alias("error"),
     )
 
 
@@ -146,7 +152,8 @@ def detected_lines(lines: DataFrame, manifest: DataFrame) -> DataFrame:
     The manifest has one row per file; adaptive execution broadcasts it.
     """
     ok = manifest.filter(F.col("status") == "ok").select(*FILE_KEY, "platform")
-    return lines.join(ok, list(FILE_KEY))
+    # Rows without a number hold a decoded file's headers only.
+    return lines.where(F.col("row_number").isNotNull()).join(ok, list(FILE_KEY))
 
 
 # Every source header that order_lines reads, each cleaned once per line.

@@ -6,8 +6,9 @@ them by position.  Files are read with the ``binaryFile`` source and decoded
 on the executors, one file per task slot, into the landed-row shapes the
 loads consume:
 
-* :func:`read_csv_exports` -> ``file_name, row_number, cells map<string,string>, error``
-  (the export-line shape; the header maps to each cell, blanks are "");
+* :func:`decode_exports` and :func:`read_csv_exports` -> ``row_number, cells
+  map<string,string>, error`` (the export-line shape; the header maps to each
+  cell, blanks are "");
 * :func:`read_excel_rows` and :func:`read_csv_rows` -> ``file_name,
   row_number, cells array<string>`` (the sheet-row shape, header rows
   included, 0-based).
@@ -23,13 +24,17 @@ import io
 import re
 import zipfile
 from collections.abc import Iterator
+from decimal import Decimal
 from xml.etree import ElementTree
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-EXPORT_ROWS_SCHEMA = "file_name string, row_number int, cells map<string,string>, error string"
+#: Tasks that uploads are dealt to, and rows that a task sends on at once.
+DECODING_TASKS = 64
+ROWS_AT_ONCE = 2000
 SHEET_ROWS_SCHEMA = "file_name string, row_number int, cells array<string>"
 
 
@@ -43,47 +48,70 @@ def decode_csv(data: bytes) -> list[list[str]]:
     return list(csv.reader(io.StringIO(data.decode("utf-8-sig"), newline="")))
 
 
-def _lines_by_header(name: str, data: bytes) -> list[dict[str, str]]:
-    """The data lines of one export; of a repeated header the first column counts, missing cells are ""."""
-    rows = decode_xlsx(data) if name.lower().endswith(".xlsx") else decode_csv(data)
-    if len(rows) < 2:
-        raise ValueError("The file has no data lines")
-    header = rows[0]
+def _rows_of(is_workbook: bool, data: bytes) -> list[list[str]]:
+    """All rows of a workbook's first sheet, or of comma-separated text; a text row wider than the header is an error."""
+    if is_workbook:
+        return decode_xlsx(data)
+    rows = decode_csv(data)
+    width = len(rows[0]) if rows else 0
     for number, row in enumerate(rows[1:], start=1):
-        if len(row) > len(header):
-            raise ValueError(f"Line {number} has {len(row)} cells under {len(header)} headers")
-    first = {title: at for at, title in reversed(list(enumerate(header)))}
-    return [{title: row[at] if at < len(row) else "" for title, at in first.items()} for row in rows[1:]]
+        if len(row) > width:
+            raise ValueError(f"Line {number} has {len(row)} cells under {width} headers")
+    return rows
 
 
-def _export_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _cell_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows of each file in bounded batches, or one row with the error of a file that can't be read."""
+    names, text = ["file_id", "row_number", "header", "cells", "error"], pa.list_(pa.string())
     for batch in batches:
-        for name, content in zip(batch["file_name"], batch["content"], strict=True):
+        for file_id, is_workbook, content in zip(*(column.to_pylist() for column in batch.columns), strict=True):
             try:
-                lines = _lines_by_header(name, bytes(content))
-                rows = [(name, number, cells, None) for number, cells in enumerate(lines, start=1)]
-            except (ValueError, csv.Error, KeyError, IndexError, AttributeError, zipfile.BadZipFile, ElementTree.ParseError) as problem:
-                # The file fails as a whole; the others go on.
-                rows = [(name, None, None, f"{type(problem).__name__}: {problem}")]
-            frame = pd.DataFrame(rows, columns=["file_name", "row_number", "cells", "error"])
-            yield frame.astype({"row_number": "Int32"})
+                rows, error = _rows_of(is_workbook, content or b"") or [[]], None
+            except Exception as problem:
+                # Damaged bytes fail in many ways; the file fails as a whole and the others go on.
+                rows, error = [None], f"{type(problem).__name__}: {problem}"
+            for at in range(0, len(rows), ROWS_AT_ONCE):
+                part = rows[at : at + ROWS_AT_ONCE]
+                numbers = [None if error else at + place for place in range(len(part))]
+                columns = [pa.array([file_id] * len(part), pa.int64()), pa.array(numbers, pa.int32()), pa.array([rows[0]] * len(part), text), pa.array(part, text), pa.array([error] * len(part), pa.string())]
+                yield pa.RecordBatch.from_arrays(columns, names=names)
+
+
+def decode_cells(files: DataFrame, is_workbook: Column) -> DataFrame:
+    """Rows (file_id, row_number, header, cells, error) of files given as (file_id, content), from row 0 on.
+
+    Files are workbooks or comma-separated text.  ``header`` is the file's
+    first row.  A file that can't be decoded, or is text with a line wider than
+    its first, gives a single row with its error; an empty one a row without
+    cells.  Files are dealt over the tasks by their ids.
+    """
+    dealt = files.select("file_id", is_workbook.alias("is_workbook"), "content").repartition(DECODING_TASKS, "file_id")
+    return dealt.mapInArrow(_cell_batches, "file_id bigint, row_number int, header array<string>, cells array<string>, error string")
 
 
 def decode_exports(files: DataFrame) -> DataFrame:
-    """Lines of export files given as (file_name, content), keyed by header.
+    """Lines (file_id, row_number, cells, error) of export files (file_id, file_name, content), keyed by header.
 
-    Names that end in ``.xlsx`` are workbooks, all others comma-separated
-    text.  ``row_number`` is the 1-based data line.  A file that cannot be
-    decoded, has no data lines, or has a line with more cells than headers
-    gives a single row with its ``error`` and no line.
+    Names that end in ``.xlsx`` are workbooks.  ``row_number`` is the 1-based
+    data line; of a repeated header the first column counts, and missing cells
+    are "".  Every file also has a row without a number: it holds the headers
+    alone, or the ``error`` of a file that can't be decoded.
     """
-    return files.select("file_name", "content").mapInPandas(_export_batches, EXPORT_ROWS_SCHEMA)
+    rows = decode_cells(files, F.lower(F.coalesce("file_name", F.lit(""))).endswith(".xlsx"))
+    number = F.when(F.col("row_number") > 0, F.col("row_number")).alias("row_number")
+
+    def entry(title: Column) -> Column:
+        place = (F.array_position("header", title) - 1).cast("int")
+        return F.struct(title, F.when(F.col("row_number") > 0, F.coalesce(F.get("cells", place), F.lit(""))).otherwise(""))
+
+    return rows.select("file_id", number, F.map_from_entries(F.transform(F.array_distinct("header"), entry)).alias("cells"), "error")
 
 
 def read_csv_exports(spark: SparkSession, path: str, pattern: str = "*") -> DataFrame:
-    """Export files below ``path`` as by :func:`decode_exports`."""
+    """Lines (file_name, row_number, cells, error) of the export files below ``path``, as by :func:`decode_exports`."""
     files = spark.read.format("binaryFile").option("pathGlobFilter", pattern).load(path)
-    return decode_exports(files.select(F.element_at(F.split("path", "/"), -1).alias("file_name"), "content"))
+    named = files.select(F.xxhash64("path").alias("file_id"), F.element_at(F.split("path", "/"), -1).alias("file_name"), "content")
+    return decode_exports(named).join(named.select("file_id", "file_name"), "file_id").select("file_name", "row_number", "cells", "error")
 
 
 def _csv_row_batches(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -162,14 +190,15 @@ def _first_sheet_path(z: zipfile.ZipFile) -> str:
 
 
 def _serial_to_text(value: float) -> str:
-    """An Excel date serial (1900 system) as ISO text, with the time when present."""
+    """An Excel date serial (1900 system) as yyyy-MM-dd HH:mm:ss."""
     stamp = pd.Timestamp("1899-12-30") + pd.to_timedelta(round(value * 86400), unit="s")
-    return stamp.strftime("%Y-%m-%d") if stamp == stamp.normalize() else stamp.strftime("%Y-%m-%d %H:%M:%S")
+    return stamp.strftime("%Y-%m-%d %H:%M:%S")
 
 
 def _number_text(raw: str) -> str:
-    value = float(raw)
-    return str(int(value)) if value.is_integer() and abs(value) < 1e15 else raw
+    """A number as plain decimal text, without an exponent or a fraction of zeros."""
+    value = Decimal(raw)
+    return format(value.quantize(1) if value == value.to_integral_value() else value.normalize(), "f")
 
 
 def decode_xlsx(data: bytes) -> list[list[str]]:

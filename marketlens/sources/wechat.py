@@ -34,6 +34,39 @@ def leading_date(c: Column | str) -> Column:
     return F.when(head.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), F.try_to_date(head, "yyyy-MM-dd"))
 
 
+#: Articles as the statistics API answers with them.
+ARTICLES = (
+    "array<struct<msgid:string,ref_date:string,title:string,content_url:string,publish_type:int,detail_list:array<struct<"
+    "stat_date:string,read_user:bigint,share_user:bigint,like_user:bigint,comment_count:bigint,"
+    "collection_user:bigint,zaikan_user:bigint,read_subscribe_user:bigint,praise_money:bigint,"
+    "read_avg_activetime:double,read_delivery_rate:double,read_finish_rate:double,"
+    "read_jump_position:string,read_user_source:array<struct<scene_desc:string,user_count:bigint>>>>>>"
+)
+#: A landed response: whose it is, when it came, and the API's answer as JSON text.
+RESPONSES = "account_id bigint, fetched_at timestamp_ntz, body string"
+
+
+def is_json_object(text: Column) -> Column:
+    """Whether the text is one complete JSON object and nothing else; null is not."""
+    # Text that follows the object, or ends the list, keeps the mark from being the second element.
+    parsed = F.try_parse_json(F.concat(F.lit("["), text, F.lit(',"end"]')))
+    kind = F.schema_of_variant(F.try_variant_get(parsed, "$[0]", "variant"))
+    return F.coalesce(kind.startswith("OBJECT") & (F.try_variant_get(parsed, "$[1]", "string") == "end"), F.lit(False))
+
+
+def split_responses(responses: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Deliveries read from the answers' ``list``, and the responses whose body is broken, with their text.
+
+    Fields that an answer leaves out are null.  The publish day asked for is
+    the latest of its articles.  An object without a list has no articles.
+    """
+    checked = responses.withColumn("whole", is_json_object(F.col("body")))
+    answer = F.from_json("body", f"struct<list:{ARTICLES}>")["list"]
+    days = F.transform("articles", lambda article: leading_date(article["ref_date"]))
+    good = checked.where("whole").select("account_id", "fetched_at", answer.alias("articles"))
+    return good.select("account_id", F.array_max(days).alias("ref_date"), "fetched_at", "articles"), checked.where("NOT whole").drop("whole")
+
+
 def articles(payloads: DataFrame) -> DataFrame:
     """One row per article of each delivery, with the delivery's identity."""
     return payloads.select(

@@ -24,6 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from marketlens.plans import content_upsert, order_load, store, wechat_sync
 from marketlens.plans.wechat_sync import METRIC_COLUMNS, POST_COLUMNS
+from marketlens.sources.wechat import ARTICLES, RESPONSES
 
 EXPORT_LINE_SCHEMA = (
     "file_name string, uploaded_at timestamp_ntz, uploaded_by string, expected_platform string, "
@@ -98,14 +99,31 @@ def start_sheet_ingest(
     return writer.start()
 
 
-PAYLOAD_SCHEMA = (
-    "account_id bigint, ref_date date, fetched_at timestamp_ntz, articles array<struct<msgid:string,"
-    "ref_date:string,title:string,content_url:string,publish_type:int,detail_list:array<struct<"
-    "stat_date:string,read_user:bigint,share_user:bigint,like_user:bigint,comment_count:bigint,"
-    "collection_user:bigint,zaikan_user:bigint,read_subscribe_user:bigint,praise_money:bigint,"
-    "read_avg_activetime:double,read_delivery_rate:double,read_finish_rate:double,"
-    "read_jump_position:string,read_user_source:array<struct<scene_desc:string,user_count:bigint>>>>>>"
-)
+PAYLOAD_SCHEMA = f"account_id bigint, ref_date date, fetched_at timestamp_ntz, articles {ARTICLES}"
+
+
+def start_response_sync(
+    spark: SparkSession,
+    landing_dir: str,
+    root: str,
+    checkpoint: str,
+    max_files_per_trigger: int | None = None,
+    available_now: bool = True,
+) -> StreamingQuery:
+    """Merge article statistics continuously as API responses land as JSON text, one record a line.
+
+    The tables are those of :func:`wechat_sync.sync_responses` over all records.
+    """
+    reader = spark.readStream.schema(RESPONSES)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+
+    def merge_batch(batch: DataFrame, batch_id: int) -> None:
+        wechat_sync.sync_responses(batch.sparkSession, batch, root, int(batch_id))
+
+    writer = reader.json(landing_dir).writeStream.foreachBatch(merge_batch).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    return writer.start()
 
 
 def append_metric_batch(payloads: DataFrame, root: str, batch_id: int) -> None:

@@ -53,7 +53,7 @@ def test_xlsx_round_trip_with_banner_sparse_cells_and_dates(spark, scratch):
     assert got == [
         (0, ["笔记数据导出", "", ""]),
         (1, ["笔记标题", "首次发布时间", "曝光"]),
-        (2, ["标题一", "2025-01-01", "1200"]),
+        (2, ["标题一", "2025-01-01 00:00:00", "1200"]),
         (3, ["标题二", "", "3.5"]),
     ]
 
@@ -63,7 +63,7 @@ def test_csv_exports_keep_quoted_newlines_and_drop_the_bom(spark, scratch):
     text = '订单号,买家付款时间,收货人手机号/提货人手机号,备注\r\nE1,2025-01-01 10:00:00,13800001111,"两行\n备注"\r\nE2,,13800002222\r\n'
     with open(os.path.join(scratch, "youzan.csv"), "wb") as fh:
         fh.write("﻿".encode() + text.encode("utf-8"))
-    rows = sorted(files.read_csv_exports(spark, scratch).collect(), key=lambda r: r["row_number"])
+    rows = sorted(files.read_csv_exports(spark, scratch).where("row_number IS NOT NULL").collect(), key=lambda r: r["row_number"])
     assert [r["row_number"] for r in rows] == [1, 2]
     assert rows[0]["cells"]["订单号"] == "E1" and rows[0]["cells"]["备注"] == "两行\n备注"
     assert rows[1]["cells"]["买家付款时间"] == "" and rows[1]["cells"]["备注"] == ""

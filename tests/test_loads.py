@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import datetime as dt
 
+from marketlens import loads
 from marketlens.operators import articles, content, impact, sales, topics
 from marketlens.plans import content_upsert, order_load, purge, store, warehouse, wechat_sync
-from marketlens.sources import files
+from marketlens.streaming.ingest import SHEET_ROW_SCHEMA
 from tests.rows import orders
+from tests.test_files import write_xlsx
 from tests.test_order_load import T1, T2, jd_line, lines, yz_line
 from tests.test_wechat import article, detail, payloads
 
@@ -91,17 +93,83 @@ def test_a_sync_is_logged_and_changes_nothing_when_repeated(spark, scratch):
     assert [tuple(r) for r in store.read_latest(spark, f"{scratch}/sync_log").collect()] == [(3, 1, 2)]
 
 
-def test_faulty_export_files_fail_alone(spark):
+UPLOADS = "file_id bigint, file_name string, uploaded_at timestamp_ntz, content binary"
+YOUZAN = "订单号,买家付款时间,收货人手机号/提货人手机号,订单实付金额"
+
+
+def workbook(scratch, rows, dates=()) -> bytes:
+    write_xlsx(f"{scratch}/book.xlsx", rows, dates)
+    with open(f"{scratch}/book.xlsx", "rb") as file:
+        return file.read()
+
+
+def test_uploads_fail_alone_and_say_why(spark, scratch):
+    # Made-up exports: one order date is midnight, one order id a long number.
+    book = workbook(scratch, [YOUZAN.split(","), [123456789012345678, 45658, "13800001111", 1.5e-3], ["A2", "2025-01-02", None, 7]], {(1, 1)})
+    damaged = bytearray(book)
+    damaged[len(book) // 2] ^= 0xFF
     rows = [
-        ("good.csv", "\ufeffa,b,a\r\n1,\"x,\n\"\"y\"\"\",2\r\n3\r\n".encode()),
-        ("wide.csv", b"a,b\n1,2,3\n"),
+        ("book.XLSX", book),
+        ("lines.csv", ("\ufeff" + YOUZAN + ',订单号\r\nA1,2025-01-03,"1,\n""2""",5,zz\r\nA3,2025-01-03,139\r\n').encode()),
+        ("bare.csv", YOUZAN.encode()),
+        ("wide.csv", f"{YOUZAN}\n1,2,3,4,5\n".encode()),
         ("bytes.csv", b"a,b\n\xff\xfe,2\n"),
-        ("book.XLSX", b"not a workbook"),
+        ("text.xlsx", b"not a workbook"),
+        ("cut.xlsx", book[: len(book) // 2]),
+        ("damaged.xlsx", bytes(damaged[:-40])),
         ("empty.csv", b""),
+        ("other.csv", b"a,b\n1,2\n3,4\n"),
+    ]
+    uploads = spark.createDataFrame([(n, name, T1, content) for n, (name, content) in enumerate(rows)], UPLOADS)
+    uploads.write.parquet(f"{scratch}/export_files.parquet")
+    orders(spark, [{"id": 4, "order_id": "old", "customer_key": "k"}]).write.parquet(f"{scratch}/shop_orders.parquet")
+
+    added = loads.load_order_files(spark, scratch).collect()
+    assert sorted((r.order_id, r.file_id, str(r.order_date), r.customer_key, str(r.price)) for r in added) == [
+        ("123456789012345678", 0, "2025-01-01", "13800001111", "0.00"),
+        ("A1", 1, "2025-01-03", '1,\n"2"', "5.00"),
+        ("A3", 1, "2025-01-03", "139", "None"),
+    ]
+    report = {(r.file_id, r.row_number): r for r in loads.upload_report(spark, scratch).collect()}
+    assert {key[0]: r.error for key, r in report.items() if r.error} == dict.fromkeys(range(3, 8), "unreadable") | {8: "unknown_platform", 9: "unknown_platform"}
+    assert len(report) == 10 and (report[2, None].status, report[2, None].total_rows) == ("completed", 0)
+    rejected = report[0, 2]
+    assert (rejected.file_name, rejected.total_rows, rejected.invalid_rows) == ("book.XLSX", 2, 1)
+    assert "customer_key" in rejected.reason and rejected.payload == dict(zip(YOUZAN.split(","), ["A2", "2025-01-02", None, "7"], strict=True))
+
+
+def test_sheet_uploads_give_posts_and_errors(spark, scratch):
+    # Made-up sheets: the same Zhihu posts come as text and as a workbook.
+    zhihu = [["标题", "发布时间", "阅读"], ["护手霜", "2025-03-04", "12"], ["", "2025-03-04", "1"]]
+    text = "\ufeff" + "\n".join(",".join(row) for row in zhihu)
+    xhs = [["notes"], ["笔记标题", "首次发布时间", "观看量"], ["面膜", "2025年3月5日", 30]]
+    files = [
+        ("zhihu", None, "qa", "a.xls", T1, text.encode()),
+        ("zhihu", None, "qa", "b.xls", T1, workbook(scratch, zhihu)),
+        ("xhs", 3, None, "c.xlsx", T1, workbook(scratch, xhs)),
+        ("xhs", 3, None, "d.xlsx", T2, workbook(scratch, xhs[:2])),
+        ("pgy", 3, None, "e.xlsx", T2, workbook(scratch, xhs)),
+        ("pgy", 3, None, "f.xlsx", T2, b"PK"),
+    ]
+    schema = "file_id bigint, source string, account_id bigint, content_type string, file_name string, uploaded_at timestamp_ntz, content binary"
+    frame = spark.createDataFrame([(n, *file) for n, file in enumerate(files)], schema)
+    frame.write.parquet(f"{scratch}/sheet_files.parquet")
+    posts = loads.load_sheet_files(spark, scratch).collect()
+    assert sorted((r.source, r.owner, r.post, r.file_id, r.reads, r.likes) for r in posts) == [("xhs", "3", "面膜", 2, 30, None), ("zhihu", "qa", "护手霜", 1, 12, None)]
+
+    spark.createDataFrame([(0, "x.csv", T1, b"a\n1\n")], UPLOADS).write.parquet(f"{scratch}/export_files.parquet")
+    lines(spark, [("y.csv", T1, "jd", [yz_line("1", "2025-01-01", "1")] * 2)]).write.parquet(f"{scratch}/export_lines.parquet")
+    rows = [("s.xlsx", "xhs", 1, None, T1, n, ["x"]) for n in (0, 1, 2, 2, 3)] + [("s.xlsx", "mail", 1, None, T1, 0, ["x"])]
+    spark.createDataFrame(rows, SHEET_ROW_SCHEMA).write.parquet(f"{scratch}/sheet_rows.parquet")
+    errors = loads.sheet_file_errors(spark, scratch).collect()
+    assert sorted((r.landing, r.file_name, r.source, r.file_id, r.error, r.rows_held) for r in errors) == [
+        ("export_files", "x.csv", None, 0, "unknown_platform", 1),
+        ("export_lines", "y.csv", None, None, "wrong_platform", 2),
+        ("sheet_files", "d.xlsx", "xhs", 3, "no_valid_rows", 0),
+        ("sheet_files", "e.xlsx", "pgy", 4, "no_valid_rows", 0),
+        ("sheet_files", "f.xlsx", "pgy", 5, "unreadable", None),
+        ("sheet_rows", "s.xlsx", "xhs", None, "no_valid_rows", 2),
     ]
-    got = files.decode_exports(spark.createDataFrame(rows, "file_name string, content binary")).collect()
-    assert {r.file_name for r in got if r.error} == {"wide.csv", "bytes.csv", "book.XLSX", "empty.csv"}
-    assert sorted((r.row_number, r.cells["a"], r.cells["b"]) for r in got if not r.error) == [(1, "1", 'x,\n"y"'), (2, "3", "")]
 
 
 def test_warehouse_counts_new_customers_once_over_all_platforms(spark, scratch):
