@@ -21,11 +21,10 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from marketlens.llm import byte_bpe
-from marketlens.llm.pieces import slices
 from marketlens.session import checkpoint_root
 
-#: Characters of text whose tokens a task holds at once.
-CHARS_AT_ONCE = 500_000
+#: Texts whose tokens a task holds at once.
+TEXTS_AT_ONCE = 256
 #: Up to so many distinct id pairs are sent to every executor; beyond, Spark shuffles.
 #: One linked token's bytes end with the other's, so the vocabularies bound them, not the corpus.
 MOST_SENT_PAIRS = 2_000_000
@@ -79,9 +78,9 @@ def align_tokens(docs: DataFrame, byte_path: str, piece_path: str) -> DataFrame:
         bpe, model = byte_bpe.load(byte_path), load_pieces(piece_path)
         a_names, b_names = list(map(str, range(len(bpe.widths)))), list(map(str, range(len(model.widths))))
         for batch in batches:
-            texts = batch.column("text").to_pylist()
-            for begin, end in slices(texts, CHARS_AT_ONCE):
-                part = texts[begin:end]
+            for begin in range(0, batch.num_rows, TEXTS_AT_ONCE):
+                texts = batch.slice(begin, TEXTS_AT_ONCE)
+                part = texts.column("text").to_pylist()
                 ids, counts = bpe.encode([f" {text}" if text else "" for text in part], plain=True)
                 bounds = [0, *np.cumsum(counts).tolist()]
                 rows = []
@@ -97,8 +96,7 @@ def align_tokens(docs: DataFrame, byte_path: str, piece_path: str) -> DataFrame:
                     rows.append((len(a), len(b), len(a_cuts), hashlib.sha256(text.encode()).hexdigest(), *links))
                 types = [pa.int64()] * 3 + [pa.string()] + [pa.list_(pa.int32())] * 2
                 columns = [pa.array(column, kind) for column, kind in zip(zip(*rows, strict=True), types, strict=True)]
-                known = [batch.column(name).slice(begin, end - begin) for name in ("row", "doc_id")]
-                yield pa.RecordBatch.from_arrays([*known, *columns], names=[entry.split()[0] for entry in ALIGNED.split(", ")])
+                yield pa.RecordBatch.from_arrays([texts.column("row"), texts.column("doc_id"), *columns], names=[entry.split()[0] for entry in ALIGNED.split(", ")])
 
     texts = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
     return texts.mapInArrow(align, ALIGNED)
