@@ -11,7 +11,7 @@ from __future__ import annotations
 import hashlib
 from collections.abc import Iterator, Sequence
 from functools import lru_cache
-from itertools import accumulate
+from itertools import count
 from uuid import uuid4
 
 import numpy as np
@@ -21,10 +21,14 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from marketlens.llm import byte_bpe
+from marketlens.llm.piece_table import PieceTable
+from marketlens.llm.pieces import PACKED_BYTES, Spans, slices
 from marketlens.session import checkpoint_root
 
 #: Texts whose tokens a task holds at once.
 TEXTS_AT_ONCE = 256
+#: Token ids of known words that a worker keeps before it starts anew; a word's bytes are a few times as many.
+KEPT_IDS = 2_000_000
 #: Up to so many distinct id pairs are sent to every executor; beyond, Spark shuffles.
 #: One linked token's bytes end with the other's, so the vocabularies bound them, not the corpus.
 MOST_SENT_PAIRS = 2_000_000
@@ -32,17 +36,67 @@ ALIGNED = "row long, doc_id long, n_a long, n_b long, n_groups long, groups_sha2
 
 
 class PieceModel:
-    """A sentencepiece model and the bytes of each of its tokens."""
+    """A sentencepiece model that encodes each distinct word once.
+
+    A word is a run of blanks with what follows up to the next blank.  No token
+    may go on past the end of a word, so a text's tokens are those of its words.
+    """
 
     def __init__(self, path: str):
         self.processor = SentencePieceProcessor(model_file=path)
         self.token_bytes = [self._bytes(token) for token in range(self.processor.vocab_size())]
-        self.widths = list(map(len, self.token_bytes))
+        if any(b" " in piece.lstrip(b" ") for piece in self.token_bytes):
+            raise ValueError(f"{path} has tokens that span words")
+        self.widths = np.array(list(map(len, self.token_bytes)), dtype=np.int64)
+        #: What a blank at the end of a text becomes.
+        self._blank = self.processor.encode("a ")[len(self.processor.encode("a")) :]
+        self._known = PieceTable(self._encode_words)
 
     def _bytes(self, token: int) -> bytes:
         piece = self.processor.id_to_piece(token)
         return bytes([int(piece[3:5], 16)]) if self.processor.is_byte(token) else piece.replace("▁", " ").encode()
 
+    def _encode_words(self, words: list[bytes]) -> list[list[int]]:
+        """Token ids of words, whose first blank the model adds; none for a word that the model changes."""
+        found = self.processor.encode([word[1:].decode() for word in words], num_threads=1)
+        found = [self._blank if word == b" " else ids for ids, word in zip(found, words, strict=True)]
+        return [ids if b"".join(map(self.token_bytes.__getitem__, ids)) == word else [] for ids, word in zip(found, words, strict=True)]
+
+    def encode(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """All token ids of ``texts`` in one array, and the number of each text's ids.
+
+        Empty texts have none, nor have those whose tokens spell anything but a blank and the text.
+        """
+        streams, counts = [np.zeros(0, dtype=np.int32)], [np.zeros(0, dtype=np.int64)]
+        for begin, end in slices(texts):
+            spans = word_spans(texts[begin:end])
+            entries = self._known.entries(spans)
+            changed = np.concatenate([[0], np.cumsum(self._known.sizes[entries] == 0)])
+            ends = np.cumsum(spans.per_text)
+            kept = changed[ends] == changed[ends - spans.per_text]
+            entries = entries[np.repeat(kept, spans.per_text)]
+            lengths = self._known.sizes[entries]
+            ids_before = np.concatenate([[0], np.cumsum(lengths)])
+            streams.append(self._known.ids[np.repeat(self._known.starts[entries] - ids_before[:-1], lengths) + np.arange(ids_before[-1])])
+            counts.append(np.diff(ids_before[np.concatenate([[0], np.cumsum(spans.per_text * kept)])]))
+            if len(self._known.ids) > KEPT_IDS:
+                self._known = PieceTable(self._encode_words)
+        return np.concatenate(streams), np.concatenate(counts)
+
+
+def word_spans(texts: list[str]) -> Spans:
+    """The words of ``texts`` as places in their joined bytes, each text with a blank before it; empty texts have none."""
+    parts = [f" {text}".encode() if text else b"" for text in texts]
+    joined = b"".join(parts)
+    lengths = np.fromiter(map(len, parts), dtype=np.int64, count=len(parts))
+    ends = np.cumsum(lengths)
+    cut = np.frombuffer(joined, dtype=np.uint8) == ord(" ")
+    cut[1:] &= ~cut[:-1]
+    cut[(ends - lengths)[lengths > 0]] = True
+    begins = np.flatnonzero(cut)
+    per_text = np.diff(np.searchsorted(begins, np.concatenate([[0], ends])))
+    return Spans(joined + bytes(2 * PACKED_BYTES), begins, np.diff(np.append(begins, len(joined))), per_text)
+
 
 @lru_cache(maxsize=1)
 def load_pieces(path: str) -> PieceModel:
@@ -50,17 +104,29 @@ def load_pieces(path: str) -> PieceModel:
     return PieceModel(path)
 
 
-def common_cuts(a_ends: Sequence[int], b_ends: Sequence[int]) -> tuple[list[int], list[int]]:
+@lru_cache(maxsize=1)
+def token_names(a_size: int, b_size: int) -> np.ndarray:
+    """How ids are written, two names each: A's within a group and at its end, then B's; padded with zero bytes."""
+    return np.array([b"%d%s" % (token, sign) for size, signs in ((a_size, (b",", b"|")), (b_size, (b",", b";"))) for token in range(size) for sign in signs])
+
+
+def common_cuts(a_ends: Sequence[int], b_ends: Sequence[int]) -> tuple[np.ndarray, np.ndarray]:
     """Where both token lists are to be cut so that their slices cover the same bytes; the ends ascend strictly."""
-    a_at, b_at = dict(zip(a_ends, range(1, len(a_ends) + 1), strict=True)), dict(zip(b_ends, range(1, len(b_ends) + 1), strict=True))
+    a_at, b_at = dict(zip(a_ends, count(1))), dict(zip(b_ends, count(1)))
     common = sorted(a_at.keys() & b_at.keys())
-    return list(map(a_at.__getitem__, common)), list(map(b_at.__getitem__, common))
+    return tuple(np.fromiter(map(at.__getitem__, common), dtype=np.int64, count=len(common)) for at in (a_at, b_at))
 
 
-def group_text(a: Sequence[str], a_cuts: Sequence[int], b: Sequence[str], b_cuts: Sequence[int]) -> str:
-    """Groups as ``a1,a2|b1;a3|b2,b3``."""
-    cuts = zip([0, *a_cuts], a_cuts, [0, *b_cuts], b_cuts)
-    return ";".join([f"{','.join(a[i:j])}|{','.join(b[k:m])}" for i, j, k, m in cuts])
+def group_text(a: np.ndarray, a_cuts: np.ndarray, b: np.ndarray, b_cuts: np.ndarray, a_size: int, b_size: int) -> bytes:
+    """Groups as ``a1,a2|b1;a3|b2,b3``: the slices of both id lists in turn; the sizes are those of the vocabularies."""
+    a_names, b_names = 2 * a.astype(np.int64), 2 * (b.astype(np.int64) + a_size)
+    a_names[a_cuts - 1] += 1
+    b_names[b_cuts - 1] += 1
+    written = np.empty(len(a) + len(b), dtype=np.int64)
+    # Before a slice of A stand B's earlier slices, before one of B all of A's up to its own.
+    written[np.arange(len(a)) + np.repeat(np.append(0, b_cuts[:-1]), np.diff(a_cuts, prepend=0))] = a_names
+    written[np.arange(len(b)) + np.repeat(a_cuts, np.diff(b_cuts, prepend=0))] = b_names
+    return token_names(a_size, b_size)[written].tobytes().replace(b"\0", b"")[:-1]
 
 
 def align_tokens(docs: DataFrame, byte_path: str, piece_path: str) -> DataFrame:
@@ -76,27 +142,26 @@ def align_tokens(docs: DataFrame, byte_path: str, piece_path: str) -> DataFrame:
 
     def align(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         bpe, model = byte_bpe.load(byte_path), load_pieces(piece_path)
-        a_names, b_names = list(map(str, range(len(bpe.widths)))), list(map(str, range(len(model.widths))))
         for batch in batches:
             for begin in range(0, batch.num_rows, TEXTS_AT_ONCE):
                 texts = batch.slice(begin, TEXTS_AT_ONCE)
                 part = texts.column("text").to_pylist()
-                ids, counts = bpe.encode([f" {text}" if text else "" for text in part], plain=True)
-                bounds = [0, *np.cumsum(counts).tolist()]
-                rows = []
-                for at, b in enumerate(model.processor.encode(part, num_threads=1)):
-                    if not part[at] or b"".join(map(model.token_bytes.__getitem__, b)) != f" {part[at]}".encode():
-                        rows.append((0, 0, 0, "", [], []))
-                        continue
-                    own = ids[bounds[at] : bounds[at + 1]]
-                    a = own.tolist()
-                    a_cuts, b_cuts = common_cuts(np.cumsum(bpe.widths[own]).tolist(), list(accumulate(map(model.widths.__getitem__, b))))
-                    text = group_text(list(map(a_names.__getitem__, a)), a_cuts, list(map(b_names.__getitem__, b)), b_cuts)
-                    links = [[tokens[cut - 1] for cut in cuts] for tokens, cuts in ((a, a_cuts), (b, b_cuts))]
-                    rows.append((len(a), len(b), len(a_cuts), hashlib.sha256(text.encode()).hexdigest(), *links))
-                types = [pa.int64()] * 3 + [pa.string()] + [pa.list_(pa.int32())] * 2
-                columns = [pa.array(column, kind) for column, kind in zip(zip(*rows, strict=True), types, strict=True)]
-                yield pa.RecordBatch.from_arrays([texts.column("row"), texts.column("doc_id"), *columns], names=[entry.split()[0] for entry in ALIGNED.split(", ")])
+                b_ids, b_counts = model.encode(part)
+                a_ids, a_counts = bpe.encode([f" {text}" if held else "" for text, held in zip(part, b_counts, strict=True)], plain=True)
+                digests, cuts = [], [[np.zeros(0, dtype=np.int64)], [np.zeros(0, dtype=np.int64)]]
+                a_at, b_at = np.cumsum(a_counts) - a_counts, np.cumsum(b_counts) - b_counts
+                for a_begin, a_held, b_begin, b_held in zip(*(column.tolist() for column in (a_at, a_counts, b_at, b_counts)), strict=True):
+                    a, b = a_ids[a_begin : a_begin + a_held], b_ids[b_begin : b_begin + b_held]
+                    a_cuts, b_cuts = common_cuts(np.cumsum(bpe.widths[a]).tolist(), np.cumsum(model.widths[b]).tolist())
+                    text = group_text(a, a_cuts, b, b_cuts, len(bpe.widths), len(model.widths)) if a_held else b""
+                    digests.append(hashlib.sha256(text).hexdigest() if a_held else "")
+                    cuts[0].append(a_begin + a_cuts)
+                    cuts[1].append(b_begin + b_cuts)
+                groups = np.fromiter(map(len, cuts[0][1:]), dtype=np.int64, count=len(part))
+                bounds = pa.array(np.append(0, np.cumsum(groups)), pa.int32())
+                links = [pa.ListArray.from_arrays(bounds, pa.array(ids[np.concatenate(ends) - 1], pa.int32())) for ids, ends in zip((a_ids, b_ids), cuts, strict=True)]
+                columns = [texts.column("row"), texts.column("doc_id"), *map(pa.array, (a_counts, b_counts, groups, digests)), *links]
+                yield pa.RecordBatch.from_arrays(columns, names=[entry.split()[0] for entry in ALIGNED.split(", ")])
 
     texts = docs.select(F.monotonically_increasing_id().alias("row"), F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
     return texts.mapInArrow(align, ALIGNED)
