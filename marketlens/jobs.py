@@ -4,11 +4,13 @@ Every job takes ``(spark, base_dir)`` where ``base_dir`` holds the Parquet
 tables (``shop_orders.parquet``, ``wechat_payloads.parquet``, ...), applies
 the default parameters of its report, and returns a lazy DataFrame.  The
 operators they call take DataFrames and parameters, for use on any data.
+Reports on order exports first classify all lines and store the outcome.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,6 +25,7 @@ from marketlens.operators import reports, sales, sql, topics
 from marketlens.plans import content_upsert as cup
 from marketlens.plans import order_load
 from marketlens.plans import wechat_sync as wsync
+from marketlens.session import checkpoint_root
 from marketlens.sources import exports, sheets
 from marketlens.sources.tables import read_table
 from marketlens.sources.wechat import flatten_deliveries
@@ -422,7 +425,9 @@ def kol_components(spark: SparkSession, base_dir: str) -> DataFrame:
 
 # -------------------------------------------------------- order exports
 def _classified(spark: SparkSession, base_dir: str) -> order_load.Classified:
-    return order_load.classify(read_table(spark, base_dir, "export_lines"), _orders(spark, base_dir))
+    """All export lines with their verdicts, worked out once and stored below the checkpoint folder."""
+    path = f"{checkpoint_root(spark)}/classified-{uuid4().hex}"
+    return order_load.classify_once(spark, read_table(spark, base_dir, "export_lines"), _orders(spark, base_dir), path)
 
 
 def detect_platforms(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -458,10 +463,9 @@ def batch_history(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def upload_summary(spark: SparkSession, base_dir: str) -> DataFrame:
-    orders = _orders(spark, base_dir)
-    c = order_load.classify(read_table(spark, base_dir, "export_lines"), orders)
+    c = _classified(spark, base_dir)
     appended = c.candidates.filter(F.col("status") == "inserted")
-    return order_load.upload_summary(orders, appended, order_load.ledger(c))
+    return order_load.upload_summary(_orders(spark, base_dir), appended, order_load.ledger(c))
 
 
 def order_raw_rows(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -15,8 +15,8 @@ from uuid import uuid4
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlens.operators import sales
-from marketlens.plans import content_upsert, order_load, purge, store, upload_errors, warehouse, wechat_sync
+from marketlens.operators import persons, sales
+from marketlens.plans import content_upsert, order_load, purge, restate, store, upload_errors, warehouse, wechat_sync
 from marketlens.session import checkpoint_root
 from marketlens.sources import files
 from marketlens.sources.exports import ORDER_COLUMNS
@@ -112,6 +112,23 @@ def build_warehouse(spark: SparkSession, base_dir: str) -> DataFrame:
     return warehouse.build_warehouse(spark, read_table(spark, base_dir, "export_lines"), orders, _new_folder(spark, "warehouse"), 0)
 
 
+def restate_orders(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write all orders, those of the exports included, with their newest exported amounts; every change."""
+    root = _new_folder(spark, "restatement")
+    orders = read_table(spark, base_dir, "shop_orders")
+    classified = order_load.classify_once(spark, read_table(spark, base_dir, "export_lines"), orders, f"{root}/_staging")
+    added = classified.candidates.where(F.col("status") == "inserted").withColumn("id", F.lit(None).cast("bigint"))
+    columns = order_load.ORDER_TABLE_COLUMNS
+    stored = orders.select(*columns).unionByName(added.select(*columns))
+    return restate.changes(restate.write_restated(stored, classified.candidates, f"{root}/orders", 0))
+
+
+def merge_customers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write every stored order with its person; new customers per month and shop, and how many of them were known."""
+    path = store.write_version(persons.with_persons(read_table(spark, base_dir, "shop_orders")), _new_folder(spark, "persons"), 0)
+    return persons.new_customers(spark.read.parquet(path))
+
+
 def clear_orders(spark: SparkSession, base_dir: str) -> DataFrame:
     """Load every export, then empty the order tables and the audit log; rows of each table before and after."""
     root = _new_folder(spark, "clearing")

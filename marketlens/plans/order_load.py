@@ -11,8 +11,8 @@ The load classifies every source line once:
 
 The per-line classes drive every output: appended orders, lineage rows with
 a content hash, rejected lines with their reason, the customer dimension
-and one ledger row per file.  The whole load is one lazy plan; :func:`load`
-persists the classification once and writes each table from it.
+and one ledger row per file.  :func:`classify` is one lazy plan;
+:func:`classify_once` writes its steps, and loads and reports start from them.
 """
 
 from __future__ import annotations
@@ -20,7 +20,6 @@ from __future__ import annotations
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -55,32 +54,27 @@ class Classified:
     manifest: DataFrame  # one row per file
     candidates: DataFrame  # validated order candidates with status
     verdicts: DataFrame  # one row per source line of ok files, with its class
-    narrow: DataFrame  # narrow per-line order fields the candidates derive from
 
 
-def classify(export_lines: DataFrame, stored_orders: DataFrame | Callable[[DataFrame], DataFrame], cache: bool = False) -> Classified:
+def classify(
+    export_lines: DataFrame,
+    stored_orders: DataFrame | Callable[[DataFrame], DataFrame],
+    keep: Callable[[DataFrame, str], DataFrame] = lambda step, name: step,
+) -> Classified:
     """Detect, normalise, validate and deduplicate one set of landed files.
 
     ``stored_orders`` may be a function that is given the lines' order ids and
-    returns at least those that are stored.
-
-    With ``cache``, the narrow per-line projection (the only step that reads
-    the wide ``cells`` maps for classification) is persisted, so the outputs
-    of one load all derive from a single pass over the lines.
+    returns at least those that are stored.  ``keep`` is given each step and its
+    name, and returns what the next steps start from, such as a written copy.
     """
-    manifest = exports.detect_platforms(export_lines)
-    narrow = exports.order_lines(exports.detected_lines(export_lines, manifest))
-    if cache:
-        narrow = narrow.persist(StorageLevel.MEMORY_AND_DISK)
+    manifest = keep(exports.detect_platforms(export_lines), "manifest")
+    narrow = keep(exports.order_lines(exports.detected_lines(export_lines, manifest)), "lines")
     validated = exports.validate_candidates(exports.normalize_orders(narrow))
     stored = stored_orders(narrow.select("order_id")) if callable(stored_orders) else stored_orders
-    candidates = dedup_orders(validated, stored)
-    verdicts = exports.line_verdicts(narrow, validated)
-    status = candidates.select(*FILE_KEY, "group_key", "status")
-    verdicts = verdicts.join(status, [*FILE_KEY, "group_key"], "left").withColumn(
-        "line_class", F.when(~F.col("valid"), "invalid").otherwise(F.col("status"))
-    )
-    return Classified(export_lines, manifest, candidates, verdicts, narrow)
+    candidates = keep(dedup_orders(validated, stored), "candidates")
+    verdicts = exports.line_verdicts(narrow, candidates, "status")
+    line_class = F.when(~F.col("valid"), "invalid").otherwise(F.col("status"))
+    return Classified(export_lines, manifest, candidates, keep(verdicts.withColumn("line_class", line_class), "verdicts"))
 
 
 def _with_payload(verdict_rows: DataFrame, lines: DataFrame) -> DataFrame:
@@ -337,7 +331,7 @@ def load(
     """
     stored = stored_orders_view(spark, base_orders, root, before=batch_id)
     ids = StoredIds(spark, root, stored, live_batches(spark, root, before=batch_id))
-    c = stage(spark, classify(export_lines, ids.among, cache=True), f"{root}/_staging/v={batch_id}")
+    c = classify_once(spark, export_lines, ids.among, f"{root}/_staging/v={batch_id}")
     new_orders = inserted_orders(c, ids.last())
     paths = {
         "orders": store.write_version(new_orders, f"{root}/orders", batch_id),
@@ -357,27 +351,19 @@ def load(
     return paths
 
 
-def stage(spark: SparkSession, c: Classified, path: str) -> Classified:
-    """Write the classification of one batch and continue from the written copy.
+def classify_once(spark: SparkSession, export_lines: DataFrame, stored_orders: DataFrame | Callable[[DataFrame], DataFrame], path: str) -> Classified:
+    """Classify all lines and write each step below ``path``; the next step starts from the written copy.
 
-    This cuts the lineage once per batch: every output is then planned over
-    three small scans instead of the whole classification, and a lost
-    executor never forces the classification to run again.  Rewriting the
-    same batch replaces the same folder.
+    The wide lines are read once to detect platforms and once for their fields;
+    all outputs are planned over small tables, and a lost executor never forces
+    earlier steps to run again.  Running again replaces the same folders.
     """
-    try:
-        c.manifest.write.mode("overwrite").parquet(f"{path}/manifest")
-        c.candidates.write.mode("overwrite").parquet(f"{path}/candidates")
-        c.verdicts.write.mode("overwrite").parquet(f"{path}/verdicts")
-    finally:
-        c.narrow.unpersist()
-    return Classified(
-        c.lines,
-        spark.read.parquet(f"{path}/manifest"),
-        spark.read.parquet(f"{path}/candidates"),
-        spark.read.parquet(f"{path}/verdicts"),
-        spark.read.parquet(f"{path}/candidates").limit(0),
-    )
+
+    def written(step: DataFrame, name: str) -> DataFrame:
+        step.write.mode("overwrite").parquet(f"{path}/{name}")
+        return spark.read.parquet(f"{path}/{name}")
+
+    return classify(export_lines, stored_orders, written)
 
 
 def upload_report(ledger_rows: DataFrame, rejects: DataFrame) -> DataFrame:

@@ -301,17 +301,16 @@ def validate_candidates(candidates: DataFrame) -> DataFrame:
     return candidates.withColumn("reason", rejection_reason()).withColumn("valid", F.col("reason").isNull())
 
 
-def line_verdicts(lines: DataFrame, validated: DataFrame) -> DataFrame:
-    """Every source line with its candidate's verdict and order id.
+def line_verdicts(lines: DataFrame, validated: DataFrame, *more: str) -> DataFrame:
+    """Every source line with its candidate's verdict, order id and ``more`` columns.
 
     Youzan and Tmall candidates are lines already; JD lines get the verdict
     of their order group through an equi-join on the group key.
     """
-    cols = [*LINE_KEY, "platform", "order_id", "valid", "reason", "group_key"]
+    verdict = ["platform", "order_id", "valid", "reason", *more]
+    cols = [*LINE_KEY, *verdict, "group_key"]
     single = validated.filter(F.col("platform") != "jd").select(*cols)
     jd_lines = lines.filter(F.col("platform") == "jd").select(*LINE_KEY, "group_key")
-    jd_verdicts = validated.filter(F.col("platform") == "jd").select(
-        *FILE_KEY, "group_key", "platform", "order_id", "valid", "reason"
-    )
+    jd_verdicts = validated.filter(F.col("platform") == "jd").select(*FILE_KEY, "group_key", *verdict)
     jd = jd_lines.join(jd_verdicts, [*FILE_KEY, "group_key"]).select(*cols)
     return single.unionByName(jd)
