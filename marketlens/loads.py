@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlens.operators import persons, sales
-from marketlens.plans import content_upsert, order_load, purge, restate, store, upload_errors, warehouse, wechat_sync
+from marketlens.plans import content_upsert, content_warehouse, order_load, purge, restate, store, upload_errors, warehouse, wechat_sync
 from marketlens.session import checkpoint_root
 from marketlens.sources import files
 from marketlens.sources.exports import ORDER_COLUMNS
@@ -112,6 +112,12 @@ def build_warehouse(spark: SparkSession, base_dir: str) -> DataFrame:
     return warehouse.build_warehouse(spark, read_table(spark, base_dir, "export_lines"), orders, _new_folder(spark, "warehouse"), 0)
 
 
+def build_content_warehouse(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Load the content of all channels and write posts, snapshots and daily gains; what each account gained per day."""
+    payloads, sheets = (read_table(spark, base_dir, name) for name in ("wechat_payloads", "sheet_rows"))
+    return content_warehouse.build_content_warehouse(spark, payloads, sheets, _new_folder(spark, "content-warehouse"), 0)
+
+
 def restate_orders(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write all orders, those of the exports included, with their newest exported amounts; every change."""
     root = _new_folder(spark, "restatement")
