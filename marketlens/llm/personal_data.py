@@ -41,6 +41,9 @@ FORMATS = (
 IDENTIFIER = r"(?<![A-Za-z0-9_-])(?=[A-Za-z_-]*+[0-9])[A-Za-z0-9_-]{6,}+"
 #: What access keys and tokens look like: long hexadecimal numbers, and long mixtures of letters and digits.
 KEY = "^(?:(?=.*[a-f])[0-9a-f]{32,}|(?=.*[A-F])[0-9A-F]{32,}|(?=.*[a-z])(?=.*[A-Z])[A-Za-z0-9_-]{20,}|(?=.*[A-Z])[A-Z0-9]{20,})$"
+#: Letters of all scripts, with the marks that belong to them.
+LETTER = r"\p{L}\p{M}"
+WORD = f"[{LETTER}]+"
 #: Characters before an identifier that are searched for its pattern.
 CONTEXT_CHARS = 60
 #: What a pattern must reach: distinct known values, and their share among the values that it introduces.
@@ -80,10 +83,11 @@ def _patterns(before: Column) -> Column:
 
     Digits and signs between the two words are left out.  A single word counts
     only before ``=``, ``:`` or ``#``, as in ``token = "``; blanks do not matter.
+    Words are of any script.
     """
     lower = F.lower(before)
-    words = F.trim(F.regexp_replace(F.regexp_extract(lower, r"([^\W\d_]+)\W+([^\W\d_]+)\W*$", 0), r"[\W\d_]+", " "))
-    assigned = F.regexp_replace(F.regexp_extract(lower, r"[^\W\d_]+[^\w=:#]*[=:#]\W*$", 0), r"\s+", "")
+    words = F.trim(F.regexp_replace(F.regexp_extract(lower, rf"({WORD})[^{LETTER}]+({WORD})[^{LETTER}]*$", 0), f"[^{LETTER}]+", " "))
+    assigned = F.regexp_replace(F.regexp_extract(lower, rf"{WORD}[^{LETTER}=:#：＝]*[=:#：＝][^{LETTER}]*$", 0), r"[\s\u3000]+", "")
     return F.filter(F.array(words, assigned), lambda pattern: pattern != "")
 
 

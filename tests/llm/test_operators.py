@@ -120,6 +120,14 @@ def test_context_search_goes_on_from_what_it_finds(spark):
     assert [added[n] for n in range(72, 79)] == [[("key", 14, 54)]] * 6 + [[("key", 15, 24)]]
 
 
+@pytest.mark.parametrize("context", ["mi número", "номер телефона", "कृपया संख्या", "我的电话：", "téléphone ="])
+def test_contexts_of_all_scripts(spark, context):
+    # Made-up numbers.
+    rows = [(n, f"{context} +49 30 555 01{n:03d}") for n in range(30)] + [(99, f"{context} AB12-3456"), (98, "mi numero AB12-3456")]
+    added = {row.doc_id: [span.kind for span in row.added] for row in personal_data.find_personal_data(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert (added[99], added[98]) == (["phone"], [])
+
+
 def test_context_with_few_known_identifiers_names_none(spark):
     # Made-up numbers: a third of what follows the two words are phone numbers.
     rows = [(n, f"please see page +49 30 555 01{n:03d} now" if n % 3 == 0 else f"please see page AB12-{n:04d} now") for n in range(60)]
@@ -145,7 +153,7 @@ def test_licence_notice_with_changed_words(spark):
 def test_url_rules(spark):
     urls = ["http://a.example.net/en/1", "https://example.NET/en", "http://xexample.com/de/", "http://b.example.com/de/2?x=/", "http://w.org/fr/#a", "http://w.org?/fr/", "http://net/", "http://net", "no scheme/net/", None, "", "https://cheap-pills.w.org/en/"]
     pages = spark.createDataFrame(list(enumerate(urls)), "page_id long, url string")
-    rules = {rule.name: rule.verdict for rule in url_rules.SITE_RULES}
+    rules = {rule: verdict for verdict, rule in map(str.split, url_rules.SITE_RULES)}
     found = {row.page_id: row for row in url_rules.judge_urls(pages).collect()}
     for page, url in enumerate(urls):
         row, (host, path, rule) = found[page], plain.url_verdict(url, rules)
@@ -155,6 +163,18 @@ def test_url_rules(spark):
     assert url_rules.judge_urls(pages.where("false")).count() == 0
 
 
+@pytest.mark.parametrize("broadcast", [0, 100_000])
+def test_hundreds_of_url_rules(spark, monkeypatch, broadcast):
+    monkeypatch.setattr(url_rules, "BROADCAST_RULES", broadcast)
+    sites = [f"{a}.{b}/{path}" for a in ("shop", "a-b", "x1", "bücher", "q.e") for b in ("com", "org", "co.uk") for path in ("", "en/", "en/new", "E", "a.b/(c", "\\E/")]
+    rules = {site: ("block", "allow")[n % 2] for n, site in enumerate([*sites, *(f"host{n}.net/" for n in range(300)), "日本/"])}
+    urls = [f"http://{prefix}{site}{end}" for n, site in enumerate(rules) for prefix, end in [("", ""), ("www.", "x?y"), ("my", "")][: 1 + (n < 100) * 2]]
+    table = url_rules.rule_table(spark, ["# made-up rules", "", *(f"{verdict}  {site}" for site, verdict in rules.items())])
+    found = url_rules.judge_urls(spark.createDataFrame(list(enumerate(urls)), "page_id long, url string"), table, otherwise="none").collect()
+    expected = [plain.url_verdict(url, rules)[2] for url in urls]
+    assert {row.page_id: (row.rule, row.verdict) for row in found} == {page: (rule, rules.get(rule, "none")) for page, rule in enumerate(expected)}
+
+
 def test_every_page_row_gets_a_verdict(spark):
     rows = [(1, "http://w.org/a?x=1"), (1, "http://w.org/a?x=2"), (1, "http://w.org/a?x=2"), (None, None), (None, None)]
     found = url_rules.judge_urls(spark.createDataFrame(rows, "page_id long, url string"))
