@@ -498,9 +498,9 @@ ORDER BY revenue DESC, platform
 
 
 def run_sql(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The console's revenue-per-platform example through the read-only SQL path."""
+    """The console's revenue-per-platform example, run within five minutes and logged below the checkpoint folder."""
     tables = {"shop_orders": _orders(spark, base_dir)}
-    return sql.run_sql(spark, REVENUE_BY_PLATFORM_SQL, tables, max_rows=sql.DEFAULT_LIMIT)
+    return sql.run_logged(spark, REVENUE_BY_PLATFORM_SQL, tables, f"{checkpoint_root(spark)}/console-log", seconds=300)
 
 
 # ------------------------------------------- reports added beyond the list

@@ -12,6 +12,8 @@ per-customer work is bounded by the calendar, not by order volume.
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -28,6 +30,8 @@ from marketlens.operators.common import (
 
 SEGMENTS = ("new", "old")
 BUCKETS = ("1", "2", "3", "4+")
+#: Months that one integer holds.
+MONTH_BITS = 62
 
 
 def _customer_days(orders: DataFrame, platform: str | None, start, end) -> DataFrame:
@@ -200,46 +204,57 @@ def purchase_frequency(
     )
 
 
+def customer_months(orders: DataFrame, begin: dt.date, end: dt.date) -> DataFrame:
+    """Rows (customer_key, first, months): the first order month, counted from ``begin``, and the months from it on.
+
+    ``months`` has a bit for each month with an order, the first month's being
+    the lowest; it reaches 36 months or more.  No order may lie outside
+    ``begin`` and ``end``; those without a date are left out.
+    """
+    span = (end.year - begin.year) * 12 + end.month - begin.month + 1
+    month = (F.year("order_date") * 12 + F.month("order_date") - (begin.year * 12 + begin.month)).cast("int")
+    dated = orders.filter(F.col("order_date").isNotNull()).select("customer_key", month.alias("month"))
+    words = [f"w{n}" for n in range(-(-span // MONTH_BITS))]
+    held = [F.bit_or(F.expr(f"CASE WHEN month DIV {MONTH_BITS} = {n} THEN shiftleft(1L, month % {MONTH_BITS}) ELSE 0L END")).alias(word) for n, word in enumerate(words)]
+    customers = dated.groupBy("customer_key").agg(F.min("month").alias("first"), *held)
+    at, places = f"array({', '.join(words)}, 0L)[first DIV {MONTH_BITS}%s]", f"first % {MONTH_BITS}"
+    months = f"shiftright({at % ''}, {places}) | shiftleft({at % ' + 1'}, {MONTH_BITS} - {places})"
+    return customers.select("customer_key", "first", F.expr(months).alias("months"))
+
+
 def _cohort_cells(
     orders: DataFrame, start: DateLike, end: DateLike, platform: str | None, max_offset: int
 ) -> DataFrame:
     """One row per cohort and offset 0..max_offset with size, active and repeat counts.
 
-    One aggregate per customer gathers its distinct order months (at most
-    one per calendar month, combined on the map side); its cohort is the
-    first of them and its first repeat the second.  Exploding the months
-    gives every (cohort, offset) activity, and one small aggregate counts
-    active customers and first repeats per cell.  Every customer is active
-    at offset 0, so that count is the cohort size.  Cells after the latest
-    order month of the platform-filtered data are flagged ``censored``.
+    One hash aggregate per customer keeps the first order month and all months
+    as bits of a few integers.  The bits from the first month on, as far as
+    ``max_offset``, fit into one integer, so customers of a cohort with the
+    same months are then counted together.  Every customer is active at offset
+    0, so that count is the cohort size.  Cells after the latest order month of
+    the platform-filtered data are flagged ``censored``.
     """
     if not 1 <= max_offset <= 36:
         raise ValueError("max_offset must be between 1 and 36")
     s, e = check_range(start, end)
     scoped = filter_orders(orders, platform=platform)
-    months = scoped.groupBy("customer_key").agg(
-        F.array_sort(F.collect_set(F.trunc("order_date", "month"))).alias("months")
+    # The span of the data says how many integers hold all months.
+    earliest, latest = scoped.agg(F.min("order_date"), F.max("order_date")).first()
+    begin = (earliest or dt.date(1970, 1, 1)).replace(day=1)
+    customers = customer_months(scoped, begin, latest or begin).select(
+        F.add_months(F.lit(begin), F.col("first")).alias("cohort"), F.col("months").bitwiseAND(2 ** (max_offset + 1) - 1).alias("months")
     )
-    per_customer = months.select(
-        F.get("months", 0).alias("cohort"), F.get("months", 1).alias("repeat"), F.explode("months").alias("month")
-    ).filter(in_range("cohort", s, e))
-    offset = ((F.year("month") - F.year("cohort")) * 12 + F.month("month") - F.month("cohort")).cast("int")
-    counts = (
-        per_customer.withColumn("offset", offset)
-        .filter(F.col("offset") <= max_offset)
-        .groupBy("cohort", "offset")
-        .agg(
-            F.count(F.lit(1)).alias("active"),
-            F.count(F.when(F.col("month") == F.col("repeat"), F.lit(1))).alias("first_repeats"),
-        )
+    alike = customers.filter(in_range("cohort", s, e)).groupBy("cohort", "months").agg(F.count(F.lit(1)).alias("customers"))
+    cells = alike.withColumn("offset", F.explode(F.sequence(F.lit(0), F.lit(max_offset)))).filter("getbit(months, offset) = 1")
+    # The first repeat is the month with only the cohort's own month before it.
+    is_repeat = F.expr("offset > 0 AND months & (shiftleft(1L, offset) - 1) = 1")
+    counts = cells.groupBy("cohort", "offset").agg(
+        F.sum("customers").alias("active"), F.sum(F.when(is_repeat, F.col("customers")).otherwise(0)).alias("first_repeats")
     )
     sizes = counts.filter(F.col("offset") == 0).select("cohort", F.col("active").alias("cohort_size"))
     grid = sizes.select("cohort", "cohort_size", F.explode(F.sequence(F.lit(0), F.lit(max_offset))).alias("offset"))
     cells = grid.join(counts, ["cohort", "offset"], "left").na.fill(0, ["active", "first_repeats"])
-    horizon = scoped.agg(F.trunc(F.max("order_date"), "month").alias("horizon"))
-    cells = with_scalars(cells, horizon).withColumn(
-        "censored", F.add_months("cohort", F.col("offset")) > F.col("horizon")
-    )
+    cells = cells.withColumn("censored", F.add_months("cohort", F.col("offset")) > F.lit(latest or begin))
     running = Window.partitionBy("cohort").orderBy("offset").rowsBetween(Window.unboundedPreceding, 0)
     return cells.withColumn("repeated", F.sum("first_repeats").over(running))
 

@@ -3,23 +3,24 @@
 A query is parsed by Spark's own parser before anything runs; only plans
 made of relational query nodes pass, so INSERT, CREATE, SET, CACHE and any
 other command is refused (also when hidden behind WITH).  The result gets
-an outer row limit, a query asking for more rows is refused, and
-:func:`collect_with_timeout` cancels a run that takes too long.  This
+an outer row limit, a query asking for more rows is refused, and one that
+takes too long is cancelled; :func:`run_logged` also logs it.  This
 prevents accidents; it is not a security sandbox.  The parser check uses
 the classic (non-Connect) session.
 """
 
 from __future__ import annotations
 
+import datetime as dt
 import threading
 import uuid
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, Row, SparkSession
-from pyspark.sql import functions as F
 
 DEFAULT_LIMIT = 5000
 DEFAULT_TIMEOUT_S = 10.0
+LOG_SCHEMA = "started_at timestamp_ntz, sql string, row_count bigint, error string"
 
 # Logical plan nodes a read-only query may contain.
 QUERY_NODES = frozenset(
@@ -118,21 +119,57 @@ def run_sql(
     return spark.sql(query).limit(max_rows)
 
 
+class QueryTimeout(TimeoutError):
+    """A query was cancelled because it took too long."""
+
+
 def collect_with_timeout(df: DataFrame, seconds: float = DEFAULT_TIMEOUT_S) -> list[Row]:
-    """Collect a bounded result, cancelling its jobs after ``seconds``."""
+    """Collect a bounded result, or cancel its jobs after ``seconds`` and raise :class:`QueryTimeout`."""
     sc = df.sparkSession.sparkContext
-    group = f"sql-{uuid.uuid4().hex}"
-    # jobs started by this thread join the group; the timer cancels the group
-    sc.setJobGroup(group, "read-only console query", interruptOnCancel=True)
-    timer = threading.Timer(seconds, lambda: sc.cancelJobGroup(group))
+    tag = f"sql-{uuid.uuid4().hex}"
+    late = threading.Event()
+
+    def cancel() -> None:
+        late.set()
+        sc.cancelJobsWithTag(tag)
+
+    # jobs started by this thread carry the tag
+    sc.addJobTag(tag)
+    timer = threading.Timer(seconds, cancel)
     timer.start()
     try:
         return df.collect()
+    except Exception as exc:
+        if late.is_set():
+            raise QueryTimeout(f"the query took more than {seconds:g} seconds") from exc
+        raise
     finally:
         timer.cancel()
-        sc.setLocalProperty("spark.jobGroup.id", None)
+        sc.removeJobTag(tag)
 
 
-def query_log(spark: SparkSession, query: str, result: DataFrame) -> DataFrame:
-    """One log row for a query: its text and the number of rows it returned."""
-    return result.agg(F.count(F.lit(1)).alias("row_count")).select(F.lit(query).alias("sql"), "row_count")
+def run_logged(
+    spark: SparkSession,
+    query: str,
+    tables: Mapping[str, DataFrame],
+    log: str,
+    max_rows: int = DEFAULT_LIMIT,
+    seconds: float = DEFAULT_TIMEOUT_S,
+) -> DataFrame:
+    """Run one read-only query once, within its time, and append what became of it to the table at ``log``.
+
+    The log gets the text of every query, with the rows it returned or the kind
+    of error that ended it: refused, too slow or failed queries are logged too.
+    """
+    started = dt.datetime.now()
+    rows, error = None, None
+    try:
+        result = run_sql(spark, query, tables, max_rows)
+        rows = collect_with_timeout(result, seconds)
+        return spark.createDataFrame(rows, result.schema)
+    except Exception as exc:
+        error = type(exc).__name__
+        raise
+    finally:
+        entry = (started, query, None if rows is None else len(rows), error)
+        spark.createDataFrame([entry], LOG_SCHEMA).coalesce(1).write.mode("append").parquet(log)

@@ -90,8 +90,18 @@ def test_console_runs_reads_with_a_limit(spark):
     o = orders(spark, [{"customer_key": str(i), "order_date": "2025-01-01", "price": 1} for i in range(20)])
     out = sql.run_sql(spark, "WITH t AS (SELECT * FROM shop_orders) SELECT customer_key FROM t", {"shop_orders": o}, max_rows=7)
     assert len(sql.collect_with_timeout(out, 60)) == 7
-    log = sql.query_log(spark, "q", out).first()
-    assert log["row_count"] == 7
+
+
+def test_console_logs_text_rows_and_errors(spark, scratch):
+    tables = {"shop_orders": orders(spark, [{"customer_key": str(i), "order_date": "2025-01-01", "price": i} for i in range(4)])}
+    good, slow, refused = "SELECT customer_key FROM shop_orders ORDER BY price DESC", "SELECT sum(id % 7) FROM range(1000000000000)", "DROP TABLE shop_orders"
+    assert [r[0] for r in sql.run_logged(spark, good, tables, f"{scratch}/log", max_rows=3).collect()] == ["3", "2", "1"]
+    with pytest.raises(sql.QueryTimeout):
+        sql.run_logged(spark, slow, tables, f"{scratch}/log", seconds=2)
+    with pytest.raises(sql.ReadOnlyViolation):
+        sql.run_logged(spark, refused, tables, f"{scratch}/log")
+    log = spark.read.parquet(f"{scratch}/log").orderBy("started_at").collect()
+    assert [(r["sql"], r["row_count"], r["error"]) for r in log] == [(good, 3, None), (slow, None, "QueryTimeout"), (refused, None, "ReadOnlyViolation")]
 
 
 def test_console_timeout_cancels_a_long_query(spark):
@@ -100,6 +110,6 @@ def test_console_timeout_cancels_a_long_query(spark):
     # an aggregate over a very long generated range runs far longer than the limit
     slow = spark.range(0, 10**12, 1, 8).selectExpr("sum(id % 7) AS s")
     start = time.monotonic()
-    with pytest.raises(Exception):
+    with pytest.raises(sql.QueryTimeout):
         sql.collect_with_timeout(slow, 2)
     assert time.monotonic() - start < 60

@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+from random import Random
+
+import pytest
+
 from marketlens.operators import retention
 from tests.rows import orders
 
@@ -78,6 +82,24 @@ def test_cohorts_with_censoring(spark):
     assert {r["cohort_month"]: r["cohort_size"] for r in out} == {"2024-10": 4, "2024-12": 1}
 
 
+def test_cohorts_over_many_years_match_plain_counts(spark):
+    # Orders lie up to 12 years apart, so that a customer's months take several integers.
+    random = Random(5)
+    months = {f"c{n}": {random.choice([0, 60, 61, 62, 63, 123, 124]) + random.choice([0, 1, 2, 35, 36, 37]) for _ in range(random.randint(1, 5))} for n in range(60)}
+    rows = [{"customer_key": key, "order_date": f"{2010 + month // 12}-{month % 12 + 1:02d}-28"} for key, held in months.items() for month in held for _ in range(2)]
+    got = {(r["cohort_month"], r["month_offset"]): r for r in retention.cohort_report(orders(spark, [*rows, {"customer_key": "undated", "order_date": None}]), max_offset=36).collect()}
+    latest = max(map(max, months.values()))
+    for first in {min(held) for held in months.values()}:
+        cohort = [sorted(held) for held in months.values() if min(held) == first]
+        for offset in range(37):
+            row = got.pop((f"{2010 + first // 12}-{first % 12 + 1:02d}", offset))
+            active = sum(first + offset in held for held in cohort) / len(cohort)
+            repeated = sum(len(held) > 1 and held[1] <= first + offset for held in cohort) / len(cohort)
+            expected = (pytest.approx(active, abs=1e-4), pytest.approx(repeated, abs=1e-4)) if first + offset <= latest else (None, None)
+            assert (row["cohort_size"], row["retention"], row["cumulative"]) == (len(cohort), *expected)
+    assert not got
+
+
 def test_late_order_moves_customer_to_earlier_cohort(spark):
     rows = [{"customer_key": "A", "order_date": "2025-06-15"}, {"customer_key": "A", "order_date": "2025-05-01"}]
     out = retention.cohort_retention(orders(spark, rows), max_offset=1).collect()
