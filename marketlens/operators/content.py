@@ -166,22 +166,15 @@ def conversion_funnel(rated: DataFrame) -> DataFrame:
 def top_posts(rated: DataFrame, k: int = 10, profile: Profile = XHS) -> DataFrame:
     """Top ``k`` XHS posts by impressions, followers, click rate and qualified rates."""
     q = qualified(profile)
-    rankings = (
-        ("impressions", F.col("impressions").cast("double"), F.lit(True)),
-        ("new_followers", F.col("new_followers").cast("double"), F.lit(True)),
-        ("click_rate", F.col("cover_click_rate"), F.col("impressions") >= 100),
-        ("collect_rate", F.col("collect_rate"), q),
-        ("follower_rate", F.col("follower_rate"), q),
-    )
-    ties = [F.col("account_id").asc(), F.col("title").asc(), F.col("publish_date").asc()]
-    out = None
-    for name, value, cond in rankings:
-        candidates = rated.filter(cond).select("account_id", "title", "publish_date", value.alias("value"))
-        ranked = top_k(candidates, [F.col("value").desc(), *ties], k).select(
-            F.lit(name).alias("ranking"), F.col("rank").cast("int"), "account_id", "title", "publish_date", "value"
-        )
-        out = ranked if out is None else out.unionByName(ranked)
-    return out
+    rankings = {
+        "impressions": (F.col("impressions"), F.lit(True)),
+        "new_followers": (F.col("new_followers"), F.lit(True)),
+        "click_rate": (F.col("cover_click_rate"), F.col("impressions") >= 100),
+        "collect_rate": (F.col("collect_rate"), q),
+        "follower_rate": (F.col("follower_rate"), q),
+    }
+    keys = ["account_id", "title", "publish_date"]
+    return rank_posts(rated, rankings, [F.col(key).asc() for key in keys], keys, k)
 
 
 def rate_histogram(
@@ -222,10 +215,19 @@ def rate_quadrants(
     """
     cond = scope if scope is not None else qualified(profile)
     scoped = rated.filter(cond)
-    means = scoped.agg(F.avg(x[0]).alias("_mx"), F.avg(y[0]).alias("_my"))
-    first = F.when(F.col(x[0]) >= F.col("_mx"), f"high_{x[1]}").otherwise(f"low_{x[1]}")
-    second = F.when(F.col(y[0]) >= F.col("_my"), f"high_{y[1]}").otherwise(f"low_{y[1]}")
-    return with_scalars(scoped, means).select(*keys, F.concat_ws("_", first, second).alias("quadrant"))
+    # A rate reaches the mean if the count times the rate reaches the sum.  In decimals that is exact, so
+    # equal rates are never below their own mean.
+    exact = {rate: F.col(rate).cast("decimal(20,10)") for rate in (x[0], y[0])}
+    sums = scoped.agg(
+        *[f(exact[rate]).alias(f"_{name}_{at}") for at, rate in (("x", x[0]), ("y", y[0])) for name, f in (("sum", F.sum), ("count", F.count))]
+    )
+
+    def side(at: str, rate: str, label: str) -> Column:
+        reached = exact[rate] * F.col(f"_count_{at}").cast("decimal(17,0)") >= F.col(f"_sum_{at}")
+        return F.when(reached, f"high_{label}").otherwise(f"low_{label}")
+
+    quadrant = F.concat_ws("_", side("x", *x), side("y", *y))
+    return with_scalars(scoped, sums).select(*keys, quadrant.alias("quadrant"))
 
 
 def _has_genre() -> Column:
@@ -291,24 +293,20 @@ def rank_posts(
 ) -> DataFrame:
     """Top ``k`` posts per ranking (optionally per ``by`` group).
 
-    ``rankings`` maps a name to (value, filter).  Each ranking is a
-    per-group top-k window over the filtered posts; Spark plans it as a
-    group limit, so only ``k`` rows per group and task reach the shuffle.
+    ``rankings`` maps a name to (value, filter).  Every post becomes a row for
+    each ranking that it enters, so the posts are built once for all of them;
+    Spark plans the window as a group limit, and only ``k`` rows per group and
+    task reach the shuffle.  ``ties`` may use ``keys`` only.
     """
-    out = None
-    for name, (value, cond) in rankings.items():
-        candidates = rated.filter(cond).select(*([by] if by else []), *keys, value.cast("double").alias("value"))
-        order = [F.col("value").desc(), *ties]
-        if by:
-            w = Window.partitionBy(by).orderBy(*order)
-            ranked = candidates.withColumn("rank", F.row_number().over(w)).filter(F.col("rank") <= k)
-        else:
-            ranked = top_k(candidates, order, k)
-        ranked = ranked.select(
-            F.lit(name).alias("ranking"), *([by] if by else []), F.col("rank").cast("int").alias("rank"), *keys, "value"
-        )
-        out = ranked if out is None else out.unionByName(ranked)
-    return out
+    groups = ["ranking", *([by] if by else [])]
+    entries = [
+        F.when(cond, F.struct(F.lit(name).alias("ranking"), value.cast("double").alias("value")))
+        for name, (value, cond) in rankings.items()
+    ]
+    stacked = rated.select(*groups[1:], *keys, F.explode(F.array(*entries)).alias("_entry")).filter("_entry IS NOT NULL")
+    order = Window.partitionBy(*groups).orderBy(F.col("value").desc(), *ties)
+    ranked = stacked.select("_entry.ranking", *groups[1:], *keys, "_entry.value").withColumn("rank", F.row_number().over(order))
+    return ranked.filter(F.col("rank") <= k).select(*groups, "rank", *keys, "value")
 
 
 def zhihu_summary(rated: DataFrame, profile: Profile = ZHIHU) -> DataFrame:

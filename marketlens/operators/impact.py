@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from marketlens.functions import ratio_half_even
-from marketlens.operators.common import DateLike, filter_orders, in_range, top_k, with_scalars
+from marketlens.operators.common import DateLike, filter_orders, in_range, with_scalars
+from marketlens.operators.content import rank_posts
 
 REVENUE_MODES = ("price_x_quantity", "order_total")
 
@@ -137,11 +138,11 @@ def impact_top_posts(impact: DataFrame, k: int = 10) -> DataFrame:
     """The top ``k`` posts by order lift and by post-window orders."""
     ties = [F.col("publish_date").desc(), F.col("account_id").asc(), F.col("external_id").asc()]
     cols = ["account_id", "external_id", "order_lift", "post_orders"]
-    by_lift = top_k(impact.filter(F.col("order_lift").isNotNull()), [F.col("order_lift").desc(), *ties], k)
-    by_orders = top_k(impact, [F.col("post_orders").desc(), *ties], k)
-    return by_lift.select(F.lit("by_lift").alias("ranking"), F.col("rank").cast("int"), *cols).unionByName(
-        by_orders.select(F.lit("by_post_orders").alias("ranking"), F.col("rank").cast("int"), *cols)
-    )
+    rankings = {
+        "by_lift": (F.col("order_lift"), F.col("order_lift").isNotNull()),
+        "by_post_orders": (F.col("post_orders"), F.lit(True)),
+    }
+    return rank_posts(impact, rankings, ties, [*cols, "publish_date"], k).select("ranking", "rank", *cols)
 
 
 def impact_quadrants(impact: DataFrame) -> DataFrame:

@@ -107,3 +107,28 @@ def test_topic_tags_are_case_insensitive_substrings_in_order(spark):
     assert got == [("a", "防晒", 1), ("a", "香氛", 6), ("b", "其他", None), ("c", "其他", None), ("d", "防晒", 1)]
     empty = kw.limit(0)
     assert {r["topic"] for r in topics.tag_topics(posts, empty).collect()} == {"其他"}
+
+
+def test_rankings_and_quadrants_of_equal_rates(spark):
+    # (account, title, impressions, views, followers, click rate, collect rate, like rate, follower rate)
+    rows = [
+        (2, "a", 100, 50, 3, 0.2, 0.1, 0.3, 0.06),
+        (1, "b", 99, 50, 3, 0.9, 0.1, 0.1, 0.06),
+        (1, "a", 500, 49, 1, 0.2, 0.9, 0.9, 0.9),
+        (1, "c", 0, 60, 0, 0.0, 0.1, 0.2, 0.0),
+    ]
+    schema = "account_id bigint, title string, impressions bigint, views bigint, new_followers bigint, cover_click_rate double, collect_rate double, like_rate double, follower_rate double"
+    rated = spark.createDataFrame(rows, schema).selectExpr("*", "DATE'2025-01-01' AS publish_date")
+    best = {}
+    for r in sorted(content.top_posts(rated, k=2).collect(), key=lambda r: r["rank"]):
+        best.setdefault(r["ranking"], []).append((r["account_id"], r["title"], r["value"]))
+    assert best == {
+        "impressions": [(1, "a", 500.0), (2, "a", 100.0)],
+        "new_followers": [(1, "b", 3.0), (2, "a", 3.0)],
+        "click_rate": [(1, "a", 0.2), (2, "a", 0.2)],
+        "collect_rate": [(1, "b", 0.1), (1, "c", 0.1)],
+        "follower_rate": [(1, "b", 0.06), (2, "a", 0.06)],
+    }
+    # Three rates of 0.1 have a mean of 0.1, though not as a sum of doubles; so have 0.1, 0.2 and 0.3 one of 0.2.
+    placed = {(r["account_id"], r["title"]): r["quadrant"] for r in content.rate_quadrants(rated).collect()}
+    assert placed == {(2, "a"): "high_collect_high_like", (1, "b"): "high_collect_low_like", (1, "c"): "high_collect_high_like"}
