@@ -80,20 +80,31 @@ def top_k(df: DataFrame, order: Sequence[Column], k: int, rank_name: str = "rank
     return limited.withColumn(rank_name, F.row_number().over(Window.orderBy(*order)))
 
 
+#: Rows up to which a page is taken from one task's top rows.
+TOP_K_ROWS = 100_000
+
+
 def page(
     df: DataFrame, order: Sequence[Column], offset: int, limit: int, seq_name: str = "seq"
 ) -> DataFrame:
     """Rows ``offset+1 .. offset+limit`` in ``order``, numbered by position.
 
-    Only ``offset + limit`` rows ever leave the distributed top-k.
+    Near the start, ``offset + limit`` rows leave the distributed top-k.  For a
+    deep page the rows are dealt by ranges of ``order``, and only the ranges
+    that hold the page are sorted and numbered.
     """
     if offset < 0 or limit < 0:
         raise ValueError("offset and limit must not be negative")
+    if offset + limit > TOP_K_ROWS:
+        numbered = global_row_number(df, order, seq_name, offset, offset + limit)
+        return numbered.filter((F.col(seq_name) > offset) & (F.col(seq_name) <= offset + limit))
     numbered = top_k(df, order, offset + limit, seq_name)
     return numbered.filter(F.col(seq_name) > offset).withColumn(seq_name, F.col(seq_name).cast("bigint"))
 
 
-def global_row_number(df: DataFrame, order: Sequence[Column], name: str = "seq") -> DataFrame:
+def global_row_number(
+    df: DataFrame, order: Sequence[Column], name: str = "seq", after: int = 0, until: int | None = None
+) -> DataFrame:
     """Number every row 1..n in ``order`` without a single-partition window.
 
     Rows are range-partitioned on the sort key, each range is numbered in
@@ -101,6 +112,7 @@ def global_row_number(df: DataFrame, order: Sequence[Column], name: str = "seq")
     partition) shifts the numbers.  ``order`` must be a total order for the
     numbering to be repeatable.  The ranges depend on a sample, so the ranged
     rows are written once and both the counts and the numbers come from them.
+    Ranges without a number above ``after`` and up to ``until`` are left out.
     """
     spark = df.sparkSession
     checkpoint_root(spark)
@@ -108,13 +120,15 @@ def global_row_number(df: DataFrame, order: Sequence[Column], name: str = "seq")
     ranged = df.repartitionByRange(parts, *order).withColumn("_part", F.spark_partition_id()).checkpoint()
     counts = ranged.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select("_part", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_base"))
+    offsets = counts.select("_part", "_n", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_base"))
+    if after or until is not None:
+        offsets = offsets.filter((F.col("_base") + F.col("_n") > after) & (F.lit(until is None) | (F.col("_base") < until)))
     within = Window.partitionBy("_part").orderBy(*order)
     # one row per shuffle partition: a bounded broadcast
     return (
         ranged.join(F.broadcast(offsets), "_part")
         .withColumn(name, (F.col("_base") + F.row_number().over(within)).cast("bigint"))
-        .drop("_part", "_base")
+        .drop("_part", "_n", "_base")
     )
 
 

@@ -31,8 +31,7 @@ def audit_log(
     people = users.select("user_id", "email")
     if email:
         people = people.filter(contains_ci("email", email))
-    # users are a small dimension
-    joined = logs.join(F.broadcast(people), "user_id")
+    joined = logs.join(people, "user_id")
     ranked = top_k(joined, [F.col("ts").desc(), F.col("log_id").desc()], limit, "seq")
     return ranked.select(F.col("seq").cast("int"), "log_id", "ts", "user_id", "email", "action", "detail")
 

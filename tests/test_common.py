@@ -6,6 +6,7 @@ import random
 
 from pyspark.sql import functions as F
 
+from marketlens.operators import common
 from marketlens.operators.common import global_row_number, page, top_k, with_scalars
 
 
@@ -50,3 +51,15 @@ def test_checkpoint_root_comes_from_the_session(spark):
 
     named = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     assert checkpoint_root(spark) == named
+
+
+def test_deep_pages_are_those_of_a_sorted_list(spark, monkeypatch):
+    monkeypatch.setattr(common, "TOP_K_ROWS", 50)
+    rows = [(n * 7919 % 1000, n) for n in range(2000)]
+    df = spark.createDataFrame(rows, "k int, id int").repartition(5)
+    order = [F.col("k").desc(), F.col("id")]
+    want = sorted(rows, key=lambda row: (-row[0], row[1]))
+    for offset, limit in ((45, 6), (700, 300), (1995, 10), (2000, 5)):
+        got = page(df, order, offset, limit)
+        assert got.columns == ["k", "id", "seq"]
+        assert [tuple(r) for r in got.orderBy("seq").collect()] == [(*row, offset + n) for n, row in enumerate(want[offset : offset + limit], start=1)]
