@@ -125,3 +125,9 @@ def test_hot_customer_is_reduced_before_the_shuffle(spark, sf001):
     text = plan_of(jobs.repurchase_rate(spark, sf001))
     # (customer, day) pairs are aggregated on the map side first
     assert "partial_count" in text
+
+
+def test_cohorts_keep_hash_aggregation_for_many_customers(spark, sf001):
+    # Collected months would make Spark sort once a task has many customers.
+    text = plan_of(jobs.cohort_report(spark, sf001))
+    assert "bit_or" in text and "ObjectHashAggregate" not in text and "SortAggregate" not in text
