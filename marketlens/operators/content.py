@@ -200,6 +200,21 @@ def rate_histogram(
     )
 
 
+def exact_sums(rows: DataFrame, *columns: str) -> DataFrame:
+    """One row with the sum and count of each column, for :func:`reaches_mean`."""
+    return rows.agg(
+        *[F.sum(F.col(c).cast("decimal(24,10)")).alias(f"_sum_{c}") for c in columns], *[F.count(c).alias(f"_count_{c}") for c in columns]
+    )
+
+
+def reaches_mean(column: str) -> Column:
+    """Whether a value is at least the mean: count times value against the sum.
+
+    In decimals that is exact, so equal values are never below their own mean.
+    """
+    return F.col(column).cast("decimal(24,10)") * F.col(f"_count_{column}").cast("decimal(13,0)") >= F.col(f"_sum_{column}")
+
+
 def rate_quadrants(
     rated: DataFrame,
     profile: Profile = XHS,
@@ -215,19 +230,8 @@ def rate_quadrants(
     """
     cond = scope if scope is not None else qualified(profile)
     scoped = rated.filter(cond)
-    # A rate reaches the mean if the count times the rate reaches the sum.  In decimals that is exact, so
-    # equal rates are never below their own mean.
-    exact = {rate: F.col(rate).cast("decimal(20,10)") for rate in (x[0], y[0])}
-    sums = scoped.agg(
-        *[f(exact[rate]).alias(f"_{name}_{at}") for at, rate in (("x", x[0]), ("y", y[0])) for name, f in (("sum", F.sum), ("count", F.count))]
-    )
-
-    def side(at: str, rate: str, label: str) -> Column:
-        reached = exact[rate] * F.col(f"_count_{at}").cast("decimal(17,0)") >= F.col(f"_sum_{at}")
-        return F.when(reached, f"high_{label}").otherwise(f"low_{label}")
-
-    quadrant = F.concat_ws("_", side("x", *x), side("y", *y))
-    return with_scalars(scoped, sums).select(*keys, quadrant.alias("quadrant"))
+    quadrant = F.concat_ws("_", *[F.when(reaches_mean(rate), f"high_{label}").otherwise(f"low_{label}") for rate, label in (x, y)])
+    return with_scalars(scoped, exact_sums(scoped, x[0], y[0])).select(*keys, quadrant.alias("quadrant"))
 
 
 def _has_genre() -> Column:

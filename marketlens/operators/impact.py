@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from marketlens.functions import ratio_half_even
 from marketlens.operators.common import DateLike, filter_orders, in_range, with_scalars
-from marketlens.operators.content import rank_posts
+from marketlens.operators.content import exact_sums, rank_posts, reaches_mean
 
 REVENUE_MODES = ("price_x_quantity", "order_total")
 
@@ -148,8 +148,7 @@ def impact_top_posts(impact: DataFrame, k: int = 10) -> DataFrame:
 def impact_quadrants(impact: DataFrame) -> DataFrame:
     """Readers-by-lift quadrant of each post against means over posts with a lift."""
     with_lift = impact.filter(F.col("order_lift").isNotNull())
-    means = with_lift.agg(F.avg("read_user_count").alias("_mr"), F.avg("order_lift").alias("_ml"))
-    reads = F.when(F.col("read_user_count") >= F.col("_mr"), "high_reads").otherwise("low_reads")
-    lift = F.when(F.col("order_lift") >= F.col("_ml"), "high_lift").otherwise("low_lift")
+    reads = F.when(reaches_mean("read_user_count"), "high_reads").otherwise("low_reads")
+    lift = F.when(reaches_mean("order_lift"), "high_lift").otherwise("low_lift")
     quadrant = F.when(F.col("order_lift").isNull(), F.lit("no_baseline")).otherwise(F.concat_ws("_", reads, lift))
-    return with_scalars(impact, means).select("account_id", "external_id", quadrant.alias("quadrant"))
+    return with_scalars(impact, exact_sums(with_lift, "read_user_count", "order_lift")).select("account_id", "external_id", quadrant.alias("quadrant"))
