@@ -181,6 +181,13 @@ def test_every_page_row_gets_a_verdict(spark):
     assert sorted((row.page_id or 0, row.path) for row in found.collect()) == [(0, "")] * 2 + [(1, "/a")] * 3
 
 
+def test_word_rules_are_told_apart_from_site_rules(spark, scratch):
+    urls = ["http://casino.w.org/a", "http://casino.example.net/en/1", "http://poker.net/", "http://w.org/casino", None]
+    spark.createDataFrame(list(enumerate(urls)), "page_id long, url string").write.parquet(f"{scratch}/pages.parquet")
+    found = [(row.rule, row.verdict, row.word_rule) for row in jobs.url_verdicts(spark, scratch).orderBy("page_id").collect()]
+    assert found == [(None, "block", "*casino*"), ("example.net/en/", "allow", None), ("net/", "block", None), (None, "allow", None), (None, "allow", None)]
+
+
 def test_pieces_and_counts_are_those_of_the_library(tokenizer):
     signs = ["'", "s", "t", "re", "ll", " ", "  ", "\n", "a", "é", "1", "٣", "!", " ", "　", "\x1c", "x" * 20, "\x00", "😀", "<|endoftext|>", "I'm", " the", "tion"]
     rng = random.Random(5)
