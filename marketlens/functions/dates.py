@@ -30,7 +30,9 @@ def _ymd(c: Column, pattern: str) -> Column:
 
 def order_date(c: Column | str) -> Column:
     """Order export date (``yyyy-MM-dd`` or ``yyyy/MM/dd``, optional time)."""
-    return _ymd(_col(c), _ORDER_DATE)
+    c = _col(c)
+    # The cast reads the date before a space or T, and impossible dates as NULL.
+    return F.when(c.rlike(_ORDER_DATE), F.translate(c, "/", "-").try_cast("date"))
 
 
 def xhs_date(c: Column | str) -> Column:

@@ -431,7 +431,7 @@ def _classified(spark: SparkSession, base_dir: str) -> order_load.Classified:
 
 
 def detect_platforms(spark: SparkSession, base_dir: str) -> DataFrame:
-    return exports.detect_platforms(read_table(spark, base_dir, "export_lines")).drop("error")
+    return exports.detect_platforms(read_table(spark, base_dir, "export_lines")).drop("error", "copies")
 
 
 def normalize_orders(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -23,7 +23,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from marketlens.operators.common import global_row_number, top_k, with_scalars
+from marketlens.operators.common import top_k, with_scalars
 from marketlens.operators.customers import upsert_customers
 from marketlens.plans import buckets, store
 from marketlens.sources import exports
@@ -42,6 +42,9 @@ LEDGER_COLUMNS = (
     "invalid_rows",
 )
 
+#: Rows of a file whose new orders are numbered together.
+BLOCK_ROWS = 100_000
+
 #: Older than any version of a table.
 FIRST_VERSION = -(1 << 62)
 
@@ -54,36 +57,42 @@ class Classified:
     manifest: DataFrame  # one row per file
     candidates: DataFrame  # validated order candidates with status
     verdicts: DataFrame  # one row per source line of ok files, with its class
+    copies: bool = True  # whether a line may have landed more than once
 
 
 def classify(
     export_lines: DataFrame,
     stored_orders: DataFrame | Callable[[DataFrame], DataFrame],
     keep: Callable[[DataFrame, str], DataFrame] = lambda step, name: step,
+    has_copies: Callable[[DataFrame], bool] = lambda manifest: True,
 ) -> Classified:
     """Detect, normalise, validate and deduplicate one set of landed files.
 
     ``stored_orders`` may be a function that is given the lines' order ids and
     returns at least those that are stored.  ``keep`` is given each step and its
     name, and returns what the next steps start from, such as a written copy.
+    ``has_copies`` tells from the manifest whether copies of lines must be removed.
     """
     manifest = keep(exports.detect_platforms(export_lines), "manifest")
-    narrow = keep(exports.order_lines(exports.detected_lines(export_lines, manifest)), "lines")
+    copies = has_copies(manifest)
+    narrow = keep(exports.order_lines(exports.detected_lines(export_lines, manifest), copies), "lines")
     validated = exports.validate_candidates(exports.normalize_orders(narrow))
     stored = stored_orders(narrow.select("order_id")) if callable(stored_orders) else stored_orders
     candidates = keep(dedup_orders(validated, stored), "candidates")
     verdicts = exports.line_verdicts(narrow, candidates, "status")
     line_class = F.when(~F.col("valid"), "invalid").otherwise(F.col("status"))
-    return Classified(export_lines, manifest, candidates, keep(verdicts.withColumn("line_class", line_class), "verdicts"))
+    verdicts = keep(verdicts.withColumn("line_class", line_class), "verdicts")
+    return Classified(export_lines, manifest, candidates, verdicts, copies)
 
 
-def _with_payload(verdict_rows: DataFrame, lines: DataFrame) -> DataFrame:
+def _with_payload(verdict_rows: DataFrame, c: Classified) -> DataFrame:
     """Attach each line's cells; copies of a landed line collapse to one.
 
     The join is keyed by the line key, so removing copies afterwards reuses
     its partitioning instead of shuffling the cells again.
     """
-    return verdict_rows.join(lines.select(*LINE_KEY, "cells"), list(LINE_KEY)).dropDuplicates(list(LINE_KEY))
+    found = verdict_rows.join(c.lines.select(*LINE_KEY, "cells"), list(LINE_KEY))
+    return found.dropDuplicates(list(LINE_KEY)) if c.copies else found
 
 
 def dedup_orders(validated: DataFrame, stored_orders: DataFrame, key: str = "order_id") -> DataFrame:
@@ -115,16 +124,16 @@ def row_hash() -> F.Column:
     Blank cells are written as null; other cells keep their raw text.  Map
     entries are sorted by header so the text does not depend on file order.
     """
-    raw = F.map_from_entries(F.array_sort(F.map_entries("cells")))
-    blanked = F.transform_values(raw, lambda k, v: F.when(v != "", v))
-    doc = F.to_json(F.struct(F.col("platform").alias("platform"), blanked.alias("row")))
-    return F.sha2(doc, 256)
+    row = F.map_from_entries(F.sort_array(F.map_entries("cells")))
+    doc = F.to_json(F.struct(F.col("platform").alias("platform"), row.alias("row")))
+    # Quotes within texts are escaped, so a colon before two quotes is always a blank cell.
+    return F.sha2(F.replace(doc, F.lit(':""'), F.lit(":null")), 256)
 
 
 def raw_lineage(c: Classified) -> DataFrame:
     """Every source line of an inserted order, with its payload and content hash."""
     kept = c.verdicts.filter(F.col("line_class") == "inserted").select(*LINE_KEY, "platform", "order_id")
-    return _with_payload(kept, c.lines).select(
+    return _with_payload(kept, c).select(
         *LINE_KEY, "platform", "order_id", row_hash().alias("row_hash"), F.col("cells").alias("payload")
     )
 
@@ -132,7 +141,7 @@ def raw_lineage(c: Classified) -> DataFrame:
 def rejected_lines(c: Classified) -> DataFrame:
     """Rejected lines of loaded files: reason and payload (one row per line)."""
     bad = c.verdicts.filter(F.col("line_class") == "invalid").select(*LINE_KEY, "platform", "reason")
-    return _with_payload(bad, c.lines).withColumnRenamed("cells", "payload")
+    return _with_payload(bad, c).withColumnRenamed("cells", "payload")
 
 
 def rejected_rows(c: Classified) -> DataFrame:
@@ -145,11 +154,17 @@ def rejected_rows(c: Classified) -> DataFrame:
 def inserted_orders(c: Classified, stored_orders: DataFrame) -> DataFrame:
     """Rows to append to the orders table, with ids continuing the stored ones.
 
-    Ids follow load order (upload time, file, row) and are numbered by
-    range partitions, not in a single task.
+    Ids follow load order (upload time, file, row).  Orders are numbered
+    within blocks of a file's rows, and each block starts after the orders of
+    all earlier ones; only the blocks' counts are summed in a single task.
     """
-    fresh = c.candidates.filter(F.col("status") == "inserted")
-    numbered = global_row_number(fresh, [F.col("uploaded_at"), F.col("file_name"), F.col("row_number")], "_seq")
+    fresh = c.candidates.filter(F.col("status") == "inserted").withColumn("_block", F.expr(f"row_number div {BLOCK_ROWS}"))
+    block = ["uploaded_at", "file_name", "_block"]
+    earlier = Window.orderBy(*block).rowsBetween(Window.unboundedPreceding, -1)
+    counts = fresh.groupBy(*block).agg(F.count(F.lit(1)).alias("_n"))
+    starts = counts.select(*block, F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_start"))
+    within = fresh.withColumn("_nth", F.row_number().over(Window.partitionBy(*block).orderBy("row_number")))
+    numbered = within.join(starts, block).withColumn("_seq", F.col("_start") + F.col("_nth"))
     base = stored_orders.agg(F.coalesce(F.max("id"), F.lit(0)).alias("_base"))
     return with_scalars(numbered, base).select(
         (F.col("_base") + F.col("_seq")).cast("bigint").alias("id"), *ORDER_TABLE_COLUMNS[1:]
@@ -363,7 +378,7 @@ def classify_once(spark: SparkSession, export_lines: DataFrame, stored_orders: D
         step.write.mode("overwrite").parquet(f"{path}/{name}")
         return spark.read.parquet(f"{path}/{name}")
 
-    return classify(export_lines, stored_orders, written)
+    return classify(export_lines, stored_orders, written, lambda manifest: not manifest.where("copies").isEmpty())
 
 
 def upload_report(ledger_rows: DataFrame, rejects: DataFrame) -> DataFrame:

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from marketlens.functions import order_date, parse_decimal, parse_long, strip_all, tidy
+from marketlens.functions import order_date, parse_decimal, parse_double, strip_all, tidy
 
 FILE_KEY = ("file_name", "uploaded_at")
 LINE_KEY = ("file_name", "uploaded_at", "row_number")
@@ -87,7 +87,7 @@ def detect_platforms(lines: DataFrame) -> DataFrame:
     """One row per landed file: detected platform, content hash, status, line count.
 
     ``failed`` when no rule matches, or when a stated platform differs from
-    the detected one; ``error`` says which.  Lines may carry an ``error`` of
+    the detected one; ``error`` says which.  ``copies`` tells whether any line landed more than once.  Lines may carry an ``error`` of
     their file's decoding, which makes it ``unreadable``.  Re-uploads of the same content are separate files
     with the same ``file_sha256``.
     """
@@ -98,6 +98,7 @@ def detect_platforms(lines: DataFrame) -> DataFrame:
         F.min("file_sha256").alias("file_sha256"),
         F.min("expected_platform").alias("expected_platform"),
         F.countDistinct("row_number").alias("line_count"),
+        F.count("row_number").alias("_rows"),
         *flags.values(),
     )
     platform = F.lit(None).cast("string")
@@ -120,16 +121,13 @@ def detect_platforms(lines: DataFrame) -> DataFrame:
         F.when(error.isNotNull(), "failed").otherwise("ok").alias("status"),
         "line_count",
         error.alias("error"),
+        (F.col("_rows") > F.col("line_count")).alias("copies"),
     )
 
 
-def _cell(header: str) -> Column:
-    return tidy(F.col("cells").getItem(header))
-
-
 def _int(c: Column) -> Column:
-    v = parse_long(c)
-    return F.when(F.abs(v) <= F.lit(2147483647), v.cast("int"))
+    v = parse_double(c)
+    return F.when(F.abs(v) < F.lit(2147483648.0), v.cast("int"))
 
 
 def _by_platform(**exprs: Column) -> Column:
@@ -156,55 +154,61 @@ def detected_lines(lines: DataFrame, manifest: DataFrame) -> DataFrame:
     return lines.where(F.col("row_number").isNotNull()).join(ok, list(FILE_KEY))
 
 
-# Every source header that order_lines reads, each cleaned once per line.
-_HEADERS = tuple(sorted({*YOUZAN.values(), *JD.values(), *TMALL.values()}))
-
-
-def _h(header: str) -> Column:
-    return F.col(f"_h{_HEADERS.index(header)}")
+HEADERS = {"youzan": YOUZAN, "jd": JD, "tmall": TMALL}
+# Every source field of any platform, in the order that order_lines picks them.
+_FIELDS = tuple(dict.fromkeys(field for headers in HEADERS.values() for field in headers))
 
 
-def order_lines(detected: DataFrame) -> DataFrame:
-    """Every source line of an ok file as narrow, trimmed order fields.
+def order_lines(detected: DataFrame, copies: bool = True) -> DataFrame:
+    """Every source line of an ok file as narrow, typed order fields.
 
-    A first projection cleans each needed header once; a second picks each
-    field from its platform's header, so all platforms are read in a single
-    pass and the wide ``cells`` map is dropped here.  Exact copies of a line
-    are removed on this narrow form.
+    Each field's cell is looked up by its platform's header and cleaned once,
+    in one short expression over all fields; the wide ``cells`` map is dropped
+    here.  With ``copies``, exact copies of a line are removed on this narrow
+    form; without, no file may hold any.
     """
-    cleaned = detected.select(
-        *LINE_KEY, "platform", *[_cell(h).alias(f"_h{i}") for i, h in enumerate(_HEADERS)]
+    titles = _by_platform(
+        **{p: F.array(*[F.lit(headers.get(field)).cast("string") for field in _FIELDS]) for p, headers in HEADERS.items()}
     )
-    tm_parts = F.filter(F.transform(F.split(_h(TMALL["address"]), "[，,]"), strip_all), lambda p: p != "")
-    with_parts = cleaned.withColumn("_parts", F.when(F.col("platform") == "tmall", tm_parts))
+    cells = F.transform(titles, lambda title: F.col("cells")[title])
+    picked = detected.select(*LINE_KEY, "platform", F.transform(cells, tidy).alias("_fields"))
+    text = {field: F.get("_fields", F.lit(i)) for i, field in enumerate(_FIELDS)}
+    tm_parts = F.filter(F.transform(F.split(text["address"], "[，,]"), strip_all), lambda p: p != "")
+    with_parts = picked.withColumn("_parts", F.when(F.col("platform") == "tmall", tm_parts))
     parts = F.col("_parts")
     usable = F.size(parts) >= 3
     tm_receiver = F.when(usable, F.get(parts, 0))
-    tm_phone = F.when(usable, tidy(F.regexp_replace(F.get(parts, 1), "^86-?", "")))
+    phones = F.transform(F.slice(parts, 2, 1), lambda p: F.regexp_replace(p, "^86-?", ""))
+    tm_phone = F.when(usable, F.get(F.transform(phones, tidy), F.lit(0)))
     tm_rest = F.when(usable, F.array_join(F.slice(parts, 3, F.size(parts)), TMALL_ADDRESS_SEPARATOR))
-    yz, jd, tm = ({k: _h(v) for k, v in m.items()} for m in (YOUZAN, JD, TMALL))
+    tmall = F.col("platform") == "tmall"
+    address = F.when(tmall, tm_rest).otherwise(text["full_address"])
     fields = with_parts.select(
         *LINE_KEY,
         "platform",
-        _by_platform(youzan=yz["order_id"], jd=jd["order_id"], tmall=tm["order_id"]).alias("order_id"),
-        _by_platform(youzan=yz["order_date"], jd=jd["order_date"], tmall=tm["order_date"]).alias("date_text"),
-        _by_platform(youzan=yz["receiver_phone"], jd=jd["full_address"], tmall=tm_rest).alias("customer_key"),
-        _by_platform(youzan=yz["sku"], jd=jd["sku"], tmall=tm["sku"]).alias("sku"),
-        _by_platform(youzan=_int(yz["quantity"]), jd=_int(jd["quantity"])).alias("quantity"),
-        _by_platform(youzan=yz["price"], jd=jd["price"], tmall=tm["price"]).alias("price_text"),
-        _by_platform(youzan=yz["receiver"], jd=jd["receiver"], tmall=tm_receiver).alias("receiver"),
-        _by_platform(youzan=yz["receiver_phone"], jd=jd["receiver_phone"], tmall=tm_phone).alias("receiver_phone"),
-        *[_by_platform(youzan=yz[c]).alias(c) for c in ("province", "area")],
-        _by_platform(youzan=yz["full_address"], jd=jd["full_address"], tmall=tm_rest).alias("full_address"),
-        *[_by_platform(youzan=yz[c]).alias(c) for c in ("buyer_nick", "coupon_name", "distributor")],
+        text["order_id"].alias("order_id"),
+        order_date(text["order_date"]).alias("order_date"),
+        text["order_date"].isNotNull().alias("has_date"),
+        F.when(F.col("platform") == "youzan", text["receiver_phone"]).otherwise(address).alias("customer_key"),
+        text["sku"].alias("sku"),
+        _int(text["quantity"]).alias("quantity"),
+        parse_decimal(text["price"]).alias("price"),
+        text["price"].isNotNull().alias("has_price"),
+        F.when(tmall, tm_receiver).otherwise(text["receiver"]).alias("receiver"),
+        F.when(tmall, tm_phone).otherwise(text["receiver_phone"]).alias("receiver_phone"),
+        *[text[c].alias(c) for c in ("province", "area")],
+        address.alias("full_address"),
+        *[text[c].alias(c) for c in ("buyer_nick", "coupon_name", "distributor")],
     )
     group_key = F.when(F.col("platform") == "jd", jd_group_key()).otherwise(F.col("row_number").cast("string"))
-    return fields.withColumn("group_key", group_key).dropDuplicates(list(LINE_KEY))
+    lines = fields.withColumn("group_key", group_key)
+    return lines.dropDuplicates(list(LINE_KEY)) if copies else lines
 
 
-def _first_text(c: Column) -> Column:
-    """The first non-null value in line order within the group."""
-    return F.min_by(c, F.when(c.isNotNull(), F.col("row_number")))
+def _first(c: str, given: Column | None = None) -> Column:
+    """The value of the group's first line that has one, or that is ``given``."""
+    given = F.col(c).isNotNull() if given is None else given
+    return F.min_by(c, F.when(given, F.col("row_number"))).alias(c)
 
 
 def _typed(df: DataFrame) -> DataFrame:
@@ -213,11 +217,11 @@ def _typed(df: DataFrame) -> DataFrame:
         F.col("line_count").cast("int").alias("line_count"),
         "platform",
         "order_id",
-        order_date(F.col("date_text")).alias("order_date"),
+        "order_date",
         "customer_key",
         "sku",
         F.col("quantity").try_cast("int").alias("quantity"),
-        parse_decimal(F.col("price_text")).alias("price"),
+        "price",
         "receiver",
         "receiver_phone",
         "province",
@@ -248,10 +252,10 @@ def normalize_orders(lines: DataFrame) -> DataFrame:
             # item names of one order, bounded by its line count
             F.array_sort(F.collect_list(F.when(F.col("sku").isNotNull(), F.struct("row_number", "sku")))).alias("_skus"),
             F.sum(F.coalesce(F.col("quantity"), F.lit(0))).alias("quantity"),
-            *[
-                _first_text(F.col(c)).alias(c)
-                for c in ("order_id", "date_text", "price_text", "receiver", "receiver_phone", "full_address")
-            ],
+            # a date or amount that cannot be read still counts as the order's first
+            _first("order_date", F.col("has_date")),
+            _first("price", F.col("has_price")),
+            *[_first(c) for c in ("order_id", "receiver", "receiver_phone", "full_address")],
         )
         .withColumn("sku", F.when(F.size("_skus") > 0, F.array_join(F.transform("_skus", lambda x: x["sku"]), JD_SKU_SEPARATOR)))
         .withColumn("customer_key", F.col("full_address"))
@@ -261,11 +265,11 @@ def normalize_orders(lines: DataFrame) -> DataFrame:
             "line_count",
             "platform",
             "order_id",
-            "date_text",
+            "order_date",
             "customer_key",
             "sku",
             "quantity",
-            "price_text",
+            "price",
             "receiver",
             "receiver_phone",
             *[F.lit(None).cast("string").alias(c) for c in ("province", "area")],

@@ -157,6 +157,34 @@ def test_copies_of_a_line_count_once(spark):
     assert order_load.ledger(c).first()["total_rows"] == 1
 
 
+def test_lines_are_aggregated_only_where_copies_landed(spark, scratch):
+    df = lines(spark, [("y.csv", T1, None, [yz_line("1", "2025-01-01", "1"), yz_line("2", "2025-01-01", "1")])])
+    once = order_load.classify_once(spark, df, empty_orders(spark), f"{scratch}/once")
+    twice = order_load.classify_once(spark, df.unionByName(df), empty_orders(spark), f"{scratch}/twice")
+    assert (once.copies, twice.copies) == (False, True)
+    assert order_load.raw_lineage(once).count() == order_load.raw_lineage(twice).count() == 2
+    narrow = exports.order_lines(exports.detected_lines(df, once.manifest), once.copies)
+    assert "Aggregate" not in narrow._jdf.queryExecution().executedPlan().toString()
+
+
+def test_ids_follow_load_order_across_blocks_of_rows(spark, monkeypatch):
+    monkeypatch.setattr(order_load, "BLOCK_ROWS", 2)
+    late = [yz_line(f"b{i}", "2025-01-01", "1") for i in range(3)]
+    early = [yz_line(f"a{i}", "2025-01-01", "1") for i in range(5)]
+    c = order_load.classify(lines(spark, [("a.csv", T2, None, late), ("b.csv", T1, None, early)]), empty_orders(spark))
+    new = order_load.inserted_orders(c, empty_orders(spark)).orderBy("id").collect()
+    assert [(r["id"], r["order_id"]) for r in new] == list(enumerate(["a0", "a1", "a2", "a3", "a4", "b0", "b1", "b2"], start=1))
+
+
+def test_only_blank_cells_are_hashed_as_null(spark):
+    # Made-up cells with quotes and colons that look like blank cells in JSON.
+    raw = yz_line("1", "2025-01-01", "1") | {"备注": 'x:"",":""', ":": ":", "空": "", '"': '"'}
+    got = order_load.raw_lineage(order_load.classify(lines(spark, [("y.csv", T1, None, [raw])]), empty_orders(spark))).first()
+    row = {title: cell or None for title, cell in raw.items()}
+    text = json.dumps({"platform": "youzan", "row": row}, sort_keys=True, separators=(",", ":"), ensure_ascii=False)
+    assert got["row_hash"] == hashlib.sha256(text.encode("utf-8")).hexdigest()
+
+
 def test_load_writes_tables_and_a_rerun_inserts_nothing(spark, scratch):
     stored = orders(spark, [{"order_id": "1", "customer_key": "13800001111", "order_date": "2025-06-15", "price": 5}])
     first = lines(spark, [("y.csv", T1, None, [yz_line("2", "2025-05-01", "10"), yz_line("3", "2025-07-01", "10", phone="13900002222")])])
